@@ -112,22 +112,25 @@ LATEST_ORDER = ("loaded_at", "run_at", "batch_id")
 
 
 def latest_rows(rows: DataFrame, key: str = "subject_id",
-                extra_counts: bool = True) -> DataFrame:
+                extra_counts: bool = True, count_column: str | None = None) -> DataFrame:
     """Per key, the row with the latest loaded_at, then run_at, then batch_id.
 
     A single aggregation with ``max`` over a struct whose first fields are the
     ordering: partial aggregation keeps one candidate per key and partition
     before the shuffle, so a key holding a third of all rows does not land in a
     single task whole.  The remaining struct fields break exact ties
-    deterministically.
+    deterministically.  ``n_profiles`` counts the rows, or sums ``count_column``
+    when the rows are already counted (as when merging into a stored table).
     """
-    others = [c for c in rows.columns if c != key and c not in LATEST_ORDER]
+    carried = [c for c in rows.columns if c != count_column]
+    others = [c for c in carried if c != key and c not in LATEST_ORDER]
     packed = F.struct(*[F.col(c) for c in LATEST_ORDER], *[F.col(c) for c in others])
     aggs = [F.max(packed).alias("_latest")]
     if extra_counts:
-        aggs.append(F.count(F.lit(1)).alias("n_profiles"))
+        n = F.sum(count_column) if count_column else F.count(F.lit(1))
+        aggs.append(n.cast("bigint").alias("n_profiles"))
     out = rows.groupBy(key).agg(*aggs)
-    cols = [F.col(key)] + [F.col(f"_latest.{c}").alias(c) for c in rows.columns if c != key]
+    cols = [F.col(key)] + [F.col(f"_latest.{c}").alias(c) for c in carried if c != key]
     if extra_counts:
         cols.append(F.col("n_profiles"))
     return out.select(*cols)

@@ -17,8 +17,8 @@ from cohortscope.operators.rows import data_rows, latest_rows
 from cohortscope.operators.stats import (REPORT_COLUMNS, Ranking, arm_moments, long_moments,
                                          t_report, top_k, top_k_per_group)
 from cohortscope.operators.cells import melt_cells
-from cohortscope.operators.members import header_features
-from cohortscope.operators.sizing import broadcast_bounded
+from cohortscope.operators.members import header_features, member_tokens
+from cohortscope.operators.sizing import broadcast_bounded, spread
 from cohortscope.plans.common import allow_list_arms, rows_in_arms, scored_observations
 from cohortscope.sources.sinks import written
 from cohortscope.sources.tables import Inputs, load_inputs
@@ -195,3 +195,33 @@ def feature_t_scores(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("n_case", F.lit(0)).cast("bigint").alias("n_case"),
                     F.coalesce("n_control", F.lit(0)).cast("bigint").alias("n_control")))
 
+
+
+def approx_score_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """Quartiles of observation scores per (cluster, arm) in one bounded pass.
+
+    ``percentile_approx`` keeps a fixed-size summary per group; with accuracy A a
+    returned quartile's rank is within n / A of the exact one.
+    """
+    scores = scored_observations(load_inputs(spark, folder))
+    q = F.percentile_approx("score", [0.25, 0.5, 0.75], accuracy)
+    return (scores.groupBy("set_id", "arm").agg(F.count("score").alias("n"), q.alias("_q"))
+            .select("set_id", "arm", "n", F.col("_q")[0].alias("q25"),
+                    F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")))
+
+
+def join_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell of the kept subjects (deny-list NA, 2, 3, 6) paired with every
+    listing of its gene in the catalogue, repeats kept; missing values read as 0."""
+    inputs = load_inputs(spark, folder)
+    rows = rows_in_arms(data_rows(inputs.matrix, inputs.layout), lambda d: deny_list_arm(d))
+    cells = melt_cells(spread(rows.select("subject_id", "diagnosis", "cells")),
+                       keep=("subject_id", "diagnosis"), layout=inputs.layout)
+    tokens = member_tokens(inputs.catalogue)
+    features = broadcast_bounded(header_features(inputs.header))
+    listings = broadcast_bounded(
+        tokens.join(features, tokens["member"] == features["feature_id"], "inner")
+        .select("set_id", "position"))
+    return cells.join(listings, "position").select(
+        "subject_id", "diagnosis", "set_id", "feature_id", "position",
+        F.coalesce("value", F.lit(0.0)).alias("value"))
