@@ -55,12 +55,14 @@ class MatrixLayout:
         return F.element_at(F.lit(list(self.names)), position + 1)
 
 
-def is_header_line(subject_id: Column = F.col("subject_id")) -> Column:
+def is_header_line(subject_id: Column | None = None) -> Column:
     """A line whose subject column repeats the header's first label."""
+    subject_id = F.col("subject_id") if subject_id is None else subject_id
     return subject_id.eqNullSafe(HEADER_SUBJECT)
 
 
-def has_width(layout: MatrixLayout, cells: Column = F.col("cells")) -> Column:
+def has_width(layout: MatrixLayout, cells: Column | None = None) -> Column:
+    cells = F.col("cells") if cells is None else cells
     return F.size(cells) == F.lit(layout.width)
 
 

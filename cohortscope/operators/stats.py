@@ -91,26 +91,6 @@ def long_moments(scores: DataFrame, group_keys: Sequence[str] = ("set_id",),
                  F.coalesce(F.sum(s * s), F.lit(0.0)).alias("total_sq")))
 
 
-def moments_report(moments: DataFrame, group_keys: Sequence[str] = ("set_id",)) -> DataFrame:
-    """The t report from stored raw moments (used when moments are merged)."""
-    def mean(arm):
-        return F.try_divide(F.col(f"sum_{arm}"), F.col(f"n_{arm}"))
-
-    def var(arm):
-        v = F.try_divide(F.col(f"sumsq_{arm}"), F.col(f"n_{arm}")) - mean(arm) * mean(arm)
-        return F.when(F.col(f"n_{arm}") > 0, F.greatest(v, F.lit(0.0)))
-
-    stats = moments.select(
-        *group_keys,
-        F.col("n_case").cast("bigint").alias("n_case"), mean(CASE).alias("mean_case"),
-        var(CASE).alias("var_case"),
-        F.col("n_control").cast("bigint").alias("n_control"), mean(CONTROL).alias("mean_control"),
-        var(CONTROL).alias("var_control"))
-    return with_t_score(stats).select(
-        *group_keys, "t_score", "mean_case", "mean_control", "n_case", "n_control",
-        F.sqrt("var_case").alias("std_case"), F.sqrt("var_control").alias("std_control"))
-
-
 def ranking_order(descending: bool = True, key: str = "set_id") -> list[Column]:
     t = F.col("t_score")
     return [t.desc_nulls_last() if descending else t.asc_nulls_last(), F.col(key).asc()]

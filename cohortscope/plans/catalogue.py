@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.operators.members import (MEMBER_SEPARATOR, header_features, member_tokens,
-                                           pooled_sets)
+from cohortscope.operators.members import (MEMBER_SEPARATOR, header_features, matched_gene_sets,
+                                           member_tokens, pooled_sets)
+from cohortscope.operators.overlap import connected_families, similar_pairs
 from cohortscope.operators.sizing import broadcast_bounded
 from cohortscope.sources.tables import Inputs, load_inputs
 
@@ -115,3 +116,15 @@ def catalogue_token_audit(spark: SparkSession, folder: str) -> DataFrame:
     problem = (F.col("null_list") | (F.col("empty_tokens") > 0) | (F.col("padded_tokens") > 0)
                | (F.col("repeated_tokens") > 0) | (F.col("unknown_tokens") > 0))
     return audited.where(problem)
+
+
+def cluster_overlap_pairs(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
+    """Pairs of clusters whose matched gene sets have Jaccard similarity >= threshold."""
+    inputs = load_inputs(spark, folder)
+    return similar_pairs(matched_gene_sets(inputs.catalogue, inputs.header), threshold)
+
+
+def cluster_overlap_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Families of clusters linked by sharing a gene present in the matrix."""
+    inputs = load_inputs(spark, folder)
+    return connected_families(matched_gene_sets(inputs.catalogue, inputs.header))

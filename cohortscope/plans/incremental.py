@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.cohorts import CASE, CONTROL
 from cohortscope.operators.rows import data_rows, latest_rows
-from cohortscope.operators.stats import MOMENT_COLUMNS, REPORT_COLUMNS, moments_report
+from cohortscope.operators.stats import MOMENT_COLUMNS, REPORT_COLUMNS, t_report
 from cohortscope.plans.common import scored_observations
 from cohortscope.session import run_folder
 from cohortscope.sources.store import VersionedTable
@@ -73,8 +73,13 @@ def merge_observation_totals(stored_scores: DataFrame | None, stored_moments: Da
 
 
 def refresh_cluster_report(inputs: Inputs, state_path: str, until: int | None = None) -> DataFrame:
-    """Score rows loaded since the stored mark and merge them into the stored
-    moments; return the refreshed t report."""
+    """Score rows loaded since the stored mark, merge them into the stored
+    observation scores and moments, and return the refreshed t report.
+
+    Only the new rows are melted and joined to the catalogue.  The report reads
+    the maintained score table with ``var_pop``, which stays exact for arms whose
+    scores are nearly equal, where differences of raw sums would cancel.
+    """
     store = VersionedTable(inputs.spark, state_path)
     current = store.current()
     mark = current.mark if current else None
@@ -82,9 +87,8 @@ def refresh_cluster_report(inputs: Inputs, state_path: str, until: int | None =
     try:
         new_mark = max_mark(rows)
         if new_mark is None:
-            if current is None:
-                return moments_report(_empty_moments(inputs.spark)).select(*REPORT_COLUMNS)
-            return moments_report(store.read(current, "moments")).select(*REPORT_COLUMNS)
+            scores = store.read(current, "scores") if current else _empty_scores(inputs.spark)
+            return t_report(scores).select(*REPORT_COLUMNS)
         partial = scored_observations(inputs, rows=rows).select(*OBS_KEYS, "arm", "score")
         stored_scores = store.read(current, "scores")
         stored_moments = store.read(current, "moments")
@@ -98,13 +102,18 @@ def refresh_cluster_report(inputs: Inputs, state_path: str, until: int | None =
                                {"scores": scores, "moments": moments}, new_mark)
     finally:
         rows.unpersist()
-    return moments_report(store.read(version, "moments")).select(*REPORT_COLUMNS)
+    return t_report(store.read(version, "scores")).select(*REPORT_COLUMNS)
+
+
+def stored_moments(spark: SparkSession, state_path: str) -> DataFrame | None:
+    """The per-set arm moments of the newest committed version."""
+    store = VersionedTable(spark, state_path)
+    return store.read(store.current(), "moments")
 
 
-def _empty_moments(spark: SparkSession) -> DataFrame:
-    schema = ("set_id bigint, n_control bigint, sum_control double, sumsq_control double, "
-              "n_case bigint, sum_case double, sumsq_case double")
-    return spark.createDataFrame([], schema)
+def _empty_scores(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [], "set_id bigint, subject_id string, diagnosis string, arm string, score double")
 
 
 def incremental_cluster_report(spark: SparkSession, folder: str, state_path: str | None = None

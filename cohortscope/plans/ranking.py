@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.functions.cohorts import CASE_CODES, CONTROL_CODES, DENY_CODES, deny_list_arm
-from cohortscope.operators.rows import data_rows, latest_rows
+from cohortscope.operators.rows import data_rows, latest_rows, rejected_rows
 from cohortscope.operators.stats import (REPORT_COLUMNS, Ranking, arm_moments, long_moments,
                                          t_report, top_k, top_k_per_group)
 from cohortscope.operators.cells import melt_cells
 from cohortscope.operators.members import header_features, member_tokens
 from cohortscope.operators.sizing import broadcast_bounded, spread
 from cohortscope.plans.common import allow_list_arms, rows_in_arms, scored_observations
-from cohortscope.sources.sinks import written
+from cohortscope.session import run_folder
+from cohortscope.sources.sinks import write_table, written
 from cohortscope.sources.tables import Inputs, load_inputs
 
 UNKNOWN_ORGANISM = "unknown"
@@ -34,9 +35,16 @@ def cluster_ranking(inputs: Inputs, case_codes: Sequence[str] = CASE_CODES,
     return Ranking(t_report(scores, score=score))
 
 
-def rank_clusters_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The k clusters most raised in Alzheimer's cases (4, 5) over controls (1)."""
-    return cluster_ranking(load_inputs(spark, folder)).top(k).select("set_id", "t_score", "rank")
+def rank_clusters_top_k(spark: SparkSession, folder: str, k: int = 10,
+                        quarantine: str | None = None) -> DataFrame:
+    """The k clusters most raised in Alzheimer's cases (4, 5) over controls (1).
+
+    Rows the ranking leaves out (repeated header lines, wrong width) are written
+    with their reason to ``quarantine`` (a fresh folder by default).
+    """
+    inputs = load_inputs(spark, folder)
+    write_quarantine(spark, inputs, quarantine, "rank_clusters_top_k")
+    return cluster_ranking(inputs).top(k).select("set_id", "t_score", "rank")
 
 
 def rank_clusters_top_ks(spark: SparkSession, folder: str, ks: Sequence[int]) -> dict[int, DataFrame]:
@@ -52,9 +60,19 @@ def cluster_report(inputs: Inputs, strict: bool = False) -> DataFrame:
 
 def cluster_t_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every cluster's t-score with both arms' means, counts and deviations, written
-    as a table (to ``output`` or a fresh folder under the checkpoint folder)."""
-    report = cluster_report(load_inputs(spark, folder))
-    return written(spark, report, "cluster_t_report", output)
+    as a table to ``<output>/report`` (a fresh folder under the checkpoint folder
+    by default), with the rows left out in ``<output>/quarantine``."""
+    inputs = load_inputs(spark, folder)
+    output = output or run_folder(spark, "cluster_t_report")
+    write_quarantine(spark, inputs, f"{output}/quarantine")
+    return written(spark, cluster_report(inputs), "cluster_t_report", f"{output}/report")
+
+
+def write_quarantine(spark: SparkSession, inputs: Inputs, path: str | None = None,
+                     name: str = "quarantine") -> str:
+    """Write the rows kept out of the data (header lines, wrong width) with the reason."""
+    path = path or run_folder(spark, f"{name}_quarantine")
+    return write_table(rejected_rows(inputs.matrix, inputs.layout), path)
 
 
 def t_scores(spark: SparkSession, folder: str) -> DataFrame:

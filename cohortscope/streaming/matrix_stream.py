@@ -23,7 +23,7 @@ from cohortscope.operators.cells import melt_cells
 from cohortscope.operators.members import resolved_members
 from cohortscope.operators.rows import MatrixLayout, data_rows
 from cohortscope.operators.sizing import broadcast_bounded
-from cohortscope.operators.stats import MOMENT_COLUMNS, moments_report
+from cohortscope.operators.stats import MOMENT_COLUMNS, REPORT_COLUMNS, t_report
 from cohortscope.plans.common import allow_list_arms, rows_in_arms
 from cohortscope.plans.incremental import merge_observation_totals
 from cohortscope.session import run_folder
@@ -99,14 +99,18 @@ def run_cluster_moments(spark: SparkSession, stream: DataFrame, layout: MatrixLa
     return store
 
 
-def _latest_moments(store: VersionedTable, spark: SparkSession, group_keys) -> DataFrame:
+def _latest(store: VersionedTable, spark: SparkSession, part: str, group_keys) -> DataFrame:
+    """The newest committed ``part`` (moments or scores), empty before any batch."""
     current = store.current()
-    if current is None:
-        keys = ", ".join(f"{k} bigint" if k == "set_id" else f"{k} timestamp" for k in group_keys)
+    if current is not None:
+        return store.read(current, part)
+    keys = ", ".join(f"{k} bigint" if k == "set_id" else f"{k} timestamp" for k in group_keys)
+    if part == "moments":
         return spark.createDataFrame([], f"{keys}, n_control bigint, sum_control double, "
                                      "sumsq_control double, n_case bigint, sum_case double, "
                                      "sumsq_case double")
-    return store.read(current, "moments")
+    return spark.createDataFrame(
+        [], f"{keys}, subject_id string, diagnosis string, arm string, score double")
 
 
 def _stream_setup(spark: SparkSession, folder: str, name: str):
@@ -129,7 +133,7 @@ def streaming_arm_moments(spark: SparkSession, folder: str) -> DataFrame:
     inputs, members, base = _stream_setup(spark, folder, "streaming_arm_moments")
     store = run_cluster_moments(spark, read_matrix_stream(spark, folder), inputs.layout, members,
                                 f"{base}/state", f"{base}/checkpoint")
-    return _latest_moments(store, spark, ("set_id",)).select("set_id", *MOMENT_COLUMNS)
+    return _latest(store, spark, "moments", ("set_id",)).select("set_id", *MOMENT_COLUMNS)
 
 
 def streaming_cluster_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +141,8 @@ def streaming_cluster_ranking(spark: SparkSession, folder: str) -> DataFrame:
     inputs, members, base = _stream_setup(spark, folder, "streaming_cluster_ranking")
     store = run_cluster_moments(spark, read_matrix_stream(spark, folder), inputs.layout, members,
                                 f"{base}/state", f"{base}/checkpoint")
-    return moments_report(_latest_moments(store, spark, ("set_id",)))
+    scores = _latest(store, spark, "scores", ("set_id",))
+    return t_report(scores).select(*REPORT_COLUMNS)
 
 
 def weekly_cluster_t_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,6 +153,6 @@ def weekly_cluster_t_scores(spark: SparkSession, folder: str) -> DataFrame:
         "week_start", F.date_trunc("week", F.col("run_at")))
     store = run_cluster_moments(spark, stream, inputs.layout, members, f"{base}/state",
                                 f"{base}/checkpoint", extra_keys=("week_start",))
-    report = moments_report(_latest_moments(store, spark, ("week_start", "set_id")),
-                            group_keys=("week_start", "set_id"))
+    scores = _latest(store, spark, "scores", ("week_start", "set_id"))
+    report = t_report(scores, group_keys=("week_start", "set_id"))
     return report.select("week_start", "set_id", "t_score", "n_case", "n_control")
