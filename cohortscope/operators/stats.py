@@ -41,13 +41,25 @@ def arm_statistics(scores: DataFrame, group_keys: Sequence[str] = ("set_id",),
     )
 
 
+# A standard error this small relative to the arm means is summation residue: the
+# same scores added in another order (for example across stream batches) leave
+# ~1e-16 relative noise in the variance, never a real spread.
+ZERO_ROOT_RELATIVE = 1e-10
+
+
 def t_score(mean_case: Column, var_case: Column, n_case: Column,
             mean_control: Column, var_control: Column, n_control: Column) -> Column:
-    """Unpooled two-sample t from population variances; null when undefined."""
+    """Unpooled two-sample t from population variances.
+
+    Null when an arm is empty or the root is 0 (up to rounding residue, see
+    ``ZERO_ROOT_RELATIVE``).
+    """
     se2 = F.try_divide(var_case, n_case) + F.try_divide(var_control, n_control)
     root = F.sqrt(se2)
     t = F.try_divide(mean_case - mean_control, root)
-    ok = (n_case > 0) & (n_control > 0) & (root > 0) & ~F.isnan(t)
+    scale = F.abs(mean_case) + F.abs(mean_control)
+    ok = ((n_case > 0) & (n_control > 0) & (root > 0)
+          & (root > F.lit(ZERO_ROOT_RELATIVE) * scale) & ~F.isnan(t))
     return F.when(ok, t)
 
 

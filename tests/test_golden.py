@@ -24,6 +24,11 @@ def _approx(a, b):
     return (a is None and b is None) or (a is not None and b is not None and a == pytest.approx(b, abs=1e-6))
 
 
+def _same(a: dict, b: dict) -> bool:
+    return a.keys() == b.keys() and all(
+        all(_approx(x, y) for x, y in zip(a[k], b[k])) for k in a)
+
+
 def _report(spark, folder, strict=False):
     rows = ranking.cluster_report(load_inputs(spark, folder), strict=strict).collect()
     return {r["set_id"]: tuple(r[c] for c in ("t_score", "mean_case", "mean_control", "n_case",
@@ -62,7 +67,7 @@ def test_strict_scores_drop_the_subject_with_a_missing_cell(spark, study):
     strict = _report(spark, study, strict=True)
     expected = (4.469072, 6.0, 1.5, 3, 2, 1.632993, 0.5)
     assert all(_approx(a, b) for a, b in zip(strict[6], expected))
-    assert strict[1] == pytest.approx(_report(spark, study)[1])
+    assert all(_approx(x, y) for x, y in zip(strict[1], _report(spark, study)[1]))
 
 
 def test_bottom_k_skips_null_t(spark, study):
@@ -74,7 +79,7 @@ def test_repeated_header_line_changes_nothing(spark, scratch, study):
     rows = matrix_rows()
     rows.insert(4, ("PATIENT_ID", "DIAGNOSIS", header_line()[2:], "W10R1", rows[0][4], rows[0][5]))
     write_study(spark, scratch + "/with_header", rows=rows)
-    assert _report(spark, scratch + "/with_header") == pytest.approx(_report(spark, study))
+    assert _same(_report(spark, scratch + "/with_header"), _report(spark, study))
 
 
 def test_undocumented_code_is_ignored_by_allow_lists_and_a_case_under_the_deny_list(spark, scratch):
@@ -131,7 +136,7 @@ def test_wrong_width_rows_are_quarantined(spark, scratch, study):
     rows = matrix_rows()
     rows.append(("P12", "4", ["1.0", "1.0"], "W10R1", rows[0][4], rows[0][5]))
     folder = write_study(spark, scratch + "/ragged", rows=rows)
-    assert _report(spark, folder) == pytest.approx(_report(spark, study))
+    assert _same(_report(spark, folder), _report(spark, study))
 
 
 def test_lookup_reports_unknown_ids(spark, study):

@@ -20,7 +20,7 @@ from tests.frames import assert_same_rows
 
 
 def _split_matrix(spark, source: str, target: str, parts: int) -> list[str]:
-    """Copy the matrix into ``parts`` files by load order, plus header and catalogue."""
+    """Stage the matrix as ``parts`` files in load order."""
     matrix = spark.read.schema(MATRIX_SCHEMA).parquet(f"{source}/expression_matrix.parquet")
     ordered = matrix.withColumn("_part", F.ntile(parts).over(Window.orderBy("loaded_at", "subject_id")))
     staged = []
@@ -28,8 +28,6 @@ def _split_matrix(spark, source: str, target: str, parts: int) -> list[str]:
         path = f"{target}/staging/expression_matrix_{i:02d}.parquet"
         ordered.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(path)
         staged.append(path)
-    for table in ("matrix_header", "gene_clusters"):
-        spark.read.parquet(f"{source}/{table}.parquet").write.parquet(f"{target}/{table}.parquet")
     return staged
 
 
@@ -41,9 +39,10 @@ def _land(staged: str, folder: str) -> None:
 
 @pytest.fixture()
 def arriving(spark, scratch):
-    source = data_folder("odd")
-    staged = _split_matrix(spark, source, scratch, 3)
-    return scratch, staged
+    staged = _split_matrix(spark, data_folder("odd"), scratch, 3)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    return landing, staged
 
 
 def test_stream_resumes_without_losing_or_double_counting(spark, arriving, scratch):
