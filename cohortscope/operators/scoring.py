@@ -26,9 +26,9 @@ def member_cells(rows: DataFrame, members: DataFrame, keep: Sequence[str],
                  set_keys: Sequence[str] = ("set_id",)) -> DataFrame:
     """Every cell of ``rows`` paired with every set listing its position.
 
-    Output: ``keep``, set keys, position, weight, raw, value.
+    Output: ``keep``, set keys, position, weight, value.
     """
-    cells = melt_cells(rows, keep=keep)
+    cells = melt_cells(rows, keep=keep, with_raw=False)
     side = broadcast_bounded(members.select(*set_keys, "position", "weight"))
     return cells.join(side, "position", "inner")
 

@@ -72,6 +72,21 @@ def merge_observation_totals(stored_scores: DataFrame | None, stored_moments: Da
     return scores, moments.select(*group_keys, *MOMENT_COLUMNS)
 
 
+def fold_partial_scores(stored_scores: DataFrame | None, stored_moments: DataFrame | None,
+                        partial: DataFrame, group_keys: tuple[str, ...] = ("set_id",)
+                        ) -> tuple[DataFrame, DataFrame]:
+    """Add new rows' partial observation scores to the stored ones and merge the
+    resulting totals into the stored moments."""
+    keys = [*group_keys, "subject_id", "diagnosis"]
+    totals = partial
+    if stored_scores is not None:
+        old = stored_scores.select(*keys, F.col("score").alias("_old"))
+        totals = (partial.join(old, keys, "left")
+                  .withColumn("score", F.col("score") + F.coalesce("_old", F.lit(0.0)))
+                  .drop("_old"))
+    return merge_observation_totals(stored_scores, stored_moments, totals, group_keys)
+
+
 def refresh_cluster_report(inputs: Inputs, state_path: str, until: int | None = None) -> DataFrame:
     """Score rows loaded since the stored mark, merge them into the stored
     observation scores and moments, and return the refreshed t report.
@@ -90,14 +105,8 @@ def refresh_cluster_report(inputs: Inputs, state_path: str, until: int | None =
             scores = store.read(current, "scores") if current else _empty_scores(inputs.spark)
             return t_report(scores).select(*REPORT_COLUMNS)
         partial = scored_observations(inputs, rows=rows).select(*OBS_KEYS, "arm", "score")
-        stored_scores = store.read(current, "scores")
-        stored_moments = store.read(current, "moments")
-        if stored_scores is not None:
-            old = stored_scores.select(*OBS_KEYS, F.col("score").alias("_old"))
-            partial = (partial.join(old, list(OBS_KEYS), "left")
-                       .withColumn("score", F.col("score") + F.coalesce("_old", F.lit(0.0)))
-                       .drop("_old"))
-        scores, moments = merge_observation_totals(stored_scores, stored_moments, partial)
+        scores, moments = fold_partial_scores(store.read(current, "scores"),
+                                              store.read(current, "moments"), partial)
         version = store.commit((current.number + 1) if current else 1,
                                {"scores": scores, "moments": moments}, new_mark)
     finally:

@@ -187,7 +187,7 @@ def feature_arm_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per cohort and gene column: present and missing counts, mean and deviation."""
     inputs, rows = _data(spark, folder)
     kept = spread(rows.select(cohort_of(F.col("diagnosis")).alias("cohort"), "cells"))
-    cells = melt_cells(kept, keep=("cohort",))
+    cells = melt_cells(kept, keep=("cohort",), with_raw=False)
     stats = cells.groupBy("cohort", "position").agg(
         F.count("value").alias("n"), F.count(F.when(F.col("value").isNull(), 1)).alias("n_missing"),
         F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))

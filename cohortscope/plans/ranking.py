@@ -203,7 +203,8 @@ def feature_t_scores(spark: SparkSession, folder: str) -> DataFrame:
     """t-score of every single gene column, cases against controls."""
     inputs = load_inputs(spark, folder)
     rows = rows_in_arms(data_rows(inputs.matrix, inputs.layout), allow_list_arms())
-    cells = melt_cells(rows, keep=("subject_id", "diagnosis", "arm"))
+    cells = melt_cells(spread(rows.select("subject_id", "diagnosis", "arm", "cells")),
+                       keep=("subject_id", "diagnosis", "arm"), with_raw=False)
     obs = (cells.groupBy("position", "subject_id", "diagnosis", "arm")
            .agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("score")))
     stats = t_report(obs, group_keys=("position",))
@@ -234,7 +235,7 @@ def join_members(spark: SparkSession, folder: str) -> DataFrame:
     inputs = load_inputs(spark, folder)
     rows = rows_in_arms(data_rows(inputs.matrix, inputs.layout), lambda d: deny_list_arm(d))
     cells = melt_cells(spread(rows.select("subject_id", "diagnosis", "cells")),
-                       keep=("subject_id", "diagnosis"), layout=inputs.layout)
+                       keep=("subject_id", "diagnosis"), layout=inputs.layout, with_raw=False)
     tokens = member_tokens(inputs.catalogue)
     features = broadcast_bounded(header_features(inputs.header))
     listings = broadcast_bounded(

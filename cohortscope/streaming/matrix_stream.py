@@ -6,9 +6,9 @@ resumes where it left off without losing or double-counting rows, and writes
 its result table from ``foreachBatch``:
 
 * counts per cohort: a stateful count per (cohort, subject), summarised per batch;
-* cluster moments and t report: a stateful sum per (set, observation) in update
-  mode; each batch folds the changed observation totals into stored per-set
-  moments (keyed by batch id, so a replayed batch rewrites the same version).
+* cluster moments and t report: each micro-batch is scored like a batch job and
+  folded into a versioned table of observation scores and per-set moments,
+  keyed by batch id, so a replayed batch rewrites the same version.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.functions.cohorts import cohort_of
-from cohortscope.operators.cells import melt_cells
 from cohortscope.operators.members import resolved_members
 from cohortscope.operators.rows import MatrixLayout, data_rows
-from cohortscope.operators.sizing import broadcast_bounded
+from cohortscope.operators.scoring import observation_scores
+from cohortscope.operators.sizing import broadcast_bounded, spread
 from cohortscope.operators.stats import MOMENT_COLUMNS, REPORT_COLUMNS, t_report
 from cohortscope.plans.common import allow_list_arms, rows_in_arms
-from cohortscope.plans.incremental import merge_observation_totals
+from cohortscope.plans.incremental import fold_partial_scores
 from cohortscope.session import run_folder
 from cohortscope.sources.store import VersionedTable
 from cohortscope.sources.tables import MATRIX_SCHEMA, load_inputs
@@ -68,34 +68,34 @@ def run_cohort_counts(spark: SparkSession, stream: DataFrame, layout: MatrixLayo
     return spark.read.parquet(output)
 
 
-def observation_totals_stream(stream: DataFrame, layout: MatrixLayout, members: DataFrame,
-                              extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Stateful per-(set, observation) score totals, missing values as 0."""
-    rows = rows_in_arms(data_rows(stream, layout), allow_list_arms())
-    keys = [*extra_keys, "subject_id", "diagnosis", "arm"]
-    cells = melt_cells(rows.select(*keys, "cells"), keep=keys)
-    side = broadcast_bounded(members.select("set_id", "position", "weight"))
-    joined = cells.join(side, "position")
-    return (joined.groupBy(*extra_keys, "set_id", "subject_id", "diagnosis", "arm")
-            .agg(F.coalesce(F.sum(F.col("value") * F.col("weight")), F.lit(0.0)).alias("score")))
-
-
 def run_cluster_moments(spark: SparkSession, stream: DataFrame, layout: MatrixLayout,
                         members: DataFrame, state: str, checkpoint: str,
                         extra_keys: Sequence[str] = ()) -> VersionedTable:
-    """Fold each batch's changed observation totals into stored moments."""
+    """Fold each batch of arriving rows into the stored scores and moments.
+
+    Each micro-batch is scored like a batch job (melt, broadcast join to the
+    membership, partial aggregation) and folded into version ``batch_id + 1`` of
+    the store, built on the newest version before it; a batch replayed after a
+    failure therefore rewrites the same version from the same base.
+    """
     store = VersionedTable(spark, state)
     group_keys = (*extra_keys, "set_id")
+    keys = (*extra_keys, "subject_id", "diagnosis")
+    side = broadcast_bounded(members.select("set_id", "position", "weight"))
+    arm = allow_list_arms()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         base = store.current(before=version)
-        scores, moments = merge_observation_totals(
-            store.read(base, "scores"), store.read(base, "moments"), batch, group_keys)
+        rows = spread(rows_in_arms(data_rows(batch, layout), arm).select(*keys, "cells"))
+        partial = (observation_scores(rows, side, keys=keys)
+                   .withColumn("arm", arm(F.col("diagnosis")))
+                   .select(*group_keys, "subject_id", "diagnosis", "arm", "score"))
+        scores, moments = fold_partial_scores(
+            store.read(base, "scores"), store.read(base, "moments"), partial, group_keys)
         store.commit(version, {"scores": scores, "moments": moments}, None)
 
-    totals = observation_totals_stream(stream, layout, members, extra_keys)
-    _run(totals.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    _run(stream.writeStream.foreachBatch(publish), checkpoint)
     return store
 
 
