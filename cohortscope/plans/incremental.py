@@ -16,7 +16,7 @@ from cohortscope.operators.rows import data_rows, latest_rows
 from cohortscope.operators.stats import MOMENT_COLUMNS, REPORT_COLUMNS, t_report
 from cohortscope.plans.common import scored_observations
 from cohortscope.session import run_folder
-from cohortscope.sources.store import VersionedTable
+from cohortscope.sources.store import Version, VersionedTable
 from cohortscope.sources.tables import MATRIX_COLUMNS, Inputs, load_inputs
 
 OBS_KEYS = ("set_id", "subject_id", "diagnosis")
@@ -36,55 +36,48 @@ def max_mark(rows: DataFrame) -> int | None:
     return rows.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
 
 
-def merge_observation_totals(stored_scores: DataFrame | None, stored_moments: DataFrame | None,
-                             totals: DataFrame, group_keys: tuple[str, ...] = ("set_id",)
-                             ) -> tuple[DataFrame, DataFrame]:
-    """Fold new per-observation totals into stored scores and per-set moments.
+def fold_partial_scores(store: VersionedTable, base: Version | None, version: int,
+                        partial: DataFrame, mark: int | None,
+                        group_keys: tuple[str, ...] = ("set_id",)) -> Version:
+    """Fold new rows' partial observation scores into the stored scores and moments.
 
-    ``totals`` holds the *new* score of each touched observation (group keys,
-    subject_id, diagnosis, arm, score).  With the old score s (absent for a new
-    observation) and new score x, each arm's moments change by
-    n + [s absent], sum + (x - s), sumsq + (x^2 - s^2), so only touched
-    observations are read and the moments are never recomputed from scratch.
+    One full outer join of the stored scores with the partial sums gives every
+    observation's new score next to its old one; it is written once as the new
+    score table.  The moments then change only by the touched observations: with
+    old score s (absent for a new observation) and new score x, each arm gains
+    n + [s absent], sum + (x - s) and sumsq + (x^2 - s^2).
     """
     keys = [*group_keys, "subject_id", "diagnosis"]
-    if stored_scores is None:
-        old = totals.select(*keys, F.lit(None).cast("double").alias("old"))
+    add = partial.select(*keys, F.col("arm").alias("_arm_add"), F.col("score").alias("_add"))
+    stored = store.read(base, "scores")
+    if stored is None:
+        joined = add.select(*keys, F.col("_arm_add").alias("arm"),
+                            F.lit(None).cast("double").alias("_old"), "_add")
     else:
-        old = stored_scores.select(*keys, F.col("score").alias("old"))
-    touched = totals.join(old, keys, "left")
-    s0 = F.coalesce(F.col("old"), F.lit(0.0))
+        old = stored.select(*keys, F.col("arm").alias("_arm_old"), F.col("score").alias("_old"))
+        joined = old.join(add, keys, "full_outer").select(
+            *keys, F.coalesce("_arm_add", "_arm_old").alias("arm"), "_old", "_add")
+    joined = joined.withColumn(
+        "score", F.coalesce("_old", F.lit(0.0)) + F.coalesce("_add", F.lit(0.0)))
+    scores_path = store.part_path(version, "scores")
+    joined.select(*keys, "arm", "score", "_old", "_add").write.mode("overwrite").parquet(scores_path)
+
+    touched = store.spark.read.parquet(scores_path).where(F.col("_add").isNotNull())
+    s0 = F.coalesce(F.col("_old"), F.lit(0.0))
     deltas = []
     for arm in (CONTROL, CASE):
         in_arm = F.col("arm") == arm
         deltas += [
-            F.sum(F.when(in_arm & F.col("old").isNull(), 1).otherwise(0)).cast("bigint").alias(f"n_{arm}"),
-            F.sum(F.when(in_arm, F.col("score") - s0).otherwise(0.0)).alias(f"sum_{arm}"),
+            F.sum(F.when(in_arm & F.col("_old").isNull(), 1).otherwise(0)).cast("bigint").alias(f"n_{arm}"),
+            F.sum(F.when(in_arm, F.col("_add")).otherwise(0.0)).alias(f"sum_{arm}"),
             F.sum(F.when(in_arm, F.col("score") * F.col("score") - s0 * s0).otherwise(0.0))
             .alias(f"sumsq_{arm}")]
     delta = touched.groupBy(*group_keys).agg(*deltas)
+    stored_moments = store.read(base, "moments")
     moments = delta if stored_moments is None else (
         stored_moments.unionByName(delta).groupBy(*group_keys)
         .agg(*[F.sum(c).alias(c) for c in MOMENT_COLUMNS]))
-    new_scores = totals.select(*keys, "arm", "score")
-    scores = new_scores if stored_scores is None else stored_scores.join(
-        totals.select(*keys), keys, "left_anti").unionByName(new_scores)
-    return scores, moments.select(*group_keys, *MOMENT_COLUMNS)
-
-
-def fold_partial_scores(stored_scores: DataFrame | None, stored_moments: DataFrame | None,
-                        partial: DataFrame, group_keys: tuple[str, ...] = ("set_id",)
-                        ) -> tuple[DataFrame, DataFrame]:
-    """Add new rows' partial observation scores to the stored ones and merge the
-    resulting totals into the stored moments."""
-    keys = [*group_keys, "subject_id", "diagnosis"]
-    totals = partial
-    if stored_scores is not None:
-        old = stored_scores.select(*keys, F.col("score").alias("_old"))
-        totals = (partial.join(old, keys, "left")
-                  .withColumn("score", F.col("score") + F.coalesce("_old", F.lit(0.0)))
-                  .drop("_old"))
-    return merge_observation_totals(stored_scores, stored_moments, totals, group_keys)
+    return store.commit(version, {"moments": moments.select(*group_keys, *MOMENT_COLUMNS)}, mark)
 
 
 def refresh_cluster_report(inputs: Inputs, state_path: str, until: int | None = None) -> DataFrame:
@@ -105,10 +98,8 @@ def refresh_cluster_report(inputs: Inputs, state_path: str, until: int | None =
             scores = store.read(current, "scores") if current else _empty_scores(inputs.spark)
             return t_report(scores).select(*REPORT_COLUMNS)
         partial = scored_observations(inputs, rows=rows).select(*OBS_KEYS, "arm", "score")
-        scores, moments = fold_partial_scores(store.read(current, "scores"),
-                                              store.read(current, "moments"), partial)
-        version = store.commit((current.number + 1) if current else 1,
-                               {"scores": scores, "moments": moments}, new_mark)
+        version = fold_partial_scores(store, current, (current.number + 1) if current else 1,
+                                      partial, new_mark)
     finally:
         rows.unpersist()
     return t_report(store.read(version, "scores")).select(*REPORT_COLUMNS)

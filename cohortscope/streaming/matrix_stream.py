@@ -91,9 +91,7 @@ def run_cluster_moments(spark: SparkSession, stream: DataFrame, layout: MatrixLa
         partial = (observation_scores(rows, side, keys=keys)
                    .withColumn("arm", arm(F.col("diagnosis")))
                    .select(*group_keys, "subject_id", "diagnosis", "arm", "score"))
-        scores, moments = fold_partial_scores(
-            store.read(base, "scores"), store.read(base, "moments"), partial, group_keys)
-        store.commit(version, {"scores": scores, "moments": moments}, None)
+        fold_partial_scores(store, base, version, partial, None, group_keys)
 
     _run(stream.writeStream.foreachBatch(publish), checkpoint)
     return store
