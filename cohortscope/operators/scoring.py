@@ -4,23 +4,45 @@ An observation is one (subject_id, diagnosis) pair; its score on a cluster is
 the sum, over its data rows and the cluster's matched member positions (with
 repeats), of the cell values.  Cells are joined to the weighted membership on
 position; the membership is a checked-size broadcast, so the matrix side is
-never shuffled for the join, and the partial aggregation right after the join
-collapses each task's cells to one row per (cluster, observation) before the
-only shuffle.
+never shuffled for the join.
+
+Two ways to bring an observation's partial sums together, chosen by what is
+cheaper to move:
+
+* **co-located**: rows are hash-partitioned by observation before melting, so the
+  whole (set, observation) aggregation finishes in the task that melted the
+  rows and only the (narrow) rows cross the network.  Observations holding more
+  than a small share of all rows (found from a two-column count) are kept out of
+  this path, so no task receives a hot subject whole.
+* **two-phase**: rows stay where they are (spread round-robin if the scan is too
+  coarse); the partial aggregation after the join collapses each task's cells to
+  one row per (set, observation), and those partials are shuffled.  Hot
+  observations always take this path.
+
+Co-locating pays when a row's cells take fewer bytes than its partials, one per
+set: roughly when the matrix is narrower than five times the number of sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.operators.cells import melt_cells
-from cohortscope.operators.sizing import broadcast_bounded
+from cohortscope.operators.sizing import broadcast_bounded, spread
 
 OBSERVATION_KEYS = ("subject_id", "diagnosis")
 
+# Approximate shuffled bytes: one cell of a wide row, one partial (set, observation) row.
+CELL_BYTES = 10
+PARTIAL_BYTES = 50
+
+# An observation is hot when it holds more than 1 / (HOT_SHARE * cores) of the rows.
+HOT_SHARE = 4
+
 
 def member_cells(rows: DataFrame, members: DataFrame, keep: Sequence[str],
                  set_keys: Sequence[str] = ("set_id",)) -> DataFrame:
@@ -33,15 +55,8 @@ def member_cells(rows: DataFrame, members: DataFrame, keep: Sequence[str],
     return cells.join(side, "position", "inner")
 
 
-def observation_scores(rows: DataFrame, members: DataFrame,
-                       keys: Sequence[str] = OBSERVATION_KEYS,
-                       set_keys: Sequence[str] = ("set_id",)) -> DataFrame:
-    """Per set and observation: score (missing as 0), strict score, missing cells.
-
-    * ``score``: sum of present values times member weight; missing counts as 0.
-    * ``strict_score``: the same sum, but null when any of its values is missing.
-    * ``missing_cells``: how many of the summed values were missing.
-    """
+def _sum_scores(rows: DataFrame, members: DataFrame, keys: Sequence[str],
+                set_keys: Sequence[str]) -> DataFrame:
     joined = member_cells(rows, members, keep=keys, set_keys=set_keys)
     weighted = F.col("value") * F.col("weight")
     missing = F.when(F.col("value").isNull(), F.col("weight")).otherwise(F.lit(0))
@@ -51,3 +66,64 @@ def observation_scores(rows: DataFrame, members: DataFrame,
     )
     return agg.withColumn(
         "strict_score", F.when(F.col("missing_cells") == 0, F.col("score")))
+
+
+def hot_observations(keyed: DataFrame, keys: Sequence[str]) -> list[tuple]:
+    """Observations holding more than 1 / (HOT_SHARE * cores) of the rows.
+
+    ``keyed`` only needs the key columns, so this reads two narrow columns.  At
+    most HOT_SHARE * cores observations can pass the threshold, so the list
+    brought to the driver is bounded.
+    """
+    cores = keyed.sparkSession.sparkContext.defaultParallelism
+    total = keyed.count()
+    threshold = max(1, total // (HOT_SHARE * cores))
+    hot = (keyed.groupBy(*keys).count().where(F.col("count") > F.lit(threshold))
+           .select(*keys).collect())
+    return [tuple(r) for r in hot]
+
+
+def _is_one_of(keys: Sequence[str], values: list[tuple]) -> Column:
+    if not values:
+        return F.lit(False)
+    matches = [reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(v) for k, v in zip(keys, vals)])
+               for vals in values]
+    return reduce(lambda a, b: a | b, matches)
+
+
+def colocation_pays(width: int, n_sets: int) -> bool:
+    return width * CELL_BYTES < n_sets * PARTIAL_BYTES
+
+
+def observation_scores(rows: DataFrame, members: DataFrame,
+                       keys: Sequence[str] = OBSERVATION_KEYS,
+                       set_keys: Sequence[str] = ("set_id",),
+                       width: int | None = None,
+                       key_source: DataFrame | None = None) -> DataFrame:
+    """Per set and observation: score (missing as 0), strict score, missing cells.
+
+    * ``score``: sum of present values times member weight; missing counts as 0.
+    * ``strict_score``: the same sum, but null when any of its values is missing.
+    * ``missing_cells``: how many of the summed values were missing.
+
+    With ``width`` (cells per row) the co-located path is used when it moves
+    fewer bytes; ``key_source`` (the observation keys of a superset of ``rows``,
+    cheap to read) serves to find hot observations.
+    """
+    if width is not None:
+        n_sets = members.select(*set_keys).distinct().count()
+        if colocation_pays(width, n_sets):
+            return _colocated_scores(rows, members, keys, set_keys,
+                                     key_source if key_source is not None else rows.select(*keys))
+    return _sum_scores(spread(rows), members, keys, set_keys)
+
+
+def _colocated_scores(rows: DataFrame, members: DataFrame, keys: Sequence[str],
+                      set_keys: Sequence[str], key_source: DataFrame) -> DataFrame:
+    hot = hot_observations(key_source.select(*keys), keys)
+    is_hot = _is_one_of(keys, hot)
+    cold = rows.where(~is_hot).repartition(*keys)
+    scores = _sum_scores(cold, members, keys, set_keys)
+    if hot:
+        scores = scores.unionByName(_sum_scores(spread(rows.where(is_hot)), members, keys, set_keys))
+    return scores

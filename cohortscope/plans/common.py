@@ -5,7 +5,8 @@ Every scoring job follows the same chain:
 1. data rows: drop repeated header lines and rows of the wrong width;
 2. label each row with its arm and keep only rows in an arm (before melting);
 3. resolve the catalogue's member lists to matrix positions;
-4. melt the kept rows, join to the membership and sum per (set, observation).
+4. melt the kept rows, join to the membership and sum per (set, observation),
+   co-locating each observation's rows first when that moves fewer bytes.
 """
 
 from __future__ import annotations
@@ -17,8 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.cohorts import CASE_CODES, CONTROL_CODES, arm_of
 from cohortscope.operators.members import resolved_members
-from cohortscope.operators.rows import data_rows
-from cohortscope.operators.sizing import spread
+from cohortscope.operators.rows import data_rows, is_header_line
 from cohortscope.operators.scoring import OBSERVATION_KEYS, observation_scores
 from cohortscope.sources.tables import Inputs
 
@@ -46,8 +46,12 @@ def scored_observations(inputs: Inputs, arm_rule: ArmRule | None = None,
     arm_rule = arm_rule or allow_list_arms()
     if rows is None:
         rows = data_rows(inputs.matrix, inputs.layout)
-    kept = spread(rows_in_arms(rows, arm_rule).select(*keys, "cells"))
+    kept = rows_in_arms(rows, arm_rule).select(*keys, "cells")
     members = resolved_members(catalogue if catalogue is not None else inputs.catalogue,
                                inputs.header, *set_keys)
-    scores = observation_scores(kept, members, keys=keys, set_keys=("set_id", *set_keys))
+    # Hot observations are looked for among all stored rows in an arm: a superset
+    # of ``rows`` that needs only the two key columns.
+    key_source = rows_in_arms(inputs.matrix.where(~is_header_line()).select(*keys), arm_rule)
+    scores = observation_scores(kept, members, keys=keys, set_keys=("set_id", *set_keys),
+                                width=inputs.layout.width, key_source=key_source.select(*keys))
     return scores.withColumn("arm", arm_rule(F.col("diagnosis")))

@@ -38,14 +38,16 @@ def max_mark(rows: DataFrame) -> int | None:
 
 def fold_partial_scores(store: VersionedTable, base: Version | None, version: int,
                         partial: DataFrame, mark: int | None,
-                        group_keys: tuple[str, ...] = ("set_id",)) -> Version:
+                        group_keys: tuple[str, ...] = ("set_id",),
+                        with_report: bool = False) -> Version:
     """Fold new rows' partial observation scores into the stored scores and moments.
 
     One full outer join of the stored scores with the partial sums gives every
     observation's new score next to its old one; it is written once as the new
     score table.  The moments then change only by the touched observations: with
     old score s (absent for a new observation) and new score x, each arm gains
-    n + [s absent], sum + (x - s) and sumsq + (x^2 - s^2).
+    n + [s absent], sum + (x - s) and sumsq + (x^2 - s^2).  With ``with_report``
+    the version also carries the t report of its scores.
     """
     keys = [*group_keys, "subject_id", "diagnosis"]
     add = partial.select(*keys, F.col("arm").alias("_arm_add"), F.col("score").alias("_add"))
@@ -77,7 +79,10 @@ def fold_partial_scores(store: VersionedTable, base: Version | None, version: in
     moments = delta if stored_moments is None else (
         stored_moments.unionByName(delta).groupBy(*group_keys)
         .agg(*[F.sum(c).alias(c) for c in MOMENT_COLUMNS]))
-    return store.commit(version, {"moments": moments.select(*group_keys, *MOMENT_COLUMNS)}, mark)
+    parts = {"moments": moments.select(*group_keys, *MOMENT_COLUMNS)}
+    if with_report:
+        parts["report"] = t_report(store.spark.read.parquet(scores_path), group_keys)
+    return store.commit(version, parts, mark)
 
 
 def refresh_cluster_report(inputs: Inputs, state_path: str, until: int | None = None) -> DataFrame:

@@ -70,13 +70,15 @@ def run_cohort_counts(spark: SparkSession, stream: DataFrame, layout: MatrixLayo
 
 def run_cluster_moments(spark: SparkSession, stream: DataFrame, layout: MatrixLayout,
                         members: DataFrame, state: str, checkpoint: str,
-                        extra_keys: Sequence[str] = ()) -> VersionedTable:
+                        extra_keys: Sequence[str] = (), with_report: bool = False
+                        ) -> VersionedTable:
     """Fold each batch of arriving rows into the stored scores and moments.
 
     Each micro-batch is scored like a batch job (melt, broadcast join to the
     membership, partial aggregation) and folded into version ``batch_id + 1`` of
     the store, built on the newest version before it; a batch replayed after a
-    failure therefore rewrites the same version from the same base.
+    failure therefore rewrites the same version from the same base.  With
+    ``with_report`` every version also holds the t report as of that batch.
     """
     store = VersionedTable(spark, state)
     group_keys = (*extra_keys, "set_id")
@@ -91,7 +93,7 @@ def run_cluster_moments(spark: SparkSession, stream: DataFrame, layout: MatrixLa
         partial = (observation_scores(rows, side, keys=keys)
                    .withColumn("arm", arm(F.col("diagnosis")))
                    .select(*group_keys, "subject_id", "diagnosis", "arm", "score"))
-        fold_partial_scores(store, base, version, partial, None, group_keys)
+        fold_partial_scores(store, base, version, partial, None, group_keys, with_report)
 
     _run(stream.writeStream.foreachBatch(publish), checkpoint)
     return store
@@ -138,9 +140,11 @@ def streaming_cluster_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster t report, kept current from the matrix stream."""
     inputs, members, base = _stream_setup(spark, folder, "streaming_cluster_ranking")
     store = run_cluster_moments(spark, read_matrix_stream(spark, folder), inputs.layout, members,
-                                f"{base}/state", f"{base}/checkpoint")
-    scores = _latest(store, spark, "scores", ("set_id",))
-    return t_report(scores).select(*REPORT_COLUMNS)
+                                f"{base}/state", f"{base}/checkpoint", with_report=True)
+    current = store.current()
+    if current is None:
+        return t_report(_latest(store, spark, "scores", ("set_id",))).select(*REPORT_COLUMNS)
+    return store.read(current, "report").select(*REPORT_COLUMNS)
 
 
 def weekly_cluster_t_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,3 +146,20 @@ def test_lookup_reports_unknown_ids(spark, study):
     assert found[6]["t_score"] == pytest.approx(4.469072, abs=1e-6)
     members = {r["set_id"]: r for r in catalogue.lookup_sets(spark, study, [3, 42]).collect()}
     assert members[3]["members"] == ["101", "101"] and members[42]["members"] is None
+
+
+def test_hot_subject_takes_the_skew_safe_path_and_agrees_with_sql(spark, scratch):
+    from cohortscope.operators import scoring
+    from cohortscope.plans import reference_sql
+    from tests.frames import assert_same_rows, duckdb_result
+    rows = matrix_rows()
+    hot = rows[3]
+    # One case subject re-profiled so often that it holds a third of all rows.
+    rows += [(hot[0], hot[1], hot[2], f"W11R{i}", hot[4], hot[5]) for i in range(6)]
+    folder = write_study(spark, scratch + "/hot", rows=rows)
+    inputs = load_inputs(spark, folder)
+    keys = inputs.matrix.select("subject_id", "diagnosis")
+    assert (hot[0], hot[1]) in scoring.hot_observations(keys, ["subject_id", "diagnosis"])
+    actual = ranking.cluster_report(inputs).toPandas()
+    assert_same_rows(actual, duckdb_result(folder, reference_sql.CLUSTER_T_REPORT), ["set_id"])
+    assert actual.loc[actual.set_id == 1, "n_case"].item() == 3
