@@ -118,12 +118,20 @@ def observation_scores(rows: DataFrame, members: DataFrame,
     return _sum_scores(spread(rows), members, keys, set_keys)
 
 
-def _colocated_scores(rows: DataFrame, members: DataFrame, keys: Sequence[str],
-                      set_keys: Sequence[str], key_source: DataFrame) -> DataFrame:
+def split_by_observation(rows: DataFrame, keys: Sequence[str],
+                         key_source: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Rows of ordinary observations hash-partitioned by observation, and the rows
+    of hot observations (or None) spread round-robin for a two-phase aggregation."""
     hot = hot_observations(key_source.select(*keys), keys)
     is_hot = _is_one_of(keys, hot)
     cold = rows.where(~is_hot).repartition(*keys)
+    return cold, (spread(rows.where(is_hot)) if hot else None)
+
+
+def _colocated_scores(rows: DataFrame, members: DataFrame, keys: Sequence[str],
+                      set_keys: Sequence[str], key_source: DataFrame) -> DataFrame:
+    cold, hot = split_by_observation(rows, keys, key_source)
     scores = _sum_scores(cold, members, keys, set_keys)
-    if hot:
-        scores = scores.unionByName(_sum_scores(spread(rows.where(is_hot)), members, keys, set_keys))
+    if hot is not None:
+        scores = scores.unionByName(_sum_scores(hot, members, keys, set_keys))
     return scores

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.functions.cohorts import CASE_CODES, CONTROL_CODES, DENY_CODES, deny_list_arm
-from cohortscope.operators.rows import data_rows, latest_rows, rejected_rows
+from cohortscope.operators.rows import data_rows, is_header_line, latest_rows, rejected_rows
 from cohortscope.operators.stats import (REPORT_COLUMNS, Ranking, arm_moments, long_moments,
                                          t_report, top_k, top_k_per_group)
 from cohortscope.operators.cells import melt_cells
 from cohortscope.operators.members import header_features, member_tokens
+from cohortscope.operators.scoring import split_by_observation
 from cohortscope.operators.sizing import broadcast_bounded, spread
 from cohortscope.plans.common import allow_list_arms, rows_in_arms, scored_observations
 from cohortscope.session import run_folder
@@ -200,13 +201,25 @@ def default_lookup_ids(inputs: Inputs) -> list[int]:
 
 
 def feature_t_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """t-score of every single gene column, cases against controls."""
+    """t-score of every single gene column, cases against controls.
+
+    Per-(gene, observation) partials outnumber the cells of a row, so the rows are
+    co-located by observation first (hot observations excepted) and each
+    observation's per-gene sums finish where its rows are melted.
+    """
     inputs = load_inputs(spark, folder)
-    rows = rows_in_arms(data_rows(inputs.matrix, inputs.layout), allow_list_arms())
-    cells = melt_cells(spread(rows.select("subject_id", "diagnosis", "arm", "cells")),
-                       keep=("subject_id", "diagnosis", "arm"), with_raw=False)
-    obs = (cells.groupBy("position", "subject_id", "diagnosis", "arm")
-           .agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("score")))
+    arms = allow_list_arms()
+    keys = ("subject_id", "diagnosis")
+    rows = rows_in_arms(data_rows(inputs.matrix, inputs.layout), arms).select(*keys, "arm", "cells")
+    key_source = rows_in_arms(inputs.matrix.where(~is_header_line()).select(*keys), arms)
+    cold, hot = split_by_observation(rows, keys, key_source.select(*keys))
+
+    def per_gene(part: DataFrame) -> DataFrame:
+        cells = melt_cells(part, keep=(*keys, "arm"), with_raw=False)
+        return (cells.groupBy("position", *keys, "arm")
+                .agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("score")))
+
+    obs = per_gene(cold) if hot is None else per_gene(cold).unionByName(per_gene(hot))
     stats = t_report(obs, group_keys=("position",))
     features = broadcast_bounded(header_features(inputs.header))
     return (features.join(stats, "position", "left")
@@ -215,7 +228,6 @@ def feature_t_scores(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("n_control", F.lit(0)).cast("bigint").alias("n_control")))
 
 
-
 def approx_score_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Quartiles of observation scores per (cluster, arm) in one bounded pass.
 

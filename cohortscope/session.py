@@ -35,6 +35,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
     return spark
 
 
+def configured_session(app_name: str = "cohortscope") -> SparkSession:
+    """The session with the jobs' settings, on whatever master it was launched with
+    (``spark-submit --master ...``, or local when started from plain Python)."""
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in _BASE_CONF.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder of the session, shared by all executors.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cohortscope.plans import catalogue, ranking
@@ -163,3 +165,30 @@ def test_hot_subject_takes_the_skew_safe_path_and_agrees_with_sql(spark, scratch
     actual = ranking.cluster_report(inputs).toPandas()
     assert_same_rows(actual, duckdb_result(folder, reference_sql.CLUSTER_T_REPORT), ["set_id"])
     assert actual.loc[actual.set_id == 1, "n_case"].item() == 3
+
+
+def test_original_csv_files_give_the_known_answers(spark, scratch):
+    from cohortscope.sources.csv_files import load_csv_inputs
+    # The ten-subject study written as the original comma-separated files, with a
+    # repeated header line inside the matrix and a quoted comma in a cluster name.
+    header = ",".join(header_line())
+    lines = [header]
+    for i, (subject, code, cells) in enumerate(SUBJECTS):
+        lines.append(",".join([subject, code, *cells]))
+        if i == 4:
+            lines.append(header)
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    with open(folder + "/matrix.csv", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    with open(folder + "/sets.csv", "w") as f:
+        f.write("ClusterID,attr_1,attr_2,attr_3,subunits(Entrez IDs)\n")
+        for set_id, name, _, _, members in CLUSTERS:
+            f.write(f'{set_id},"{name}, quoted",x,x,{members}\n')
+    inputs = load_csv_inputs(spark, folder + "/matrix.csv", folder + "/sets.csv")
+    report = {r["set_id"]: r for r in ranking.cluster_report(inputs).collect()}
+    assert set(report) == set(EXPECTED_REPORT)
+    for set_id, expected in EXPECTED_REPORT.items():
+        got = tuple(report[set_id][c] for c in ("t_score", "mean_case", "mean_control", "n_case",
+                                                 "n_control", "std_case", "std_control"))
+        assert all(_approx(a, b) for a, b in zip(got, expected)), (set_id, got)
