@@ -31,15 +31,16 @@ def header_features(header: DataFrame) -> DataFrame:
 
 
 def resolved_members(catalogue: DataFrame, header: DataFrame, *set_keys: str,
-                     set_column: str = "set_id") -> DataFrame:
+                     set_column: str = "set_id", header_rows: int | None = None) -> DataFrame:
     """Weighted membership by matrix position: set keys, position, weight.
 
     ``weight`` counts how often the set lists the gene at that position, so a
     member listed twice adds its value twice.  Sets are keyed by ``set_id`` plus
-    any ``set_keys`` (for instance the organism).
+    any ``set_keys`` (for instance the organism).  ``header_rows``, when known,
+    saves counting the header before broadcasting it.
     """
     tokens = member_tokens(catalogue, *set_keys)
-    features = broadcast_bounded(header_features(header))
+    features = broadcast_bounded(header_features(header), known_rows=header_rows)
     matched = tokens.join(features, tokens["member"] == features["feature_id"], "inner")
     keys = [F.col("set_id").alias(set_column), *set_keys]
     return (matched.groupBy(*keys, "position")

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.operators.cells import melt_cells
-from cohortscope.operators.sizing import broadcast_bounded, spread
+from cohortscope.operators.sizing import DEFAULT_BROADCAST_ROWS, spread
 
 OBSERVATION_KEYS = ("subject_id", "diagnosis")
 
@@ -44,20 +44,29 @@ PARTIAL_BYTES = 50
 HOT_SHARE = 4
 
 
-def member_cells(rows: DataFrame, members: DataFrame, keep: Sequence[str],
-                 set_keys: Sequence[str] = ("set_id",)) -> DataFrame:
+def membership_side(members: DataFrame, set_keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """The membership prepared for the join (broadcast when small enough) and the
+    number of sets, from one counting pass."""
+    stats = members.agg(F.count(F.lit(1)).alias("rows"),
+                        F.count_distinct(*set_keys).alias("sets")).first()
+    side = members.select(*set_keys, "position", "weight")
+    side = F.broadcast(side) if stats["rows"] <= DEFAULT_BROADCAST_ROWS else side
+    return side, stats["sets"]
+
+
+def member_cells(rows: DataFrame, side: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Every cell of ``rows`` paired with every set listing its position.
 
+    ``side`` is the prepared membership (see :func:`membership_side`).
     Output: ``keep``, set keys, position, weight, value.
     """
     cells = melt_cells(rows, keep=keep, with_raw=False)
-    side = broadcast_bounded(members.select(*set_keys, "position", "weight"))
     return cells.join(side, "position", "inner")
 
 
-def _sum_scores(rows: DataFrame, members: DataFrame, keys: Sequence[str],
+def _sum_scores(rows: DataFrame, side: DataFrame, keys: Sequence[str],
                 set_keys: Sequence[str]) -> DataFrame:
-    joined = member_cells(rows, members, keep=keys, set_keys=set_keys)
+    joined = member_cells(rows, side, keep=keys)
     weighted = F.col("value") * F.col("weight")
     missing = F.when(F.col("value").isNull(), F.col("weight")).otherwise(F.lit(0))
     agg = joined.groupBy(*set_keys, *keys).agg(
@@ -110,12 +119,11 @@ def observation_scores(rows: DataFrame, members: DataFrame,
     fewer bytes; ``key_source`` (the observation keys of a superset of ``rows``,
     cheap to read) serves to find hot observations.
     """
-    if width is not None:
-        n_sets = members.select(*set_keys).distinct().count()
-        if colocation_pays(width, n_sets):
-            return _colocated_scores(rows, members, keys, set_keys,
-                                     key_source if key_source is not None else rows.select(*keys))
-    return _sum_scores(spread(rows), members, keys, set_keys)
+    side, n_sets = membership_side(members, set_keys)
+    if width is not None and colocation_pays(width, n_sets):
+        return _colocated_scores(rows, side, keys, set_keys,
+                                 key_source if key_source is not None else rows.select(*keys))
+    return _sum_scores(spread(rows), side, keys, set_keys)
 
 
 def split_by_observation(rows: DataFrame, keys: Sequence[str],
@@ -128,10 +136,10 @@ def split_by_observation(rows: DataFrame, keys: Sequence[str],
     return cold, (spread(rows.where(is_hot)) if hot else None)
 
 
-def _colocated_scores(rows: DataFrame, members: DataFrame, keys: Sequence[str],
+def _colocated_scores(rows: DataFrame, side: DataFrame, keys: Sequence[str],
                       set_keys: Sequence[str], key_source: DataFrame) -> DataFrame:
     cold, hot = split_by_observation(rows, keys, key_source)
-    scores = _sum_scores(cold, members, keys, set_keys)
+    scores = _sum_scores(cold, side, keys, set_keys)
     if hot is not None:
-        scores = scores.unionByName(_sum_scores(hot, members, keys, set_keys))
+        scores = scores.unionByName(_sum_scores(hot, side, keys, set_keys))
     return scores

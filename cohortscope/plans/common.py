@@ -48,7 +48,7 @@ def scored_observations(inputs: Inputs, arm_rule: ArmRule | None = None,
         rows = data_rows(inputs.matrix, inputs.layout)
     kept = rows_in_arms(rows, arm_rule).select(*keys, "cells")
     members = resolved_members(catalogue if catalogue is not None else inputs.catalogue,
-                               inputs.header, *set_keys)
+                               inputs.header, *set_keys, header_rows=len(inputs.layout.names))
     # Hot observations are looked for among all stored rows in an arm: a superset
     # of ``rows`` that needs only the two key columns.
     key_source = rows_in_arms(inputs.matrix.where(~is_header_line()).select(*keys), arm_rule)

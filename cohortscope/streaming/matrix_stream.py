@@ -115,7 +115,8 @@ def _latest(store: VersionedTable, spark: SparkSession, part: str, group_keys) -
 
 def _stream_setup(spark: SparkSession, folder: str, name: str):
     inputs = load_inputs(spark, folder)
-    members = resolved_members(inputs.catalogue, inputs.header)
+    members = resolved_members(inputs.catalogue, inputs.header,
+                               header_rows=len(inputs.layout.names))
     base = run_folder(spark, name)
     return inputs, members, base
 
