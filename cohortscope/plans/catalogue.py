@@ -33,14 +33,13 @@ def tokens_with_match(inputs: Inputs) -> DataFrame:
 
 def lookup_sets(spark: SparkSession, folder: str,
                 cluster_ids: Sequence[int] | None = None) -> DataFrame:
-    """Requested cluster IDs with ``found`` and their pooled, sorted member tokens."""
+    """Requested cluster IDs with ``found`` and their pooled, sorted member tokens
+    (every catalogue ID and one unknown ID when none are given)."""
+    from cohortscope.plans.ranking import requested_ids
     inputs = load_inputs(spark, folder)
-    if cluster_ids is None:
-        from cohortscope.plans.ranking import default_lookup_ids
-        cluster_ids = default_lookup_ids(inputs)
-    requested = spark.createDataFrame([(int(i),) for i in set(cluster_ids)], "set_id bigint")
+    requested = requested_ids(inputs, cluster_ids)
     wanted = inputs.catalogue.join(
-        F.broadcast(requested.withColumnRenamed("set_id", "cluster_id")), "cluster_id", "left_semi")
+        requested.withColumnRenamed("set_id", "cluster_id"), "cluster_id", "left_semi")
     pooled = pooled_sets(wanted).select("set_id", "members").withColumn("found", F.lit(True))
     return requested.join(pooled, "set_id", "left").select(
         "set_id", F.coalesce("found", F.lit(False)).alias("found"), "members")

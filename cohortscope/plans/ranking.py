@@ -179,13 +179,12 @@ def cluster_report_lookup(spark: SparkSession, folder: str,
     as rows with ``found`` false and null statistics.
 
     The catalogue is restricted to the requested IDs before anything is scored.
+    Without ``cluster_ids`` every catalogue ID is requested, plus one unknown ID.
     """
     inputs = load_inputs(spark, folder)
-    if cluster_ids is None:
-        cluster_ids = default_lookup_ids(inputs)
-    requested = spark.createDataFrame([(int(i),) for i in set(cluster_ids)], "set_id bigint")
+    requested = requested_ids(inputs, cluster_ids)
     catalogue = inputs.catalogue.join(
-        F.broadcast(requested.withColumnRenamed("set_id", "cluster_id")), "cluster_id", "left_semi")
+        requested.withColumnRenamed("set_id", "cluster_id"), "cluster_id", "left_semi")
     found = (catalogue.select(F.col("cluster_id").alias("set_id")).distinct()
              .withColumn("found", F.lit(True)))
     report = t_report(scored_observations(inputs, catalogue=catalogue), score="strict_score")
@@ -193,11 +192,21 @@ def cluster_report_lookup(spark: SparkSession, folder: str,
             .select(*REPORT_COLUMNS, F.coalesce("found", F.lit(False)).alias("found")))
 
 
-def default_lookup_ids(inputs: Inputs) -> list[int]:
-    """A default request: the five smallest catalogue IDs and one unknown ID."""
-    ids = [r[0] for r in inputs.catalogue.select("cluster_id").distinct()
-           .orderBy("cluster_id").limit(5).collect()]
-    return ids + [-1]
+# An ID no catalogue uses, added to the default request to show an unknown ID.
+UNKNOWN_ID = -1
+
+
+def requested_ids(inputs: Inputs, cluster_ids: Sequence[int] | None = None) -> DataFrame:
+    """Distinct requested IDs as a one-column table (set_id).
+
+    A given list is small user input; the default (every catalogue ID and
+    ``UNKNOWN_ID``) is derived from the catalogue without passing through the driver.
+    """
+    if cluster_ids is not None:
+        return inputs.spark.createDataFrame([(int(i),) for i in set(cluster_ids)], "set_id bigint")
+    unknown = inputs.spark.createDataFrame([(UNKNOWN_ID,)], "set_id bigint")
+    return (inputs.catalogue.select(F.col("cluster_id").alias("set_id"))
+            .unionByName(unknown).distinct())
 
 
 def feature_t_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -202,11 +202,10 @@ FROM cells c
 JOIN matrix_header h ON h.position = c.position
 JOIN tokens t ON t.member = h.name"""
 
-# Default lookup request: the five smallest catalogue IDs and the unknown ID -1.
+# Default lookup request: every catalogue ID and the unknown ID -1.
 _REQUESTED = """
 requested AS (
-    SELECT set_id FROM (SELECT DISTINCT cluster_id AS set_id FROM gene_clusters
-                        ORDER BY set_id LIMIT 5)
+    SELECT DISTINCT cluster_id AS set_id FROM gene_clusters
     UNION SELECT -1
 )"""
 
