@@ -113,6 +113,18 @@ def _latest(store: VersionedTable, spark: SparkSession, part: str, group_keys) -
         [], f"{keys}, subject_id string, diagnosis string, arm string, score double")
 
 
+_DAY_MICROS = 86_400_000_000
+# 1970-01-01 was a Thursday: the first Monday 00:00 UTC is 4 days after the epoch.
+_FIRST_MONDAY_MICROS = 4 * _DAY_MICROS
+
+
+def utc_week_start(ts):
+    """Monday 00:00 UTC of the week holding ``ts``, whatever the session time zone."""
+    micros = F.unix_micros(ts)
+    offset = F.pmod(micros - F.lit(_FIRST_MONDAY_MICROS), F.lit(7 * _DAY_MICROS))
+    return F.timestamp_micros(micros - offset)
+
+
 def _stream_setup(spark: SparkSession, folder: str, name: str):
     inputs = load_inputs(spark, folder)
     members = resolved_members(inputs.catalogue, inputs.header,
@@ -152,8 +164,7 @@ def weekly_cluster_t_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each cluster's t-score per sequencing week (Monday 00:00 UTC), from the
     stream; late rows fold into their week whenever they arrive."""
     inputs, members, base = _stream_setup(spark, folder, "weekly_cluster_t_scores")
-    stream = read_matrix_stream(spark, folder).withColumn(
-        "week_start", F.date_trunc("week", F.col("run_at")))
+    stream = read_matrix_stream(spark, folder).withColumn("week_start", utc_week_start(F.col("run_at")))
     store = run_cluster_moments(spark, stream, inputs.layout, members, f"{base}/state",
                                 f"{base}/checkpoint", extra_keys=("week_start",))
     scores = _latest(store, spark, "scores", ("week_start", "set_id"))

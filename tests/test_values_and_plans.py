@@ -66,3 +66,18 @@ def test_scan_reads_only_needed_columns(spark):
     plan = ranking.cluster_report(inputs)._jdf.queryExecution().executedPlan().toString()
     matrix_scans = [line for line in plan.splitlines() if "expression_matrix" in line]
     assert matrix_scans and all("batch_id" not in line for line in matrix_scans)
+
+
+def test_week_starts_are_monday_utc_in_any_session_time_zone(spark):
+    from cohortscope.streaming.matrix_stream import utc_week_start
+    df = spark.sql("SELECT timestamp'2026-01-08 10:00:00' AS t UNION ALL SELECT timestamp'2026-01-04 23:59:59'")
+    utc = F.unix_micros(utc_week_start(F.col("t")))
+    expected = sorted(r[0] for r in df.select(utc).collect())
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert sorted(r[0] for r in df.select(utc).collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    monday = 1767571200 * 1_000_000  # 2026-01-05 00:00:00 UTC
+    assert expected == [monday - 7 * 86_400_000_000, monday]
