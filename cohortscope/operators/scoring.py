@@ -26,9 +26,7 @@ set: roughly when the matrix is narrower than five times the number of sets.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.operators.cells import melt_cells
@@ -77,27 +75,18 @@ def _sum_scores(rows: DataFrame, side: DataFrame, keys: Sequence[str],
         "strict_score", F.when(F.col("missing_cells") == 0, F.col("score")))
 
 
-def hot_observations(keyed: DataFrame, keys: Sequence[str]) -> list[tuple]:
+def hot_observations(keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Observations holding more than 1 / (HOT_SHARE * cores) of the rows.
 
     ``keyed`` only needs the key columns, so this reads two narrow columns.  At
-    most HOT_SHARE * cores observations can pass the threshold, so the list
-    brought to the driver is bounded.
+    most HOT_SHARE * cores observations can pass the threshold, which bounds the
+    (cached) result and makes it safe to broadcast.
     """
     cores = keyed.sparkSession.sparkContext.defaultParallelism
     total = keyed.count()
     threshold = max(1, total // (HOT_SHARE * cores))
-    hot = (keyed.groupBy(*keys).count().where(F.col("count") > F.lit(threshold))
-           .select(*keys).collect())
-    return [tuple(r) for r in hot]
-
-
-def _is_one_of(keys: Sequence[str], values: list[tuple]) -> Column:
-    if not values:
-        return F.lit(False)
-    matches = [reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(v) for k, v in zip(keys, vals)])
-               for vals in values]
-    return reduce(lambda a, b: a | b, matches)
+    return (keyed.groupBy(*keys).count().where(F.col("count") > F.lit(threshold))
+            .select(*keys).cache())
 
 
 def colocation_pays(width: int, n_sets: int) -> bool:
@@ -129,11 +118,16 @@ def observation_scores(rows: DataFrame, members: DataFrame,
 def split_by_observation(rows: DataFrame, keys: Sequence[str],
                          key_source: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Rows of ordinary observations hash-partitioned by observation, and the rows
-    of hot observations (or None) spread round-robin for a two-phase aggregation."""
+    of hot observations (or None) spread round-robin for a two-phase aggregation.
+
+    The hot keys are split off with broadcast semi/anti joins; their number is
+    bounded by ``HOT_SHARE`` times the cores.
+    """
     hot = hot_observations(key_source.select(*keys), keys)
-    is_hot = _is_one_of(keys, hot)
-    cold = rows.where(~is_hot).repartition(*keys)
-    return cold, (spread(rows.where(is_hot)) if hot else None)
+    if hot.count() == 0:
+        return rows.repartition(*keys), None
+    cold = rows.join(F.broadcast(hot), list(keys), "left_anti").repartition(*keys)
+    return cold, spread(rows.join(F.broadcast(hot), list(keys), "left_semi"))
 
 
 def _colocated_scores(rows: DataFrame, side: DataFrame, keys: Sequence[str],

@@ -161,7 +161,8 @@ def test_hot_subject_takes_the_skew_safe_path_and_agrees_with_sql(spark, scratch
     folder = write_study(spark, scratch + "/hot", rows=rows)
     inputs = load_inputs(spark, folder)
     keys = inputs.matrix.select("subject_id", "diagnosis")
-    assert (hot[0], hot[1]) in scoring.hot_observations(keys, ["subject_id", "diagnosis"])
+    hot_keys = [tuple(r) for r in scoring.hot_observations(keys, ["subject_id", "diagnosis"]).collect()]
+    assert (hot[0], hot[1]) in hot_keys
     actual = ranking.cluster_report(inputs).toPandas()
     assert_same_rows(actual, duckdb_result(folder, reference_sql.CLUSTER_T_REPORT), ["set_id"])
     assert actual.loc[actual.set_id == 1, "n_case"].item() == 3
