@@ -26,6 +26,7 @@ set: roughly when the matrix is narrower than five times the number of sets.
 from __future__ import annotations
 
 from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
