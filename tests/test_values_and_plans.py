@@ -81,3 +81,10 @@ def test_week_starts_are_monday_utc_in_any_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     monday = 1767571200 * 1_000_000  # 2026-01-05 00:00:00 UTC
     assert expected == [monday - 7 * 86_400_000_000, monday]
+
+
+def test_command_line_parameters():
+    from cohortscope.__main__ import find_job, parse_value
+    assert parse_value("10") == 10 and parse_value("0.5") == 0.5 and parse_value("x") == "x"
+    assert parse_value("1,12") == [1, 12] and parse_value("42,") == [42]
+    assert find_job("rank_clusters_top_k") is ranking.rank_clusters_top_k
