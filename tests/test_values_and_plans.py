@@ -88,3 +88,10 @@ def test_command_line_parameters():
     assert parse_value("10") == 10 and parse_value("0.5") == 0.5 and parse_value("x") == "x"
     assert parse_value("1,12") == [1, 12] and parse_value("42,") == [42]
     assert find_job("rank_clusters_top_k") is ranking.rank_clusters_top_k
+
+
+def test_colocated_scoring_shuffles_rows_not_partial_scores(spark):
+    report = ranking.cluster_report(load_inputs(spark, data_folder("sf0.01")))
+    exchanges = [line for line in _plan(report).splitlines() if "Exchange hashpartitioning(" in line]
+    assert any("subject_id" in line and "set_id" not in line for line in exchanges)
+    assert not any("subject_id" in line and "set_id" in line for line in exchanges)
