@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,20 +98,18 @@ class Words:
         """The number of the text that each word is from."""
         return np.repeat(np.arange(self.size), self.counts())
 
-    def runs(self, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all runs of ``k`` words within a text, and the place of their first words."""
-        n = len(self.hash) - k + 1
-        if n <= 0:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    def run_hashes(self, k: int) -> np.ndarray:
+        """Hashes of ``k`` words from each word on, also where they cross into the next text."""
+        n = max(0, len(self.hash) - k + 1)
         sums = np.zeros(n, dtype=np.uint64)
         for i in range(k):
             sums = sums * np.uint64(_STEP) + self.hash[i:i + n]
-        last = np.repeat(self.first[1:], self.counts())[:n]
-        at = np.flatnonzero(np.arange(n) + k <= last)
-        return mixed(sums[at]), at
+        return mixed(sums)
 
-    def text(self, i: int) -> bytes:
-        return self.bytes[self.bounds[i]:self.bounds[i + 1]].tobytes()
+    def run_starts(self, k: int) -> np.ndarray:
+        """The first words of all runs of ``k`` words within a text."""
+        n = max(0, len(self.hash) - k + 1)
+        return np.flatnonzero(np.arange(n) + k <= np.repeat(self.first[1:], self.counts())[:n])
 
 
 _POWERS: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -128,3 +127,15 @@ def _powers(n: int) -> list[np.ndarray]:
     if n <= 1 << 19:
         _POWERS[:] = made
     return made
+
+
+def slices(texts: pa.Array, size: int = 1 << 17, most: int = 1 << 15) -> list[pa.Array]:
+    """``texts`` in order, in parts of about ``size`` bytes, or one longer text, and ``most`` texts."""
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    out, at, room = [], 0, size
+    for i, n in enumerate(lengths.tolist()):
+        if i > at and (room < n or i - at >= most):
+            out.append(texts.slice(at, i - at))
+            at, room = i, size
+        room -= n
+    return [*out, texts.slice(at)] if at < len(texts) else out
