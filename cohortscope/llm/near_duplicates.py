@@ -27,8 +27,11 @@ from cohortscope.llm.common import Words, mixed, slices, stored, table
 SHINGLE = 5
 SIMILARITY = 0.8
 ROUNDING = 1e-9
-#: With 13 bands of 2 draws, a pair with similarity 0.8 is missed once in 500,000 times.
-BANDS, DRAWS = 13, 2
+#: Each band is three of thirty draws, and each draw in two bands.  A pair with similarity 0.8 is
+#: missed once in 20,000 times, one with 0.85 once in 400,000.
+DRAWS = 30
+BANDS = np.concatenate([np.random.default_rng(5).permutation(DRAWS).reshape(-1, 3),
+                        np.random.default_rng(6).permutation(DRAWS).reshape(-1, 3)])
 #: Shingles in fewer than this share of all texts count as equally rare.  That bounds the
 #: table of frequent ones: it has at most the mean number of shingles of a text over this.
 FREQUENT = 0.05
@@ -154,12 +157,12 @@ def signatures(docs: DataFrame, frequent: Frequencies) -> DataFrame:
                 text, shingles, times = _bags(part)
                 offsets, keys = np.zeros(len(part) + 1, dtype=np.int32), np.zeros(0, dtype=np.int64)
                 if len(text):
-                    drawn = _draws(text, shingles, shared.value.weights(shingles, times), BANDS * DRAWS).astype(np.uint64)
-                    key = np.arange(BANDS, dtype=np.uint64)
-                    for k in range(DRAWS):
-                        key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + drawn[:, k::DRAWS])
+                    drawn = _draws(text, shingles, shared.value.weights(shingles, times), DRAWS).astype(np.uint64)
+                    key = np.arange(len(BANDS), dtype=np.uint64)
+                    for k in BANDS.T:
+                        key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + drawn[:, k])
                     keys = key.astype(np.int64).ravel()
-                    offsets[np.unique(text) + 1] = BANDS
+                    offsets[np.unique(text) + 1] = len(BANDS)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("node").slice(at, len(part)), pa.ListArray.from_arrays(pa.array(np.cumsum(offsets, dtype=np.int32)), pa.array(keys))],
                     ["node", "bands"])
@@ -190,18 +193,20 @@ def similarities(pairs: DataFrame, texts: DataFrame, frequent: Frequencies) -> D
     return joined.select("a", "b", "left", "right").mapInArrow(compare, "a binary, b binary, s double")
 
 
-def links(members: DataFrame, texts: DataFrame, frequent: Frequencies, few: int = 8) -> DataFrame:
+def links(members: DataFrame, texts: DataFrame, frequent: Frequencies, smallest: int = 8) -> DataFrame:
     """Links (a, b) of ``members`` (band, node) that give the same components as all links.
 
-    In bands with at most ``few`` texts all pairs are compared.  In others, the texts within the
+    In bands with at most ``smallest`` texts all pairs are compared.  In others, the texts within the
     threshold of the pivot are linked to it.  Of these, one whose distance to the pivot falls short
     of the nearest unlinked text's by more than the threshold can't be linked to any of those, and
-    is done; the rest go on.  Every round ends one pivot per band at least, and ``few`` grows
-    fourfold, so that texts alike only in what put them in the band don't take many rounds.
+    is done; the rest go on.  A common passage can fill a band with texts that have little else
+    in common, so after the first round such a band is parted into pairs of bands, of which
+    similar texts share several.  Every round ends one pivot per band at least, and the size up
+    to which all pairs are compared grows fourfold.
     """
     far = 1 - SIMILARITY + ROUNDING
     active = members.withColumn("linked", F.lit(False))
-    known = None
+    known, few = None, smallest
     while True:
         sizes = active.groupBy("band").agg(F.count("*").alias("n"), F.min(F.when(~F.col("linked"), F.col("node"))).alias("pivot"))
         active = stored(active.join(sizes.where("n > 1 and pivot is not null"), "band"), "bands")
@@ -220,10 +225,15 @@ def links(members: DataFrame, texts: DataFrame, frequent: Frequencies, few: int
         measured = (large.withColumns({"a": F.least("pivot", "node"), "b": F.greatest("pivot", "node")})
                     .join(known, ["a", "b"]).select("band", "node", "linked", (1 - F.col("s")).alias("d")))
         nearest = measured.where((F.col("d") > far) & ~F.col("linked")).groupBy("band").agg(F.min("d").alias("nearest"))
-        few *= 4
-        active = (measured.join(nearest, "band")  # without any unlinked text left the band is done
-                  .withColumn("linked", F.col("linked") | (F.col("d") <= far))
-                  .where(~F.col("linked") | (F.col("d") + far >= F.col("nearest"))).select("band", "node", "linked"))
+        left = (measured.join(nearest, "band")  # without any unlinked text left the band is done
+                .withColumn("linked", F.col("linked") | (F.col("d") <= far))
+                .where(~F.col("linked") | (F.col("d") + far >= F.col("nearest"))).select("band", "node", "linked"))
+        if few == smallest:  # part the bands by what else their texts share
+            also = members.select("node", F.col("band").alias("other"))
+            left = left.join(also, "node").where("band != other").select(
+                F.xxhash64(F.least("band", "other"), F.greatest("band", "other")).alias("band"), "node", "linked")
+            left = left.groupBy("band", "node").agg(F.min("linked").alias("linked"))
+        active, few = left, 4 * few
 
 
 def components(edges: DataFrame) -> DataFrame:
