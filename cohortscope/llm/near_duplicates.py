@@ -196,43 +196,56 @@ def similarities(pairs: DataFrame, texts: DataFrame, frequent: Frequencies) -> D
 def links(members: DataFrame, texts: DataFrame, frequent: Frequencies, smallest: int = 8) -> DataFrame:
     """Links (a, b) of ``members`` (band, node) that give the same components as all links.
 
-    In bands with at most ``smallest`` texts all pairs are compared.  In others, the texts within the
-    threshold of the pivot are linked to it.  Of these, one whose distance to the pivot falls short
-    of the nearest unlinked text's by more than the threshold can't be linked to any of those, and
-    is done; the rest go on.  A common passage can fill a band with texts that have little else
-    in common, so after the first round such a band is parted into pairs of bands, of which
-    similar texts share several.  Every round ends one pivot per band at least, and the size up
-    to which all pairs are compared grows fourfold.
+    In bands with at most ``smallest`` texts all pairs are compared.  In others, the texts within
+    the threshold of the pivot are linked to it; the pivot is the text with most company in all its
+    bands, which in a group of altered copies tends to be the one they were made from.  A linked text
+    whose distance to the pivot falls short of the nearest unlinked text's by more than the threshold
+    can't be linked to any of those, and is done; the rest go on, where a band still has texts of
+    several components, and only those of different ones are compared.
+
+    A common passage can fill a band with texts that have little else in common, so after the
+    first round such a band is parted into pairs of bands, of which similar texts share several.
+    Every round ends one pivot per band at least, and the size up to which all pairs are compared
+    grows fourfold.
     """
     far = 1 - SIMILARITY + ROUNDING
-    active = members.withColumn("linked", F.lit(False))
+    company = members.join(members.groupBy("band").agg(F.count("*").alias("n")), "band").groupBy("node").agg(F.sum("n").alias("company"))
+    active = members.join(company, "node").withColumns({"linked": F.lit(False), "root": F.col("node")})
     known, few = None, smallest
     while True:
-        sizes = active.groupBy("band").agg(F.count("*").alias("n"), F.min(F.when(~F.col("linked"), F.col("node"))).alias("pivot"))
-        active = stored(active.join(sizes.where("n > 1 and pivot is not null"), "band"), "bands")
-        small = active.where(F.col("n") <= few)
-        other = small.select("band", F.col("node").alias("b"), F.col("linked").alias("also"))
-        pairs = (small.withColumnRenamed("node", "a").join(other, "band").where("a < b and not (linked and also)").select("a", "b")
-                 .unionByName(active.where((F.col("n") > few) & (F.col("node") != F.col("pivot")))
-                              .select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b"))).distinct())
+        first = F.max(F.when(~F.col("linked"), F.struct("company", "node", "root")))
+        sizes = active.groupBy("band").agg(F.count("*").alias("n"), first.alias("pivot"))
+        active = stored(active.join(sizes.where("n > 1 and pivot is not null"), "band")
+                        .withColumns({"pivot": F.col("pivot.node"), "pivot_root": F.col("pivot.root")}), "bands")
+        small = active.where(F.col("n") <= few).select("band", "node", "root")
+        other = small.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
+        large = (active.where((F.col("n") > few) & (F.col("node") != F.col("pivot")))
+                 .withColumns({"a": F.least("pivot", "node"), "b": F.greatest("pivot", "node")}))
+        pairs = (small.withColumnRenamed("node", "a").join(other, "band").where("a < b and root != root_b").select("a", "b")
+                 .unionByName(large.where("root != pivot_root").select("a", "b")).distinct())
         if known is not None:
             pairs = pairs.join(known, ["a", "b"], "left_anti")
         new = stored(similarities(pairs, texts, frequent), "similarities")
         known = new if known is None else known.unionByName(new)
-        large = active.where((F.col("n") > few) & (F.col("node") != F.col("pivot")))
+        found = known.where(F.col("s") >= SIMILARITY - ROUNDING).select("a", "b")
         if not large.take(1):
-            return known.where(F.col("s") >= SIMILARITY - ROUNDING).select("a", "b")
-        measured = (large.withColumns({"a": F.least("pivot", "node"), "b": F.greatest("pivot", "node")})
-                    .join(known, ["a", "b"]).select("band", "node", "linked", (1 - F.col("s")).alias("d")))
-        nearest = measured.where((F.col("d") > far) & ~F.col("linked")).groupBy("band").agg(F.min("d").alias("nearest"))
-        left = (measured.join(nearest, "band")  # without any unlinked text left the band is done
-                .withColumn("linked", F.col("linked") | (F.col("d") <= far))
-                .where(~F.col("linked") | (F.col("d") + far >= F.col("nearest"))).select("band", "node", "linked"))
+            return found
+        roots = components(found).withColumnRenamed("root", "now")
+        measured = (large.drop("root").join(known.select("a", "b", (1 - F.col("s")).alias("d")), ["a", "b"], "left")
+                    .join(roots, "node", "left").withColumn("root", F.coalesce("now", "node"))
+                    .join(roots.select(F.col("node").alias("pivot"), F.col("now").alias("of_pivot")), "pivot", "left")
+                    .withColumn("linked", F.col("root") == F.coalesce("of_pivot", "pivot")))
+        nearest = (measured.groupBy("band").agg(F.min(F.when(~F.col("linked"), F.coalesce("d", F.lit(0.0)))).alias("nearest"))
+                   .where("nearest is not null"))  # without any unlinked text left the band is done
+        left = (measured.join(nearest, "band").where(~F.col("linked") | F.col("d").isNull() | (F.col("d") + far >= F.col("nearest")))
+                .select("band", "node", "company", "linked", "root"))
         if few == smallest:  # part the bands by what else their texts share
             also = members.select("node", F.col("band").alias("other"))
-            left = left.join(also, "node").where("band != other").select(
-                F.xxhash64(F.least("band", "other"), F.greatest("band", "other")).alias("band"), "node", "linked")
-            left = left.groupBy("band", "node").agg(F.min("linked").alias("linked"))
+            left = (left.join(also, "node").where("band != other")
+                    .withColumn("band", F.xxhash64(F.least("band", "other"), F.greatest("band", "other")))
+                    .groupBy("band", "node").agg(*[F.min(c).alias(c) for c in ("company", "linked", "root")]))
+            several = left.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("band")
+            left = left.join(several, "band")
         active, few = left, 4 * few
 
 
