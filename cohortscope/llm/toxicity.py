@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.llm.common import table
+from cohortscope.llm.common import stored, table
 from cohortscope.llm.letters import Letters, blocks
 
 BITS = 20
@@ -70,58 +70,71 @@ def fit(labelled: DataFrame, most: int = 12_000, steps: int = 300, least_chi2: f
     """Learn from ``labelled`` (doc_id, text, toxic): at most ``most`` rows, those with the
     lowest hash of id and text.  Only words whose number of toxic documents differs from the
     expected one by a chi-square of at least ``least_chi2`` carry weight."""
-    sample = (labelled.where("toxic is not null and text is not null")
-              .orderBy(F.xxhash64("doc_id", "text")).limit(most).select("toxic", "text"))
+    sample = stored(labelled.where("toxic is not null and text is not null")
+                    .orderBy(F.xxhash64("doc_id", "text")).limit(most).select("toxic", "text"), "labelled").repartition(8)
 
-    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Labels, buckets, their sentences, and the sentences' texts, for some texts at a time."""
         for batch in batches:
-            toxic = batch.column("toxic").to_pylist()
-            at = 0
-            for part in blocks(batch.column("text").to_pylist()):
-                buckets, sentence, text = _sentences(Letters(part))
-                pairs = np.unique(sentence << BITS | buckets)
-                yield pa.RecordBatch.from_pydict({"toxic": [np.array(toxic[at:at + len(part)], np.int8).tobytes()],
-                                                  "pairs": [pairs.tobytes()], "text": [text.tobytes()]})
+            toxic, at = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int8), 0
+            for part in blocks(batch.column("text").to_pylist()) if batch.num_rows else []:
+                yield toxic[at:at + len(part)], *_sentences(Letters(part))
                 at += len(part)
 
-    y, buckets, sentence, text = [], [], [], []
-    sentences = 0
-    for row in sample.repartition(8).mapInArrow(shrink, "toxic binary, pairs binary, text binary").toLocalIterator():
-        pairs, of = np.frombuffer(row["pairs"], np.int64), np.frombuffer(row["text"], np.int64)
-        buckets.append((pairs & ((1 << BITS) - 1)).astype(np.int32))
-        sentence.append((pairs >> BITS).astype(np.int32) + sentences)
-        text.append(of + sum(map(len, y)))
-        y.append(np.frombuffer(row["toxic"], np.int8))
-        sentences += len(of)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, 1 << BITS), dtype=np.int32)
+        texts = np.zeros(2, dtype=np.int64)
+        for y, buckets, sentence, text in parts(batches):
+            seen = np.unique(text[sentence] << BITS | buckets)
+            for kind in (0, 1):
+                sums[kind] += np.bincount(seen[y[seen >> BITS] == kind] & ((1 << BITS) - 1), minlength=1 << BITS).astype(np.int32)
+            texts += np.bincount(y, minlength=2)
+        yield pa.RecordBatch.from_pydict({"sums": [sums.tobytes()], "texts": [texts.tobytes()]})
+
+    sums, texts = np.zeros((2, 1 << BITS), dtype=np.int32), np.zeros(2, dtype=np.int64)
+    for row in sample.mapInArrow(count, "sums binary, texts binary").toLocalIterator():
+        sums += np.frombuffer(row["sums"], np.int32).reshape(2, -1)
+        texts += np.frombuffer(row["texts"], np.int64)
     model = Model(np.zeros(1 << BITS, dtype=np.float32), -40.0)
-    if not y or not np.concatenate(y).any():
+    if not texts[1]:
         return model  # nothing is known to be toxic
-    return _trained(model, *map(np.concatenate, (y, buckets, sentence, text)), steps, least_chi2, rate, ridge)
+    often, share = sums.sum(axis=0), texts[1] / texts.sum()
+    words = np.flatnonzero((sums[1] - often * share) ** 2 >= least_chi2 * np.maximum(often, 1) * share * max(1 - share, 1e-3))
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.full(1 << BITS, -1, dtype=np.int64)
+        place[words] = np.arange(len(words))
+        for y, buckets, sentence, text in parts(batches):
+            known = place[buckets] >= 0
+            pairs = np.unique(sentence[known] << BITS | place[buckets[known]])
+            yield pa.RecordBatch.from_pydict({"toxic": [y.tobytes()], "pairs": [pairs.tobytes()], "text": [text.tobytes()]})
+
+    y, word, sentence, of = [], [], [], []
+    for row in sample.mapInArrow(chosen, "toxic binary, pairs binary, text binary").toLocalIterator():
+        pairs = np.frombuffer(row["pairs"], np.int64)
+        word.append(pairs & ((1 << BITS) - 1))
+        sentence.append((pairs >> BITS) + sum(map(len, of)))
+        of.append(np.frombuffer(row["text"], np.int64) + sum(map(len, y)))
+        y.append(np.frombuffer(row["toxic"], np.int8))
+    weights, bias = _trained(*map(np.concatenate, (y, word, sentence, of)), len(words), steps, rate, ridge)
+    model.weights[words] = weights
+    return Model(model.weights, bias)
 
 
-def _trained(model: Model, y, buckets, sentence, text, steps, least_chi2, rate, ridge) -> Model:
+def _trained(y, word, sentence, text, words: int, steps: int, rate: float, ridge: float) -> tuple[np.ndarray, float]:
     """Adaptive gradient steps on the cross-entropy of the documents' noisy-or."""
-    seen = np.unique(text[sentence] << BITS | buckets)
-    word, toxic = seen & ((1 << BITS) - 1), y[seen >> BITS]
-    often, bad, share = np.bincount(word, minlength=1 << BITS), np.bincount(word, toxic, 1 << BITS), y.mean()
-    words = np.flatnonzero((bad - often * share) ** 2 >= least_chi2 * np.maximum(often, 1) * share * max(1 - share, 1e-3))
-    place = np.full(1 << BITS, -1, dtype=np.int32)
-    place[words] = np.arange(len(words))
-    known = place[buckets] >= 0
-    word, sentence = place[buckets[known]], sentence[known]
-    w, bias, n = np.zeros(len(words)), np.log(max(y.mean(), 1e-3) * len(y) / len(text)), len(y)
-    past_w, past_b = np.full(len(words), 1e-8), 1e-8
+    w, bias, n = np.zeros(words), np.log(y.mean() * len(y) / max(len(text), 1)), len(y)
+    past_w, past_b = np.full(words, 1e-8), 1e-8
     for _ in range(steps):
         z = bias + np.bincount(sentence, weights=w[word], minlength=len(text))
         none = _no_toxic(z, text, n)
         p = np.maximum(1 - np.exp(none), 1e-9)
         slope = _sure(z) * np.where(y == 1, -(np.exp(none) / p), 1.0)[text]
-        by_word = np.bincount(word, weights=slope[sentence], minlength=len(words)) / n + ridge * w
+        by_word = np.bincount(word, weights=slope[sentence], minlength=words) / n + ridge * w
         by_bias = slope.sum() / n
         past_w, past_b = past_w + by_word**2, past_b + by_bias**2
         w, bias = w - rate * by_word / np.sqrt(past_w), bias - rate * by_bias / np.sqrt(past_b)
-    model.weights[words] = w
-    return Model(model.weights, float(bias))
+    return w, float(bias)
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
