@@ -57,7 +57,7 @@ def pooled_sets(catalogue: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("member") != "", F.col("member"))).alias("n_distinct"))
     return (rows.join(lists, "set_id", "left")
             .select("set_id", "n_rows",
-                    F.coalesce(F.size("members"), F.lit(0)).cast("bigint").alias("n_members"),
+                    F.size(F.coalesce("members", F.array().cast("array<string>"))).cast("bigint").alias("n_members"),
                     F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
                     F.coalesce("members", F.array().cast("array<string>")).alias("members")))
 

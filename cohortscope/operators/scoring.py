@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.operators.cells import melt_cells
 from cohortscope.operators.sizing import DEFAULT_BROADCAST_ROWS, spread
+from cohortscope.sources.sinks import written
 
 OBSERVATION_KEYS = ("subject_id", "diagnosis")
 
@@ -81,13 +82,13 @@ def hot_observations(keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``keyed`` only needs the key columns, so this reads two narrow columns.  At
     most HOT_SHARE * cores observations can pass the threshold, which bounds the
-    (cached) result and makes it safe to broadcast.
+    (stored) result and makes it safe to broadcast.
     """
     cores = keyed.sparkSession.sparkContext.defaultParallelism
     total = keyed.count()
     threshold = max(1, total // (HOT_SHARE * cores))
-    return (keyed.groupBy(*keys).count().where(F.col("count") > F.lit(threshold))
-            .select(*keys).cache())
+    hot = keyed.groupBy(*keys).count().where(F.col("count") > F.lit(threshold)).select(*keys)
+    return written(keyed.sparkSession, hot, "hot_observations")
 
 
 def colocation_pays(width: int, n_sets: int) -> bool:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.cohorts import CASE, CONTROL
+from cohortscope.sources.sinks import written
 
 REPORT_COLUMNS = ("set_id", "t_score", "mean_case", "mean_control",
                   "n_case", "n_control", "std_case", "std_control")
@@ -41,25 +42,25 @@ def arm_statistics(scores: DataFrame, group_keys: Sequence[str] = ("set_id",),
     )
 
 
-# A standard error this small relative to the arm means is summation residue: the
-# same scores added in another order (for example across stream batches) leave
-# ~1e-16 relative noise in the variance, never a real spread.
-ZERO_ROOT_RELATIVE = 1e-10
+# Equal scores added up in another order (for example across stream batches) differ in
+# their last bits.  A standard error this small relative to the arm means is no more than that.
+ZERO_ROOT_RELATIVE = 1e-13
 
 
 def t_score(mean_case: Column, var_case: Column, n_case: Column,
-            mean_control: Column, var_control: Column, n_control: Column) -> Column:
+            mean_control: Column, var_control: Column, n_control: Column,
+            residue: float = ZERO_ROOT_RELATIVE) -> Column:
     """Unpooled two-sample t from population variances.
 
     Null when an arm is empty or the root is 0 (up to rounding residue, see
-    ``ZERO_ROOT_RELATIVE``).
+    ``ZERO_ROOT_RELATIVE``).  Variances taken as differences of sums need a larger ``residue``.
     """
     se2 = F.try_divide(var_case, n_case) + F.try_divide(var_control, n_control)
     root = F.sqrt(se2)
     t = F.try_divide(mean_case - mean_control, root)
     scale = F.abs(mean_case) + F.abs(mean_control)
     ok = ((n_case > 0) & (n_control > 0) & (root > 0)
-          & (root > F.lit(ZERO_ROOT_RELATIVE) * scale) & ~F.isnan(t))
+          & (root > F.lit(residue) * scale) & ~F.isnan(t))
     return F.when(ok, t)
 
 
@@ -134,17 +135,15 @@ def top_k_per_group(report: DataFrame, group: str, k: int, descending: bool = Tr
 class Ranking:
     """One computed report serving many values of k.
 
-    The report (one row per set) is cached once; each ``top(k)`` is a take-ordered
-    over it, so asking for several k does not rescore the matrix.
+    The report (one row per set) is written once to a folder of this ranking's own; each
+    ``top(k)`` is a take-ordered over it, so asking for several k does not rescore the
+    matrix, and a later ranking never meets an earlier one's rows.
     """
 
     def __init__(self, report: DataFrame, descending: bool = True, key: str = "set_id"):
-        self.report = report.cache()
+        self.report = written(report.sparkSession, report, "ranking")
         self.descending = descending
         self.key = key
 
     def top(self, k: int = 10) -> DataFrame:
         return top_k(self.report, k, self.descending, self.key)
-
-    def release(self) -> None:
-        self.report.unpersist()

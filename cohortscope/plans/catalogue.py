@@ -102,7 +102,7 @@ def catalogue_token_audit(spark: SparkSession, folder: str) -> DataFrame:
     tokens = F.split(F.col("subunits"), MEMBER_SEPARATOR, -1)
 
     def n(pred):
-        return F.coalesce(F.size(F.filter(tokens, pred)), F.lit(0)).cast("bigint")
+        return F.size(F.coalesce(F.filter(tokens, pred), F.array().cast("array<string>"))).cast("bigint")
 
     audited = inputs.catalogue.select(
         F.col("cluster_id").alias("set_id"), "cluster_name",

@@ -30,7 +30,7 @@ UNKNOWN_ORGANISM = "unknown"
 
 def cluster_ranking(inputs: Inputs, case_codes: Sequence[str] = CASE_CODES,
                     control_codes: Sequence[str] = CONTROL_CODES, strict: bool = False) -> Ranking:
-    """The t report of every cluster, cached once to serve any number of k."""
+    """The t report of every cluster, computed once to serve any number of k."""
     scores = scored_observations(inputs, allow_list_arms(case_codes, control_codes))
     score = "strict_score" if strict else "score"
     return Ranking(t_report(scores, score=score))
@@ -48,6 +48,11 @@ def rank_clusters_top_k(spark: SparkSession, folder: str, k: int = 10,
     return cluster_ranking(inputs).top(k).select("set_id", "t_score", "rank")
 
 
+def top_cluster_reports(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k clusters most raised in cases, with both arms' means, counts and deviations."""
+    return cluster_ranking(load_inputs(spark, folder)).top(k).select(*REPORT_COLUMNS, "rank")
+
+
 def rank_clusters_top_ks(spark: SparkSession, folder: str, ks: Sequence[int]) -> dict[int, DataFrame]:
     """Several top-k answers from one scoring pass."""
     ranking = cluster_ranking(load_inputs(spark, folder))

@@ -64,7 +64,7 @@ _DENY_ARMS = ("CASE WHEN diagnosis IN ('NA', '2', '3', '6') THEN NULL "
 _MCI_ARMS = "CASE WHEN diagnosis = '1' THEN 'control' WHEN diagnosis IN ('2', '3') THEN 'case' END"
 
 
-# t is null when an arm is empty or the root is 0; a root below 1e-10 of the means'
+# t is null when an arm is empty or the root is 0; a root below 1e-13 of the means'
 # magnitude is summation residue (equal scores added in another order) and counts as 0.
 def _report(score: str = "score") -> str:
     return f"""
@@ -83,7 +83,7 @@ report AS (
            CASE WHEN n_case > 0 AND n_control > 0
                  AND sqrt(var_case / n_case + var_control / n_control) > 0
                  AND sqrt(var_case / n_case + var_control / n_control)
-                     > 1e-10 * (abs(mean_case) + abs(mean_control))
+                     > 1e-13 * (abs(mean_case) + abs(mean_control))
                 THEN (mean_case - mean_control) / sqrt(var_case / n_case + var_control / n_control)
            END AS t_score,
            mean_case, mean_control, n_case, n_control,
@@ -250,7 +250,7 @@ SELECT h.position, h.name AS feature_id,
        CASE WHEN n_case > 0 AND n_control > 0
              AND sqrt(var_case / n_case + var_control / n_control) > 0
              AND sqrt(var_case / n_case + var_control / n_control)
-                 > 1e-10 * (abs(mean_case) + abs(mean_control))
+                 > 1e-13 * (abs(mean_case) + abs(mean_control))
             THEN (mean_case - mean_control) / sqrt(var_case / n_case + var_control / n_control)
        END AS t_score,
        mean_case, mean_control, coalesce(n_case, 0) AS n_case, coalesce(n_control, 0) AS n_control

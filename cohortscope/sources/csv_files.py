@@ -33,7 +33,8 @@ def read_matrix_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     wherever it occurs.  Batch and time columns are null for such files.
     """
     fields = _split_lines(spark, path)
-    first = fields.first()
+    file = spark.read.text(path).select(F.input_file_name().alias("name")).agg(F.min("name")).first()[0]
+    first = _split_lines(spark, file).first() if file else None
     if first is None:
         raise ValueError(f"no lines in {path}")
     names = list(first["fields"])
@@ -47,6 +48,12 @@ def read_matrix_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     return matrix.select(*[F.col(f.name).cast(f.dataType) for f in MATRIX_SCHEMA.fields]), header
 
 
+def _whole_number(text):
+    """The number; null for null, and an error for text that isn't one."""
+    wrong = F.raise_error(F.concat(F.lit("cluster ID is not a whole number: "), text)).cast("bigint")
+    return F.coalesce(text.try_cast("bigint"), F.when(text.isNotNull(), wrong))
+
+
 def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
     """The catalogue CSV in the library's layout: ID from column 0, name from
     column 1 and the member list from column 4; other columns are not needed."""
@@ -57,7 +64,7 @@ def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
     if len(cols) < 5:
         raise ValueError("the catalogue needs at least five columns (ID first, members fifth)")
     return raw.select(
-        F.col(f"`{cols[0]}`").try_cast("bigint").alias("cluster_id"),
+        _whole_number(F.col(f"`{cols[0]}`")).alias("cluster_id"),
         F.col(f"`{cols[1]}`").alias("cluster_name"),
         F.lit(None).cast("string").alias("organism"),
         F.lit(None).cast("string").alias("synonyms"),

@@ -35,11 +35,13 @@ MATRIX_FILES = "expression_matrix*.parquet"
 
 def read_matrix_stream(spark: SparkSession, folder: str, pattern: str = MATRIX_FILES,
                        files_per_trigger: int = 1) -> DataFrame:
-    """Matrix files in ``folder`` whose names match ``pattern``, as a stream."""
+    """Matrix tables in ``folder`` whose names match ``pattern``, as a stream.
+
+    A table may be one file or a folder of part files.
+    """
     return (spark.readStream.schema(MATRIX_SCHEMA)
-            .option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+            .parquet(f"{folder.rstrip('/')}/{pattern}"))
 
 
 def _run(query_writer, checkpoint: str) -> None:
