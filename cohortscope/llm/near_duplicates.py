@@ -6,10 +6,9 @@ texts draw the same with the probability of their weighted Jaccard similarity.
 agree in all draws of a band are candidates, and candidates are linked if their similarity,
 computed from the texts, reaches the threshold.  A class is a connected component of links.
 
-Equal texts are one node throughout.  In a band shared by many texts, all are compared with
-one of them, the pivot, instead of with each other.  Weighted Jaccard distance obeys the
-triangle inequality, so the distances to the pivot tell which texts can still have links that
-matter; those go on with another pivot until none are left.
+Equal texts are one node throughout.  Texts connected by common bands are a neighbourhood; each
+is brought together once, in blocks of bounded size, and searched for links there.  A text that is
+connected already isn't compared again, so a group of copies takes about one comparison for each.
 """
 
 from __future__ import annotations
@@ -35,6 +34,8 @@ BANDS = np.concatenate([np.random.default_rng(5).permutation(DRAWS).reshape(-1,
 #: Shingles in fewer than this share of all texts count as equally rare.  That bounds the
 #: table of frequent ones: it has at most the mean number of shingles of a text over this.
 FREQUENT = 0.05
+#: Text that a task compares at once; neighbourhoods with more are cut into blocks of this size.
+BLOCK_BYTES = 8 << 20
 _TEXT_BITS, _BUCKET_BITS = 16, 16
 _MASK = np.uint64((1 << (64 - _TEXT_BITS)) - 1)
 
@@ -171,82 +172,85 @@ def signatures(docs: DataFrame, frequent: Frequencies) -> DataFrame:
     return docs.select("node", "text").mapInArrow(sign, "node binary, bands array<long>")
 
 
-def similarities(pairs: DataFrame, texts: DataFrame, frequent: Frequencies) -> DataFrame:
-    """Weighted Jaccard similarity ``s`` of the texts of ``pairs`` (a, b)."""
-    shared = pairs.sparkSession.sparkContext.broadcast(frequent)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            left, right = batch.column("left"), batch.column("right")
-            for i in range(batch.num_rows):
-                text, shingles, times = _bags(pa.concat_arrays([left.slice(i, 1), right.slice(i, 1)]))
-                weights = shared.value.weights(shingles, times)
-                a = text == 0
-                _, x, y = np.intersect1d(shingles[a], shingles[~a], assume_unique=True, return_indices=True)
-                both = np.minimum(weights[a][x], weights[~a][y]).sum()
-                found.append(float(both / (weights.sum() - both)) if both else 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found, pa.float64())], ["a", "b", "s"])
-
-    joined = (pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-              .join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a"))
-    return joined.select("a", "b", "left", "right").mapInArrow(compare, "a binary, b binary, s double")
-
-
-def links(members: DataFrame, texts: DataFrame, frequent: Frequencies, smallest: int = 8) -> DataFrame:
-    """Links (a, b) of ``members`` (band, node) that give the same components as all links.
-
-    In bands with at most ``smallest`` texts all pairs are compared.  In others, the texts within
-    the threshold of the pivot are linked to it; the pivot is the text with most company in all its
-    bands, which in a group of altered copies tends to be the one they were made from.  A linked text
-    whose distance to the pivot falls short of the nearest unlinked text's by more than the threshold
-    can't be linked to any of those, and is done; the rest go on, where a band still has texts of
-    several components, and only those of different ones are compared.
-
-    A common passage can fill a band with texts that have little else in common, so after the
-    first round such a band is parted into pairs of bands, of which similar texts share several.
-    Every round ends one pivot per band at least, and the size up to which all pairs are compared
-    grows fourfold.
+class Bags:
+    """The weighted shingles of several texts, to compare one with many at once."""
+
+    def __init__(self, texts: pa.Array, frequent: Frequencies):
+        found, at = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+        for part in slices(texts, size=1 << 20):
+            text, shingles, times = _bags(part)
+            found.append((text + at, shingles, times))
+            at += len(part)
+        text, shingles, times = map(np.concatenate, zip(*found, strict=True))
+        self.weights = frequent.weights(shingles, times)
+        distinct, self.codes = np.unique(shingles, return_inverse=True)
+        self.first = np.searchsorted(text, np.arange(len(texts) + 1))
+        self.total = np.bincount(text, self.weights, minlength=len(texts))
+        self.one = np.zeros(len(distinct))
+
+    def similarities(self, x: int, others: np.ndarray) -> np.ndarray:
+        """Weighted Jaccard similarity of text ``x`` and each of ``others``; all have shingles."""
+        mine = slice(self.first[x], self.first[x + 1])
+        self.one[self.codes[mine]] = self.weights[mine]
+        counts = self.first[others + 1] - self.first[others]
+        starts = np.cumsum(counts) - counts
+        at = np.arange(counts.sum()) + np.repeat(self.first[others] - starts, counts)
+        both = np.add.reduceat(np.minimum(self.one[self.codes[at]], self.weights[at]), starts)
+        self.one[self.codes[mine]] = 0
+        return both / (self.total[x] + self.total[others] - both)
+
+
+def spanning_links(bags: Bags, bands: np.ndarray, side: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links that connect the same texts as all links between texts with a common band.
+
+    Searches breadth-first, from the texts with most company in their bands, and compares a text
+    only with those not reached yet.  With ``side``, only links between the two sides count.
     """
-    far = 1 - SIMILARITY + ROUNDING
-    company = members.join(members.groupBy("band").agg(F.count("*").alias("n")), "band").groupBy("node").agg(F.sum("n").alias("company"))
-    active = members.join(company, "node").withColumns({"linked": F.lit(False), "root": F.col("node")})
-    known, few = None, smallest
-    while True:
-        first = F.max(F.when(~F.col("linked"), F.struct("company", "node", "root")))
-        sizes = active.groupBy("band").agg(F.count("*").alias("n"), first.alias("pivot"))
-        active = stored(active.join(sizes.where("n > 1 and pivot is not null"), "band")
-                        .withColumns({"pivot": F.col("pivot.node"), "pivot_root": F.col("pivot.root")}), "bands")
-        small = active.where(F.col("n") <= few).select("band", "node", "root")
-        other = small.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
-        large = (active.where((F.col("n") > few) & (F.col("node") != F.col("pivot")))
-                 .withColumns({"a": F.least("pivot", "node"), "b": F.greatest("pivot", "node")}))
-        pairs = (small.withColumnRenamed("node", "a").join(other, "band").where("a < b and root != root_b").select("a", "b")
-                 .unionByName(large.where("root != pivot_root").select("a", "b")).distinct())
-        if known is not None:
-            pairs = pairs.join(known, ["a", "b"], "left_anti")
-        new = stored(similarities(pairs, texts, frequent), "similarities")
-        known = new if known is None else known.unionByName(new)
-        found = known.where(F.col("s") >= SIMILARITY - ROUNDING).select("a", "b")
-        if not large.take(1):
-            return found
-        roots = components(found).withColumnRenamed("root", "now")
-        measured = (large.drop("root").join(known.select("a", "b", (1 - F.col("s")).alias("d")), ["a", "b"], "left")
-                    .join(roots, "node", "left").withColumn("root", F.coalesce("now", "node"))
-                    .join(roots.select(F.col("node").alias("pivot"), F.col("now").alias("of_pivot")), "pivot", "left")
-                    .withColumn("linked", F.col("root") == F.coalesce("of_pivot", "pivot")))
-        nearest = (measured.groupBy("band").agg(F.min(F.when(~F.col("linked"), F.coalesce("d", F.lit(0.0)))).alias("nearest"))
-                   .where("nearest is not null"))  # without any unlinked text left the band is done
-        left = (measured.join(nearest, "band").where(~F.col("linked") | F.col("d").isNull() | (F.col("d") + far >= F.col("nearest")))
-                .select("band", "node", "company", "linked", "root"))
-        if few == smallest:  # part the bands by what else their texts share
-            also = members.select("node", F.col("band").alias("other"))
-            left = (left.join(also, "node").where("band != other")
-                    .withColumn("band", F.xxhash64(F.least("band", "other"), F.greatest("band", "other")))
-                    .groupBy("band", "node").agg(*[F.min(c).alias(c) for c in ("company", "linked", "root")]))
-            several = left.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("band")
-            left = left.join(several, "band")
-        active, few = left, 4 * few
+    _, of, times = np.unique(bands, return_inverse=True, return_counts=True)
+    left = np.argsort(-times[of].reshape(bands.shape).sum(axis=1), kind="stable")
+    found = []
+    while len(left):
+        reached, left = [left[0]], left[1:]
+        for x in reached:  # grows while it is read
+            near = (bands[left] == bands[x]).any(axis=1)
+            near &= np.minimum(bags.total[left], bags.total[x]) >= (SIMILARITY - ROUNDING) * np.maximum(bags.total[left], bags.total[x])
+            if side is not None:
+                near &= side[left] != side[x]
+            some = np.flatnonzero(near)
+            if len(some):
+                some = some[bags.similarities(x, left[some]) >= SIMILARITY - ROUNDING]
+                found += [(x, y) for y in left[some]]
+                reached += left[some].tolist()
+                left = np.delete(left, some)
+    return found
+
+
+def links(texts: DataFrame, frequent: Frequencies, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Links (a, b) of ``texts`` (node, text, bands, hood) that give the same components as all links.
+
+    Texts of different neighbourhoods (``hood``) have no band in common.  Small neighbourhoods share
+    a task.  Those over ``block_bytes`` are cut into blocks, and each two blocks are compared in a
+    task of their own, so that no task holds more than two.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def compare(group: pa.Table) -> pa.Table:
+        bands = group.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, len(BANDS))
+        side = group.column("block").to_numpy() if group.column("low")[0] != group.column("high")[0] else None
+        found = spanning_links(Bags(group.column("text").combine_chunks(), shared.value), bands, side)
+        ends = np.array(found, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": group.column("node").take(pa.array(ends[:, 0])), "b": group.column("node").take(pa.array(ends[:, 1]))})
+
+    size = F.greatest(F.octet_length("text"), F.lit(1024))
+    sizes = stored(texts.groupBy("hood").agg(F.sum(size).alias("size")), "neighbourhoods")
+    tasks = (sizes.agg(F.sum("size")).first()[0] or 0) // block_bytes + 1
+    blocks = F.ceil(F.col("size") / F.lit(block_bytes)).cast("int")
+    dealt = (texts.join(sizes.withColumn("blocks", blocks), "hood")
+             .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("node", "text", "bands", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("hood"), F.lit(tasks))).otherwise(F.xxhash64("hood")).alias("task")))
+    return dealt.groupBy("task", "low", "high").applyInArrow(compare, "a binary, b binary")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -275,10 +279,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     frequent = frequencies(rows)
     signed = stored(signatures(rows, frequent), "signatures")
     members = signed.select("node", F.explode("bands").alias("band")).distinct()
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = stored(members.join(shared, "band"), "candidates")
-    some = (rows.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
-    roots = components(links(members, stored(some, "texts"), frequent))
+    shared = members.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
+    hoods = components(members.join(shared, "band").where("node != a").select("a", F.col("node").alias("b")).distinct())
+    bands = hoods.join(signed.groupBy("node").agg(F.first("bands").alias("bands")), "node").withColumnRenamed("root", "hood")
+    texts = rows.join(hoods, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")).join(bands, "node")
+    roots = components(links(stored(texts, "texts"), frequent))
     of = (docs.select("doc_id", _node(F.col("text")).alias("node"), F.col("text").rlike(r"[^\x20\x09-\x0D]").alias("some"))
           .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     of = stored(of, "classes")

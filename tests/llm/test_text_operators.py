@@ -117,6 +117,37 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_equal_brute_force_however_cut(spark):
+    # Invented copies of two texts: some near the original only, some near each other, some near none.
+    rng, texts = np.random.default_rng(3), []
+    for seed in (1, 2):
+        for changes in (0, 1, 2, 3, 4, 4, 4, 5, 5, 5, 6, 6, 8, 12):
+            some = words(seed, 200).split()
+            for at in rng.integers(0, 200, changes):
+                some[at] = f"x{rng.integers(10**9)}"
+            texts.append(" ".join(some))
+
+    def bag(text):
+        w = text.split()
+        return {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
+
+    bags, group = [bag(t) for t in texts], list(range(len(texts)))
+    for _ in texts:  # all shingles are equally rare and occur once, so plain Jaccard similarity is the weighted one
+        for i, a in enumerate(bags):
+            for j, b in enumerate(bags):
+                if len(a & b) >= 0.8 * len(a | b):
+                    group[i] = group[j] = min(group[i], group[j])
+    docs = spark.createDataFrame(list(enumerate(texts)), "node int, text string")
+    rare = near_duplicates.Frequencies(10**6, np.zeros(0, np.uint64), np.zeros(0))
+    nodes = near_duplicates.signatures(docs.withColumn("node", F.encode(F.lpad("node", 3, "0"), "utf-8")), rare)
+    known = docs.select(F.encode(F.lpad("node", 3, "0"), "utf-8").alias("node"), "text", F.lit(b"h").alias("hood")).join(nodes, "node")
+    for block_bytes in (1 << 20, 5000):  # in one task, and by pairs of blocks
+        roots = near_duplicates.components(near_duplicates.links(known, rare, block_bytes)).collect()
+        got = {int(r["node"]): int(r["root"]) for r in roots}
+        assert [got.get(i, i) for i in range(len(texts))] == group
+    assert 2 < len(set(group)) < len(texts)
+
+
 def test_personal_data(spark, none):
     # Invented contact data; the card is a test number.
     text = "é a.b@mail.example.com, 10.0.0.256 or 10.0.0.1; card 4111 1111 1111 1111. Call +1 (499) 555-6503 now"
