@@ -1,9 +1,10 @@
 """Run one job from the command line.
 
-    python -m cohortscope JOB FOLDER [--output PATH] [--show N] [--param NAME=VALUE ...]
+    python -m cohortscope JOB FOLDER [--clusters FILE] [--output PATH] [--show N] [--param NAME=VALUE ...]
 
 FOLDER holds expression_matrix.parquet, matrix_header.parquet and
-gene_clusters.parquet.  The result is written as Parquet to --output, or its
+gene_clusters.parquet.  With --clusters, FOLDER is the original comma-separated
+expression file and FILE the catalogue; streaming jobs need the folder.  The result is written as Parquet to --output, or its
 first rows are printed.  --param passes keyword arguments to the job (numbers
 are read as numbers; comma-separated values become lists, so a one-item list is
 written with a trailing comma, e.g. --param cluster_ids=42,).
@@ -43,6 +44,7 @@ def main(argv: list[str] | None = None) -> None:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job")
     parser.add_argument("folder")
+    parser.add_argument("--clusters")
     parser.add_argument("--output")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--param", action="append", default=[])
@@ -52,7 +54,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = configured_session()
     params = dict(p.split("=", 1) for p in args.param)
-    result = find_job(args.job)(spark, args.folder, **{k: parse_value(v) for k, v in params.items()})
+    source = (args.folder, args.clusters) if args.clusters else args.folder
+    result = find_job(args.job)(spark, source, **{k: parse_value(v) for k, v in params.items()})
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

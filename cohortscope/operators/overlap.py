@@ -55,7 +55,7 @@ def similar_pairs(gene_sets: DataFrame, threshold: float = 0.5) -> DataFrame:
             .select("set_a", "set_b", "shared", "jaccard"))
 
 
-def connected_families(gene_sets: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_families(gene_sets: DataFrame) -> DataFrame:
     """Per set: the smallest set_id of its component and the component's size.
 
     Each round is two grouped minimums over the cluster-gene listings.  Labels are
@@ -65,7 +65,7 @@ def connected_families(gene_sets: DataFrame, max_rounds: int = 1000) -> DataFram
     shared_folder(gene_sets.sparkSession)
     edges = gene_sets.select("set_id", "member").distinct().cache()
     labels = edges.select("set_id").distinct().withColumn("label", F.col("set_id"))
-    for _ in range(max_rounds):
+    while True:
         gene_label = (edges.join(labels, "set_id").groupBy("member")
                       .agg(F.min("label").alias("gene_label")))
         proposed = (edges.join(gene_label, "member").groupBy("set_id")
@@ -78,8 +78,6 @@ def connected_families(gene_sets: DataFrame, max_rounds: int = 1000) -> DataFram
         labels = updated.drop("_changed")
         if changed == 0:
             break
-    else:
-        raise RuntimeError("labels did not settle; raise max_rounds")
     edges.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(

@@ -84,7 +84,7 @@ def feature_cluster_counts(spark: SparkSession, folder: str) -> DataFrame:
     inputs = load_inputs(spark, folder)
     tokens = member_tokens(inputs.catalogue)
     names = header_features(inputs.header).select("feature_id").distinct()
-    listed = (tokens.join(F.broadcast(names), tokens["member"] == names["feature_id"], "left_semi")
+    listed = (tokens.join(broadcast_bounded(names), tokens["member"] == names["feature_id"], "left_semi")
               .groupBy(F.col("member").alias("feature_id"))
               .agg(F.count_distinct("set_id").alias("n_clusters"),
                    F.count(F.lit(1)).alias("n_listings")))
@@ -99,18 +99,17 @@ def catalogue_token_audit(spark: SparkSession, folder: str) -> DataFrame:
     header names are a literal list, as wide as the file."""
     inputs = load_inputs(spark, folder)
     names = F.lit(sorted(set(inputs.layout.feature_names)))
-    tokens = F.split(F.col("subunits"), MEMBER_SEPARATOR, -1)
+    tokens = F.coalesce(F.split(F.col("subunits"), MEMBER_SEPARATOR, -1), F.array().cast("array<string>"))
 
     def n(pred):
-        return F.size(F.coalesce(F.filter(tokens, pred), F.array().cast("array<string>"))).cast("bigint")
+        return F.size(F.filter(tokens, pred)).cast("bigint")
 
     audited = inputs.catalogue.select(
         F.col("cluster_id").alias("set_id"), "cluster_name",
         F.col("subunits").isNull().alias("null_list"),
         n(lambda t: t == "").alias("empty_tokens"),
         n(lambda t: t != F.trim(t)).alias("padded_tokens"),
-        F.coalesce(F.size(tokens) - F.size(F.array_distinct(tokens)), F.lit(0)).cast("bigint")
-        .alias("repeated_tokens"),
+        (F.size(tokens) - F.size(F.array_distinct(tokens))).cast("bigint").alias("repeated_tokens"),
         n(lambda t: (t != "") & ~F.array_contains(names, t)).alias("unknown_tokens"))
     problem = (F.col("null_list") | (F.col("empty_tokens") > 0) | (F.col("padded_tokens") > 0)
                | (F.col("repeated_tokens") > 0) | (F.col("unknown_tokens") > 0))

@@ -1,13 +1,17 @@
 """Incremental jobs: refresh stored results from rows loaded since the last run.
 
 Rows reach the store in ``loaded_at`` order, so the largest ``loaded_at`` a run
-has consumed (its mark) tells the next run where to start.  State lives in a
-:class:`~cohortscope.sources.store.VersionedTable`, so a rerun with no new rows
-commits nothing and a failed run leaves the previous version current.
+has consumed (its mark) tells the next run where to start.  Rows loaded exactly at
+the mark, or without a load time, may arrive after it; each run therefore stores how
+often it has seen each of those, and the next one takes only further copies.  State
+lives in a :class:`~cohortscope.sources.store.VersionedTable`, so a rerun with no new
+rows commits nothing and a failed run leaves the previous version current.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,24 +26,49 @@ from cohortscope.sources.tables import MATRIX_COLUMNS, Inputs, load_inputs
 OBS_KEYS = ("set_id", "subject_id", "diagnosis")
 
 
-def rows_after(rows: DataFrame, mark: int | None, until: int | None = None) -> DataFrame:
-    """Rows loaded after ``mark`` and (optionally) no later than ``until`` (micros)."""
-    micros = F.unix_micros("loaded_at")
+def _at_mark(rows: DataFrame, mark: int | None) -> DataFrame:
+    """Rows without a load time or loaded exactly at ``mark``, with a digest of all columns."""
+    times = [F.unix_micros(c).alias(c) for c in ("run_at", "loaded_at")]
+    digest = F.md5(F.to_json(F.struct("subject_id", "diagnosis", "cells", "batch_id", *times)))
+    at = F.col("loaded_at").isNull()
     if mark is not None:
-        rows = rows.where(micros > F.lit(mark))
+        at |= F.unix_micros("loaded_at") == F.lit(mark)
+    return rows.where(at).withColumn("digest", digest)
+
+
+def seen_at(rows: DataFrame, mark: int | None) -> DataFrame:
+    """How often each row without a load time, or loaded at ``mark``, is stored."""
+    return _at_mark(rows, mark).groupBy("digest").agg(F.count(F.lit(1)).alias("n_seen"))
+
+
+def arrived_rows(rows: DataFrame, store: VersionedTable, current: Version | None,
+                 until: int | None = None) -> DataFrame:
+    """Rows that ``current`` hasn't consumed, loaded no later than ``until`` (micros) if given."""
+    micros = F.unix_micros("loaded_at")
     if until is not None:
-        rows = rows.where(micros <= F.lit(until))
-    return rows
+        rows = rows.where(micros.isNull() | (micros <= F.lit(until)))
+    if current is None:
+        return rows
+    later = rows.where(micros.isNotNull() if current.mark is None else micros > F.lit(current.mark))
+    further = F.col("n") - F.coalesce("n_seen", F.lit(0))
+    copies = (_at_mark(rows, current.mark).groupBy("digest")
+              .agg(F.first(F.struct(*rows.columns)).alias("row"), F.count(F.lit(1)).alias("n"))
+              .join(store.read(current, "seen"), "digest", "left").where(further > 0)
+              .select("row", F.explode(F.sequence(F.lit(1).cast("bigint"), further))).select("row.*"))
+    return later.unionByName(copies)
 
 
-def max_mark(rows: DataFrame) -> int | None:
-    return rows.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+def next_mark(rows: DataFrame, current: Version | None) -> tuple[bool, int | None]:
+    """Whether there are ``rows``, and the mark after consuming them."""
+    n, newest = rows.agg(F.count(F.lit(1)), F.max(F.unix_micros("loaded_at"))).first()
+    marks = [m for m in (newest, current.mark if current else None) if m is not None]
+    return n > 0, max(marks, default=None)
 
 
 def fold_partial_scores(store: VersionedTable, base: Version | None, version: int,
                         partial: DataFrame, mark: int | None,
                         group_keys: tuple[str, ...] = ("set_id",),
-                        with_report: bool = False) -> Version:
+                        with_report: bool = False, seen: DataFrame | None = None) -> Version:
     """Fold new rows' partial observation scores into the stored scores and moments.
 
     One full outer join of the stored scores with the partial sums gives every
@@ -47,7 +76,8 @@ def fold_partial_scores(store: VersionedTable, base: Version | None, version: in
     score table.  The moments then change only by the touched observations: with
     old score s (absent for a new observation) and new score x, each arm gains
     n + [s absent], sum + (x - s) and sumsq + (x^2 - s^2).  With ``with_report``
-    the version also carries the t report of its scores.
+    the version also carries the t report of its scores, and with ``seen`` the rows
+    counted by :func:`seen_at`.
     """
     keys = [*group_keys, "subject_id", "diagnosis"]
     add = partial.select(*keys, F.col("arm").alias("_arm_add"), F.col("score").alias("_add"))
@@ -82,6 +112,8 @@ def fold_partial_scores(store: VersionedTable, base: Version | None, version: in
     parts = {"moments": moments.select(*group_keys, *MOMENT_COLUMNS)}
     if with_report:
         parts["report"] = t_report(store.spark.read.parquet(scores_path), group_keys)
+    if seen is not None:
+        parts["seen"] = seen
     return store.commit(version, parts, mark)
 
 
@@ -95,18 +127,15 @@ def refresh_cluster_report(inputs: Inputs, state_path: str, until: int | None =
     """
     store = VersionedTable(inputs.spark, state_path)
     current = store.current()
-    mark = current.mark if current else None
-    rows = rows_after(data_rows(inputs.matrix, inputs.layout), mark, until).cache()
-    try:
-        new_mark = max_mark(rows)
-        if new_mark is None:
-            scores = store.read(current, "scores") if current else _empty_scores(inputs.spark)
-            return t_report(scores).select(*REPORT_COLUMNS)
-        partial = scored_observations(inputs, rows=rows).select(*OBS_KEYS, "arm", "score")
-        version = fold_partial_scores(store, current, (current.number + 1) if current else 1,
-                                      partial, new_mark)
-    finally:
-        rows.unpersist()
+    data = data_rows(inputs.matrix, inputs.layout)
+    rows = arrived_rows(data, store, current, until)
+    some, mark = next_mark(rows, current)
+    if not some:
+        scores = store.read(current, "scores") if current else _empty_scores(inputs.spark)
+        return t_report(scores).select(*REPORT_COLUMNS)
+    partial = scored_observations(replace(inputs, matrix=rows), rows=rows).select(*OBS_KEYS, "arm", "score")
+    version = fold_partial_scores(store, current, (current.number + 1) if current else 1,
+                                  partial, mark, seen=seen_at(data, mark))
     return t_report(store.read(version, "scores")).select(*REPORT_COLUMNS)
 
 
@@ -123,18 +152,12 @@ def _empty_scores(spark: SparkSession) -> DataFrame:
 
 def incremental_cluster_report(spark: SparkSession, folder: str, state_path: str | None = None
                                ) -> DataFrame:
-    """Keep the cluster t report current run by run.
+    """Bring the cluster t report kept in ``state_path`` up to date with the stored matrix.
 
-    Demonstrated here as three runs over the stored matrix: rows up to the median
-    load time, then the rest, then a rerun that finds nothing new.
+    Each call consumes the rows loaded since the last one with the same ``state_path``; without
+    one, it starts from nothing.
     """
-    inputs = load_inputs(spark, folder)
-    state_path = state_path or run_folder(spark, "incremental_cluster_report")
-    median = inputs.matrix.agg(
-        F.percentile_approx(F.unix_micros("loaded_at"), 0.5).alias("m")).first()["m"]
-    refresh_cluster_report(inputs, state_path, until=median)
-    refresh_cluster_report(inputs, state_path)
-    return refresh_cluster_report(inputs, state_path)
+    return refresh_cluster_report(load_inputs(spark, folder), state_path or run_folder(spark, "incremental_cluster_report"))
 
 
 def upsert_profiles(current: DataFrame | None, arriving: DataFrame) -> DataFrame:
@@ -153,27 +176,19 @@ def refresh_subject_profiles(inputs: Inputs, state_path: str, until: int | None
     """Upsert data rows loaded since the stored mark into the subject table."""
     store = VersionedTable(inputs.spark, state_path)
     current = store.current()
-    rows = rows_after(data_rows(inputs.matrix, inputs.layout),
-                      current.mark if current else None, until).cache()
-    try:
-        new_mark = max_mark(rows)
-        if new_mark is None:
-            return store.read(current, "profiles") if current else None
-        merged = upsert_profiles(store.read(current, "profiles"), rows)
-        version = store.commit((current.number + 1) if current else 1, {"profiles": merged}, new_mark)
-    finally:
-        rows.unpersist()
+    data = data_rows(inputs.matrix, inputs.layout)
+    rows = arrived_rows(data, store, current, until)
+    some, mark = next_mark(rows, current)
+    if not some:
+        return store.read(current, "profiles") if current else upsert_profiles(None, rows)
+    merged = upsert_profiles(store.read(current, "profiles"), rows)
+    version = store.commit((current.number + 1) if current else 1,
+                           {"profiles": merged, "seen": seen_at(data, mark)}, mark)
     return store.read(version, "profiles")
 
 
 def subject_profile_upsert(spark: SparkSession, folder: str, state_path: str | None = None
                            ) -> DataFrame:
-    """Each subject's latest profile, built by upserts: rows up to the median load
-    time, then the rest, then a rerun that changes nothing."""
-    inputs = load_inputs(spark, folder)
-    state_path = state_path or run_folder(spark, "subject_profile_upsert")
-    median = inputs.matrix.agg(
-        F.percentile_approx(F.unix_micros("loaded_at"), 0.5).alias("m")).first()["m"]
-    refresh_subject_profiles(inputs, state_path, until=median)
-    refresh_subject_profiles(inputs, state_path)
-    return refresh_subject_profiles(inputs, state_path)
+    """Each subject's latest profile: upserts the rows loaded since the last call with the same
+    ``state_path``; without one, it starts from nothing."""
+    return refresh_subject_profiles(load_inputs(spark, folder), state_path or run_folder(spark, "subject_profile_upsert"))

@@ -79,8 +79,15 @@ class Inputs:
         return self._layout
 
 
-def load_inputs(spark: SparkSession, folder: str) -> Inputs:
-    """Open the three tables stored as ``<folder>/<table>.parquet``."""
+def load_inputs(spark: SparkSession, folder: str | tuple[str, str]) -> Inputs:
+    """Open the three tables stored as ``<folder>/<table>.parquet``.
+
+    Instead of a folder, a pair names the original comma-separated files: the
+    expression file and the catalogue.
+    """
+    if not isinstance(folder, str):
+        from cohortscope.sources.csv_files import load_csv_inputs
+        return load_csv_inputs(spark, *folder)
     return Inputs(
         spark=spark,
         matrix=read_matrix(spark, table_path(folder, "expression_matrix")),

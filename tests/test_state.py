@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import Window
@@ -107,3 +108,39 @@ def test_profile_upsert_rerun_changes_nothing(spark, scratch):
     second = incremental.refresh_subject_profiles(inputs, state)
     assert VersionedTable(spark, state).current().number == n
     assert_same_rows(second.toPandas(), first.toPandas(), ["subject_id"])
+
+
+def test_rows_at_the_mark_or_without_a_load_time_count_once(spark, scratch):
+    inputs = load_inputs(spark, data_folder("odd"))
+    # Every row has the same load time or none, and half of them are loaded once more later.
+    time = F.when(F.crc32("subject_id") % 3 > 0, F.timestamp_seconds(F.lit(1_780_000_000)))
+    matrix = inputs.matrix.withColumn("loaded_at", time)
+    half = matrix.where(F.crc32("subject_id") % 2 == 0)
+    first, both = replace(inputs, matrix=half), replace(inputs, matrix=matrix.unionByName(half))
+    expected = ranking.cluster_report(both).toPandas()
+    for part in (first, both, both):
+        report = incremental.refresh_cluster_report(part, f"{scratch}/report")
+        profiles = incremental.refresh_subject_profiles(part, f"{scratch}/profiles")
+    assert_same_rows(report.select(*REPORT_COLUMNS).toPandas(), expected, ["set_id"])
+    whole = incremental.refresh_subject_profiles(both, f"{scratch}/whole")
+    counts = ["subject_id", "n_profiles"]
+    assert_same_rows(profiles.select(counts).toPandas(), whole.select(counts).toPandas(), ["subject_id"])
+    assert VersionedTable(spark, f"{scratch}/report").current().number == 2
+
+
+def test_profiles_of_an_empty_matrix_are_an_empty_table(spark, scratch):
+    inputs = load_inputs(spark, data_folder("odd"))
+    none = replace(inputs, matrix=inputs.matrix.limit(0))
+    assert incremental.refresh_subject_profiles(none, f"{scratch}/profiles").count() == 0
+
+
+def test_jobs_run_on_the_original_files(spark, scratch):
+    # An invented study of four subjects.
+    files = f"{scratch}/expression.csv", f"{scratch}/clusters.csv"
+    with open(files[0], "w") as f:
+        f.write("PATIENT_ID,DIAGNOSIS,11,12\nS1,1,1.0,2.0\nS2,1,2.0,2.5\nS3,4,5.0,1\nS4,5,7.0,0\n")
+    with open(files[1], "w") as f:
+        f.write('ClusterID,Name,Organism,Synonyms,subunits\n7,"a, b",Human,,11;12\n8,c,Human,,12\n')
+    batch = {r["set_id"]: r["mean_case"] for r in ranking.cluster_t_report(spark, files).collect()}
+    kept = {r["set_id"]: r["mean_case"] for r in incremental.incremental_cluster_report(spark, files).collect()}
+    assert batch == kept == {7: 6.5, 8: 0.5}
