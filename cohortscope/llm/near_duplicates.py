@@ -242,10 +242,11 @@ def links(texts: DataFrame, frequent: Frequencies, block_bytes: int = BLOCK_BYTE
         return pa.table({"a": group.column("node").take(pa.array(ends[:, 0])), "b": group.column("node").take(pa.array(ends[:, 1]))})
 
     size = F.greatest(F.octet_length("text"), F.lit(1024))
-    sizes = stored(texts.groupBy("hood").agg(F.sum(size).alias("size")), "neighbourhoods")
+    sizes = stored(texts.groupBy("hood").agg(F.sum(size).alias("size")), "sizes")
     tasks = (sizes.agg(F.sum("size")).first()[0] or 0) // block_bytes + 1
-    blocks = F.ceil(F.col("size") / F.lit(block_bytes)).cast("int")
-    dealt = (texts.join(sizes.withColumn("blocks", blocks), "hood")
+    # Only the few large neighbourhoods are joined, so that Spark needn't move the texts for it.
+    large = stored(sizes.where(F.col("size") > block_bytes).select("hood", F.ceil(F.col("size") / F.lit(block_bytes)).cast("int").alias("blocks")), "large")
+    dealt = (texts.join(large, "hood", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
              .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("node", "text", "bands", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
@@ -277,11 +278,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", "text", _node(F.col("text")).alias("node")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     frequent = frequencies(rows)
-    signed = stored(signatures(rows, frequent), "signatures")
-    members = signed.select("node", F.explode("bands").alias("band")).distinct()
+    signed = stored(signatures(rows, frequent).groupBy("node").agg(F.first("bands").alias("bands")), "signatures")
+    members = signed.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
     hoods = components(members.join(shared, "band").where("node != a").select("a", F.col("node").alias("b")).distinct())
-    bands = hoods.join(signed.groupBy("node").agg(F.first("bands").alias("bands")), "node").withColumnRenamed("root", "hood")
+    bands = hoods.join(signed, "node").withColumnRenamed("root", "hood")
     texts = rows.join(hoods, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")).join(bands, "node")
     roots = components(links(stored(texts, "texts"), frequent))
     of = (docs.select("doc_id", _node(F.col("text")).alias("node"), F.col("text").rlike(r"[^\x20\x09-\x0D]").alias("some"))
