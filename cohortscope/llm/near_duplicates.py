@@ -6,6 +6,10 @@ texts draw the same with the probability of their weighted Jaccard similarity.
 agree in all draws of a band are candidates, and candidates are linked if their similarity,
 computed from the texts, reaches the threshold.  A class is a connected component of links.
 
+In a large group of copies the shared shingles are frequent, and weigh less than what a copy
+has changed.  So the plain similarity, in which each distinct shingle counts the same, links
+texts as well, and texts whose weights aren't all 1 are also drawn from with all weights 1.
+
 Equal texts are one node throughout.  Texts connected by common bands are a neighbourhood; each
 is brought together once, in blocks of bounded size, and searched for links there.  A text that is
 connected already isn't compared again, so a group of copies takes about one comparison for each.
@@ -42,20 +46,21 @@ _MASK = np.uint64((1 << (64 - _TEXT_BITS)) - 1)
 
 @dataclass
 class Frequencies:
-    """The number of texts, and the frequent shingles (sorted) with the numbers of texts they are in."""
+    """The number of distinct texts, and the frequent shingles (sorted) with the numbers of texts they are in."""
 
     texts: int
     shingles: np.ndarray
     counts: np.ndarray
 
     def weights(self, shingles: np.ndarray, times: np.ndarray) -> np.ndarray:
-        least = max(1.0, FREQUENT * self.texts)
-        often = np.full(len(shingles), least)
+        """TF-IDF as a multiple of what a rare shingle weighs that occurs once."""
+        share = np.ones(len(shingles))
         if len(self.shingles):
             at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
             known = self.shingles[at] == shingles
-            often[known] = self.counts[at[known]]
-        return times * np.log(1 + max(self.texts, 1) / often)
+            rare = np.log(1 + self.texts / max(1.0, FREQUENT * self.texts))
+            share[known] = np.log(1 + self.texts / self.counts[at[known]]) / rare
+        return times * share
 
 
 def _bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,14 +75,13 @@ def _bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def frequencies(docs: DataFrame) -> Frequencies:
-    """Document frequencies over all of ``docs``.
+    """Document frequencies over the distinct texts of ``docs`` (node, text); copies count once.
 
-    Texts are first counted per bucket of shingles.  Only shingles in buckets with enough of
-    them can be frequent; just those are counted one by one.
+    Rows are first counted per bucket of shingles.  Only shingles in buckets with enough of
+    them can be frequent; just those are brought together by text and counted one by one.
     """
-    n = docs.count()
+    n = docs.select("node").distinct().count()
     least = max(2.0, FREQUENT * n)
-    texts = docs.select("text")
     shift = np.uint64(64 - _TEXT_BITS - _BUCKET_BITS)
 
     def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,15 +96,29 @@ def frequencies(docs: DataFrame) -> Frequencies:
         return df.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).collect()
 
     heavy = np.zeros(1 << _BUCKET_BITS, dtype=bool)
-    heavy[[r["key"] for r in total(texts.mapInArrow(by_bucket, "key long, n long"))]] = True
+    heavy[[r["key"] for r in total(docs.select("text").mapInArrow(by_bucket, "key long, n long"))]] = True
 
-    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s[heavy[(s >> shift).astype(np.int64)]] for s in (_bags(part)[1] for part in slices(batch.column(0)))]
-            keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts)], ["key", "n"])
+            at = 0
+            for part in slices(batch.column("text")):
+                text, shingles, _ = _bags(part)
+                some = heavy[(shingles >> shift).astype(np.int64)]
+                ends = np.cumsum([0, *np.bincount(text[some], minlength=len(part))], dtype=np.int32)
+                found = pa.ListArray.from_arrays(pa.array(ends), pa.array(shingles[some].astype(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column("node").slice(at, len(part)), found], ["node", "shingles"])
+                at += len(part)
 
-    rows = sorted(total(texts.mapInArrow(one_by_one, "key long, n long"))) if heavy.any() else []
+    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, counts = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+
+    if not heavy.any():
+        return Frequencies(n, np.zeros(0, np.uint64), np.zeros(0))
+    once = (docs.select("node", "text").mapInArrow(by_text, "node binary, shingles array<long>").where(F.size("shingles") > 0)
+            .groupBy("node").agg(F.first("shingles").alias("shingles")).select("shingles"))
+    rows = sorted(total(once.mapInArrow(one_by_one, "key long, n long")))
     return Frequencies(n, np.array([r["key"] for r in rows], dtype=np.uint64), np.array([r["n"] for r in rows], dtype=float))
 
 
@@ -147,8 +165,21 @@ def _node(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
+def _band_keys(text: np.ndarray, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each text that has shingles, a key per band."""
+    drawn = _draws(text, shingles, weights, DRAWS).astype(np.uint64)
+    key = np.arange(len(BANDS), dtype=np.uint64)
+    for k in BANDS.T:
+        key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + drawn[:, k])
+    return key.astype(np.int64)
+
+
 def signatures(docs: DataFrame, frequent: Frequencies) -> DataFrame:
-    """``docs`` (node, text) with a key per band; none for texts under five words."""
+    """``docs`` (node, text) with a key per band; none for texts under five words.
+
+    Texts whose weights aren't all 1 have as many keys again, drawn with all weights 1.  For
+    others those would be the same.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,22 +187,30 @@ def signatures(docs: DataFrame, frequent: Frequencies) -> DataFrame:
             at = 0
             for part in slices(batch.column("text")):
                 text, shingles, times = _bags(part)
-                offsets, keys = np.zeros(len(part) + 1, dtype=np.int32), np.zeros(0, dtype=np.int64)
-                if len(text):
-                    drawn = _draws(text, shingles, shared.value.weights(shingles, times), DRAWS).astype(np.uint64)
-                    key = np.arange(len(BANDS), dtype=np.uint64)
-                    for k in BANDS.T:
-                        key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + drawn[:, k])
-                    keys = key.astype(np.int64).ravel()
-                    offsets[np.unique(text) + 1] = len(BANDS)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("node").slice(at, len(part)), pa.ListArray.from_arrays(pa.array(np.cumsum(offsets, dtype=np.int32)), pa.array(keys))],
-                    ["node", "bands"])
+                weights = shared.value.weights(shingles, times)
+                uneven = np.bincount(text, weights != 1, minlength=len(part))[text] > 0
+                owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                for some, weight in ((slice(None), weights), (uneven, np.ones(len(text)))):
+                    if len(text[some]):
+                        owners.append(np.repeat(np.unique(text[some]), len(BANDS)))
+                        keys.append(_band_keys(text[some], shingles[some], weight[some]).ravel())
+                owner, key = np.concatenate(owners), np.concatenate(keys)
+                ends = np.cumsum([0, *np.bincount(owner, minlength=len(part))], dtype=np.int32)
+                bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(key[np.argsort(owner, kind="stable")]))
+                yield pa.RecordBatch.from_arrays([batch.column("node").slice(at, len(part)), bands], ["node", "bands"])
                 at += len(part)
 
     return docs.select("node", "text").mapInArrow(sign, "node binary, bands array<long>")
 
 
+def _both_keys(bands: pa.ListArray) -> np.ndarray:
+    """A row per text: its keys by weight, then those with all weights 1."""
+    ends = np.cumsum(bands.value_lengths().to_numpy())
+    first = np.concatenate([[0], ends[:-1]])
+    own = np.arange(len(BANDS))
+    return bands.flatten().to_numpy()[np.hstack([first[:, None] + own, ends[:, None] - len(BANDS) + own])]
+
+
 class Bags:
     """The weighted shingles of several texts, to compare one with many at once."""
 
@@ -186,18 +225,26 @@ class Bags:
         distinct, self.codes = np.unique(shingles, return_inverse=True)
         self.first = np.searchsorted(text, np.arange(len(texts) + 1))
         self.total = np.bincount(text, self.weights, minlength=len(texts))
+        self.distinct = np.diff(self.first)
         self.one = np.zeros(len(distinct))
 
+    def comparable(self, x: int, others: np.ndarray) -> np.ndarray:
+        """Whether the sizes of text ``x`` and each of ``others`` allow enough similarity."""
+        return np.logical_or(*[np.minimum(n[others], n[x]) >= (SIMILARITY - ROUNDING) * np.maximum(n[others], n[x])
+                               for n in (self.total, self.distinct)])
+
     def similarities(self, x: int, others: np.ndarray) -> np.ndarray:
-        """Weighted Jaccard similarity of text ``x`` and each of ``others``; all have shingles."""
+        """Jaccard similarity of text ``x`` and each of ``others``, weighted or plain, whichever is more; all have shingles."""
         mine = slice(self.first[x], self.first[x + 1])
         self.one[self.codes[mine]] = self.weights[mine]
-        counts = self.first[others + 1] - self.first[others]
+        counts = self.distinct[others]
         starts = np.cumsum(counts) - counts
         at = np.arange(counts.sum()) + np.repeat(self.first[others] - starts, counts)
-        both = np.add.reduceat(np.minimum(self.one[self.codes[at]], self.weights[at]), starts)
+        weights = self.one[self.codes[at]]
+        both = np.add.reduceat(np.minimum(weights, self.weights[at]), starts)
+        common = np.add.reduceat((weights > 0).astype(np.int64), starts)
         self.one[self.codes[mine]] = 0
-        return both / (self.total[x] + self.total[others] - both)
+        return np.maximum(both / (self.total[x] + self.total[others] - both), common / (self.distinct[x] + counts - common))
 
 
 def spanning_links(bags: Bags, bands: np.ndarray, side: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -213,7 +260,7 @@ def spanning_links(bags: Bags, bands: np.ndarray, side: np.ndarray | None = None
         reached, left = [left[0]], left[1:]
         for x in reached:  # grows while it is read
             near = (bands[left] == bands[x]).any(axis=1)
-            near &= np.minimum(bags.total[left], bags.total[x]) >= (SIMILARITY - ROUNDING) * np.maximum(bags.total[left], bags.total[x])
+            near &= bags.comparable(x, left)
             if side is not None:
                 near &= side[left] != side[x]
             some = np.flatnonzero(near)
@@ -235,7 +282,7 @@ def links(texts: DataFrame, frequent: Frequencies, block_bytes: int = BLOCK_BYTE
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def compare(group: pa.Table) -> pa.Table:
-        bands = group.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, len(BANDS))
+        bands = _both_keys(group.column("bands").combine_chunks())
         side = group.column("block").to_numpy() if group.column("low")[0] != group.column("high")[0] else None
         found = spanning_links(Bags(group.column("text").combine_chunks(), shared.value), bands, side)
         ends = np.array(found, dtype=np.int64).reshape(-1, 2)

@@ -148,6 +148,21 @@ def test_near_duplicates_equal_brute_force_however_cut(spark):
     assert 2 < len(set(group)) < len(texts)
 
 
+@pytest.mark.parametrize("own_words", [0, 1])
+def test_near_duplicates_in_a_large_group(spark, own_words):
+    # Invented: a third of all rows are copies of one text, exact or with a word of their own each; another is four words away from them.
+    def changed(places, name):
+        some = words(1, 200).split()
+        for at in places:
+            some[at] = f"{name}x{at}"
+        return " ".join(some)
+
+    texts = [changed([20][:own_words], f"n{i}") for i in range(30)] + [changed([40, 80, 140, 180][own_words:], "far")]
+    texts += [words(100 + i, 200) for i in range(60)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["group_id"] for r in got} == {i: 0 if i <= 30 else i for i in range(len(texts))}
+
+
 def test_personal_data(spark, none):
     # Invented contact data; the card is a test number.
     text = "é a.b@mail.example.com, 10.0.0.256 or 10.0.0.1; card 4111 1111 1111 1111. Call +1 (499) 555-6503 now"
