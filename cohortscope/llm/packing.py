@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.llm.common import stored, table
+from cohortscope.llm.common import slices, stored, table
 
 CAPACITY = 2048
 END = 0
@@ -73,22 +73,22 @@ def _pieces_of(definition, capacity: int):
         text = definition.value
         tokenizer = _TOKENIZERS.setdefault(zlib.crc32(text.encode()), None) or WordTokenizer(text)
         _TOKENIZERS[zlib.crc32(text.encode())] = tokenizer
-        slot = 0
         for batch in batches:
-            rows = []
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for row, ids in enumerate(tokenizer.encode(texts)):
-                ids += END.to_bytes(4, "little")
-                n = len(ids) // 4
-                cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
-                for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                    rows.append((row, piece, a, b - a, zlib.crc32(ids[4 * a:4 * b]), slot))
-                    slot += 1
-            row, piece, start, length, crc, slots = np.array(rows, dtype=np.int64).reshape(-1, 6).T
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start),
-                 pa.array(length), pa.array(crc), pa.array(slots)],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "slot"])
+            at = 0
+            for part in slices(batch.column("text"), size=1 << 20):
+                rows, found = [], []
+                for row, ids in enumerate(tokenizer.encode([t or "" for t in part.to_pylist()])):
+                    found += [ids, END.to_bytes(4, "little")]
+                    n = len(ids) // 4 + 1
+                    cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
+                    rows += [(at + row, piece, a, b - a) for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
+                row, piece, start, length = np.array(rows, dtype=np.int64).reshape(-1, 4).T
+                ends = np.cumsum([0, *length], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))],
+                    ["doc_id", "piece", "start", "length", "ids"])
+                at += len(part)
 
     return cut
 
@@ -176,7 +176,7 @@ def evolved(lengths: np.ndarray, elites: list[np.ndarray], seed: int, capacity:
 
 def packed(docs: DataFrame, definition: str, capacity: int = CAPACITY, block: int = 16_384,
            islands: int = 2, epochs: int = 2) -> DataFrame:
-    """Pieces of all rows of ``docs`` (doc_id, text) with their sequence and place in it.
+    """Pieces of all rows of ``docs`` (doc_id, text) with their token ids, sequence and place in it.
 
     ``definition``: the tokenizer's JSON text.  Every text gets the end id 0; null texts are
     empty, so just that.  A text longer than ``capacity`` is cut; only its first piece may be
@@ -187,14 +187,15 @@ def packed(docs: DataFrame, definition: str, capacity: int = CAPACITY, block: in
     kind = dict(docs.dtypes)["doc_id"]
     shared = spark.sparkContext.broadcast(definition)
     pieces = stored(docs.select("doc_id", "text").mapInArrow(
-        _pieces_of(shared, capacity), f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, slot long"),
-        "pieces")
-    whole = pieces.where(F.col("length") == capacity).select(
-        "doc_id", "piece", "start", "length", "ids_crc32",
-        (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    parts = pieces.where(F.col("length") < capacity)
+        _pieces_of(shared, capacity), f"doc_id {kind}, piece int, start long, length long, ids array<int>")
+        .withColumn("slot", F.monotonically_increasing_id()), "pieces")
+    whole = pieces.where(F.col("length") == capacity).withColumns(
+        {"sequence_id": -1 - F.col("slot"), "offset": F.lit(0).cast("long")}).drop("slot")
+    rest = pieces.where(F.col("length") < capacity)
+    # Only lengths are moved to be packed; the token ids join their places afterwards.
+    parts = rest.select("slot", "length")
     blocks = -(-parts.count() // block) or 1
-    parts = parts.withColumn("block", F.pmod(F.xxhash64("doc_id", "slot"), F.lit(blocks)).cast("int"))
+    parts = parts.withColumn("block", F.pmod(F.xxhash64("slot"), F.lit(blocks)).cast("int"))
 
     def evolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -222,16 +223,26 @@ def packed(docs: DataFrame, definition: str, capacity: int = CAPACITY, block: in
         of = np.frombuffer(best["best"].iloc[0], dtype=np.int32).astype(np.int64)
         items["sequence_id"] = items["block"].astype(np.int64) * 2**32 + of
         items["offset"] = items.groupby("sequence_id")["length"].cumsum() - items["length"]
-        return items[["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]]
+        return items[["slot", "sequence_id", "offset"]]
 
     placed = parts.groupBy("block").cogroup(best.groupBy("block")).applyInPandas(
-        place, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
-    return whole.unionByName(placed)
+        place, "slot long, sequence_id long, offset long")
+    return whole.unionByName(rest.join(placed, "slot").drop("slot"))
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """Every document's pieces, packed into sequences of 2,048 tokens."""
-    return packed(table(spark, folder, "documents"), tokenizer_definition(tokenizer_folder))
+    """Every document's pieces, packed into sequences of 2,048 tokens, with a checksum of their token ids."""
+    pieces = packed(table(spark, folder, "documents"), tokenizer_definition(tokenizer_folder))
+    kind = dict(pieces.dtypes)["doc_id"]
+
+    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            crc = [zlib.crc32(ids[i].values.to_numpy().astype("<i4")) for i in range(len(ids))]
+            columns = {c: batch.column(c) for c in batch.schema.names} | {"ids": pa.array(crc, pa.int64())}
+            yield pa.RecordBatch.from_arrays(list(columns.values()), ["ids_crc32" if c == "ids" else c for c in columns])
+
+    return pieces.mapInArrow(checked, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
 def tokenizer_definition(folder: str | None = None) -> str:

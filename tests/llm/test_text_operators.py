@@ -181,6 +181,12 @@ def test_packing_round_trip(docs, none):
     tokenizer = packing.WordTokenizer(definition)
     lengths = sorted(len(ids) // 4 + 1 for ids in tokenizer.encode([t or "" for _, t in TEXTS]))
     assert sum(lengths) == got.length.sum() and (got.piece == 0).sum() == len(TEXTS)
+    assert (got.ids.map(len) == got.length).all()
+    starts = got.index[got.start == 0]
+    assert sorted(tokenizer.tokenizer.decode(got.ids[i][:-1].tolist()) for i in starts if got.length[i] < 2048 and got.doc_id[i] != 9) == sorted(
+        t or "" for i, t in TEXTS if i != 9)
+    long = np.concatenate(got[got.doc_id == 9].sort_values("piece").ids.tolist())
+    assert long[-1] == packing.END and tokenizer.tokenizer.decode(long[:-1].tolist()) == dict(TEXTS)[9]
     for text in ("a  b \n c<|endoftext|> d", "x y's z", " lead and trail "):
         whole = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(next(tokenizer.encode([text])), "<u4").tolist() == whole
