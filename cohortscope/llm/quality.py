@@ -99,9 +99,10 @@ def _vector() -> dict[str, Column]:
 
 def _grouped(counted: DataFrame, least: int) -> DataFrame:
     """Adds ``group``: language and source; the language's other sources together where a
-    source has fewer than ``least`` texts; and all such rests together where those are few."""
+    source has fewer than ``least`` texts; and all such rests together where those are few.
+    Only texts within the fixed limits count, as the estimates are made from those."""
     by_lang = Window.partitionBy("lang")
-    kinds = (counted.groupBy("lang", "source").agg(F.count("*").alias("n"))
+    kinds = (counted.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
              .withColumn("rest", F.sum(F.when(F.col("n") < least, F.col("n"))).over(by_lang))
              .select(F.col("lang").alias("l"), F.col("source").alias("s"),
                      F.when(F.col("n") >= least, F.to_json(F.struct("lang", "source")))
@@ -170,7 +171,7 @@ def judged(docs: DataFrame, least: int = 50, tail: float = 1e-7) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, lang, source): counts and verdict.
 
     A null text counts as empty; null languages and sources are kinds of their own.
-    ``least``: texts that a group needs for an estimate of its own; where even the rest of
+    ``least``: texts within the fixed limits that a group needs for an estimate of its own; where even the rest of
     all has fewer, only the fixed limits hold.  ``tail``: the share of normally distributed
     texts that the distance would reject.  ``row_key`` tells rows apart that share an id.
     """

@@ -52,6 +52,14 @@ def test_quality_rejects_outliers_of_a_group(spark):
     assert not got.pop(500) and all(got.values())
 
 
+def test_quality_judges_the_few_good_texts_of_a_poor_source(spark):
+    # Invented: most texts of one source are too short; its others and those of a small source are judged together.
+    rows = [(i, "too short", "en", "poor", 0) for i in range(60)] + [(100 + i, words(i, 200), "en", "poor" if i < 30 else "small", 0) for i in range(70)]
+    rows += [(500, " ".join(f"w{i}###" for i in range(200)), "en", "poor", 0)]
+    got = {r["doc_id"]: r["kept"] for r in quality.judged(spark.createDataFrame(rows, DOCS)).collect()}
+    assert {i for i, kept in got.items() if kept} == set(range(100, 170))
+
+
 def test_url_verdicts(spark):
     # Invented addresses.
     urls = ["http://A.example.net/en/1", "http://a.net", "https://x.org/fr/", None, "nothing", "http://deep.spam-farm.example.org/x",
