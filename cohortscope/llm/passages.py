@@ -16,7 +16,6 @@ however many of its documents have it.  Hashes have 64 bits.
 
 from __future__ import annotations
 
-import hashlib
 from bisect import bisect_left
 
 import numpy as np
@@ -193,20 +192,18 @@ def without_repeated_passages(docs: DataFrame, shard_bytes: int = 8 << 20, most_
         kept = [" ".join(w for w, gone in zip(words, marks.tolist(), strict=True) if not gone) if marks.any() else " ".join(words)
                 for words, marks in zip(texts, removed, strict=True)]
         return pa.Table.from_arrays([docs.column("doc_id"), pa.array(list(map(len, texts)), pa.int64()),
-                                     pa.array([int(m.sum()) for m in removed], pa.int64()), pa.array(map(digest, kept), pa.string())],
-                                    names=["doc_id", "n_words", "n_removed", "kept_sha256"])
-
-    def digest(text: str) -> str:
-        return hashlib.sha256(text.encode()).hexdigest()
+                                     pa.array([int(m.sum()) for m in removed], pa.int64()), pa.array(kept, pa.string())],
+                                    names=["doc_id", "n_words", "n_removed", "kept_text"])
 
     by_shard = dealt.groupBy("shard")
     shared = by_shard.applyInArrow(phrases, _MESSAGE_SQL).groupBy("bucket").applyInArrow(_answers, _MESSAGE_SQL)
     confirmed = (by_shard.cogroup(shared.groupBy("shard")).applyInArrow(candidates, _MESSAGE_SQL)
                  .groupBy("bucket").applyInArrow(_answers, _MESSAGE_SQL))
     return by_shard.cogroup(confirmed.groupBy("shard")).applyInArrow(
-        clean, f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string")
+        clean, f"doc_id {kind}, n_words long, n_removed long, kept_text string")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words, removed words and a digest of what is kept."""
-    return without_repeated_passages(table(spark, folder, "documents"))
+    return without_repeated_passages(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -102,7 +102,7 @@ def test_contamination_equals_brute_force(docs, none, spark):
 
 
 def test_repeated_passages_equal_brute_force(docs, none):
-    got = sorted((str(r["doc_id"]), r["n_words"], r["n_removed"]) for r in passages.without_repeated_passages(docs).collect())
+    got = sorted((str(r["doc_id"]), r["n_words"], r["n_removed"], r["kept_text"]) for r in passages.without_repeated_passages(docs).collect())
     first, expected = {}, []
     rows = sorted(TEXTS, key=lambda x: 2**63 if x[0] is None else x[0])
     for i, t in rows:
@@ -111,7 +111,7 @@ def test_repeated_passages_equal_brute_force(docs, none):
         for s in range(len(w) - 12):
             if first.setdefault(tuple(w[s:s + 13]), order) < order:
                 gone.update(range(s, s + 13))
-        expected.append((str(i), len(w), len(gone)))
+        expected.append((str(i), len(w), len(gone), " ".join(x for at, x in enumerate(w) if at not in gone)))
     assert got == sorted(expected)
     assert passages.without_repeated_passages(none).count() == 0
 
