@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.llm import contamination, near_duplicates, packing, personal_data, quality
 from cohortscope.llm.common import stored, table
+from cohortscope.llm.tokens import tokenizer_file
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +37,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' pieces in sequences of one length."""
-    return packing.packed(docs, packing.tokenizer_definition())
+    return packing.packed(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [("quality rules", keep_good), ("near duplicates", keep_one_of_each), ("decontamination", keep_unseen),
