@@ -10,9 +10,6 @@ to its neighbour.
 
 from __future__ import annotations
 
-import os
-import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,71 +19,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.llm.common import slices, stored, table
+from cohortscope.llm.tokens import ByteTokens, once, tokenizer_file, with_checksums
 
 CAPACITY = 2048
 END = 0
-_AFTER_SPACE = re.compile(r"\s ")
-
-
-class WordTokenizer:
-    """Byte-level BPE ids of texts, with the ids of words that came before kept.
-
-    A single space after a character that isn't white space always begins a new unit of the
-    tokenizer's split pattern, so the ids of a text are those of its parts before each such
-    space.  Texts where white space stands before a space are encoded whole.
-    """
-
-    def __init__(self, definition: str, most_kept: int = 1_000_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text here
-        self.kept: dict[str, bytes] = {}
-        self.most_kept = most_kept
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, dtype="<u4").tobytes()
-                for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Little-endian unsigned 32-bit ids per text."""
-        for text in texts:
-            if _AFTER_SPACE.search(text):
-                yield self._encode([text])[0]
-                continue
-            first, *rest = text.split(" ")
-            if new := [w for w in set(rest) if w not in self.kept]:
-                if len(self.kept) + len(new) > self.most_kept:
-                    self.kept.clear()
-                    new = list(set(rest))
-                self.kept.update(zip(new, self._encode([" " + w for w in new]), strict=True))
-            yield self._encode([first])[0] + b"".join(map(self.kept.__getitem__, rest))
-
-
-_TOKENIZERS: dict[int, WordTokenizer] = {}
 
 
 def _pieces_of(definition, capacity: int):
-    """Batches of (doc_id, text) to their pieces; the tokenizer lasts as long as the worker."""
+    """Batches of (doc_id, text) to their pieces."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text = definition.value
-        tokenizer = _TOKENIZERS.setdefault(zlib.crc32(text.encode()), None) or WordTokenizer(text)
-        _TOKENIZERS[zlib.crc32(text.encode())] = tokenizer
+        tokens = once(ByteTokens, definition.value)
         for batch in batches:
             at = 0
             for part in slices(batch.column("text"), size=1 << 20):
                 rows, found = [], []
-                for row, ids in enumerate(tokenizer.encode([t or "" for t in part.to_pylist()])):
-                    found += [ids, END.to_bytes(4, "little")]
-                    n = len(ids) // 4 + 1
+                for row, text in enumerate(part.to_pylist()):
+                    ids = tokens.ids(text or "")
+                    found += [ids, [END]]
+                    n = len(ids) + 1
                     cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                     rows += [(at + row, piece, a, b - a) for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
                 row, piece, start, length = np.array(rows, dtype=np.int64).reshape(-1, 4).T
                 ends = np.cumsum([0, *length], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))],
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found or [[]]).astype(np.int32)))],
                     ["doc_id", "piece", "start", "length", "ids"])
                 at += len(part)
 
@@ -211,7 +168,7 @@ def packed(docs: DataFrame, definition: str, capacity: int = CAPACITY, block: in
              .select("block", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"), "lengths",
                      F.array().cast("array<binary>").alias("elites")))
     for epoch in range(epochs):
-        done = stored(state.repartition("block", "island").mapInPandas(evolve, schema), "packings")
+        done = stored(state.repartition(min(blocks * islands, 4096), "block", "island").mapInPandas(evolve, schema), "packings")
         passed = done.select("block", F.pmod(F.col("island") + 1, F.lit(islands)).alias("island"), F.col("best").alias("guest"))
         state = done.join(passed, ["block", "island"]).select("block", "island", "lengths",
                                                               F.array("best", "guest").alias("elites"))
@@ -232,19 +189,4 @@ def packed(docs: DataFrame, definition: str, capacity: int = CAPACITY, block: in
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Every document's pieces, packed into sequences of 2,048 tokens, with a checksum of their token ids."""
-    pieces = packed(table(spark, folder, "documents"), tokenizer_definition(tokenizer_folder))
-    kind = dict(pieces.dtypes)["doc_id"]
-
-    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            crc = [zlib.crc32(ids[i].values.to_numpy().astype("<i4")) for i in range(len(ids))]
-            columns = {c: batch.column(c) for c in batch.schema.names} | {"ids": pa.array(crc, pa.int64())}
-            yield pa.RecordBatch.from_arrays(list(columns.values()), ["ids_crc32" if c == "ids" else c for c in columns])
-
-    return pieces.mapInArrow(checked, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
-
-
-def tokenizer_definition(folder: str | None = None) -> str:
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        return file.read()
+    return with_checksums(packed(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_folder)))
