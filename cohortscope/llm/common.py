@@ -38,6 +38,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sampled(rows: DataFrame, most: int, *keys: str) -> DataFrame:
+    """All of ``rows``, or about ``most`` of them, chosen by a hash of ``keys`` where they are stored."""
+    n, steps = rows.count(), 1 << 40
+    return rows if n <= most else rows.where(F.pmod(F.xxhash64(*keys), F.lit(steps)) < most * steps // n)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often it is used."""
     return F.transform(F.array(value), body)[0]

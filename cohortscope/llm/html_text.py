@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.llm.boosting import Trees, boosted
-from cohortscope.llm.common import table
+from cohortscope.llm.common import sampled, table
 
 CONTENT_TAGS = {"article", "main"}
 OTHER_TAGS = {"nav", "aside", "footer", "header", "form", "menu", "dialog"}
@@ -174,8 +174,8 @@ def decoded(parent: list[int], log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit(pages: DataFrame, most: int = 2_000) -> Trees:
-    """Learn from at most ``most`` of ``pages`` (page_id, html), those with the lowest hash of both."""
-    sample = pages.where("html is not null").orderBy(F.xxhash64("page_id", "html")).limit(most).select("html")
+    """Learn from about ``most`` of ``pages`` (page_id, html), chosen by a hash of both, or all if they are fewer."""
+    sample = sampled(pages.where("html is not null"), most, "page_id", "html").select("html")
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.llm.common import table
+from cohortscope.llm.common import sampled, table
 from cohortscope.llm.letters import Letters, blocks
 
 #: First code points of scripts' ranges; what lies before the first and after a None counts as other.
@@ -66,10 +66,9 @@ class Model:
 
 
 def fit(docs: DataFrame, most: int = 20_000, least_share: float = 0.01) -> Model:
-    """Learn from ``docs`` (doc_id, text, lang): at most ``most`` of its rows with a language,
-    those with the lowest hash of id and text."""
-    sample = (docs.where("lang is not null and text is not null").orderBy(F.xxhash64("doc_id", "text")).limit(most)
-              .select("lang", "text"))
+    """Learn from ``docs`` (doc_id, text, lang): about ``most`` of its rows with a language,
+    chosen by a hash of id and text, or all if they are fewer."""
+    sample = sampled(docs.where("lang is not null and text is not null"), most, "doc_id", "text").select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, tuple[np.ndarray, np.ndarray]] = {}

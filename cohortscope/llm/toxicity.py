@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.llm.common import stored, table
+from cohortscope.llm.common import sampled, stored, table
 from cohortscope.llm.letters import Letters, blocks
 
 BITS = 20
@@ -65,13 +65,15 @@ class Model:
         return out
 
 
-def fit(labelled: DataFrame, most: int = 12_000, steps: int = 300, least_chi2: float = 15.0, rate: float = 0.5,
+def fit(docs: DataFrame, labels: DataFrame, most: int = 12_000, steps: int = 300, least_chi2: float = 15.0, rate: float = 0.5,
         ridge: float = 1e-4) -> Model:
-    """Learn from ``labelled`` (doc_id, text, toxic): at most ``most`` rows, those with the
-    lowest hash of id and text.  Only words whose number of toxic documents differs from the
+    """Learn from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic), about ``most`` of them,
+    chosen by a hash of the id, or all if they are fewer.  An id labelled more than once is toxic if any
+    label says so.  Only words whose number of toxic documents differs from the
     expected one by a chi-square of at least ``least_chi2`` carry weight."""
-    sample = stored(labelled.where("toxic is not null and text is not null")
-                    .orderBy(F.xxhash64("doc_id", "text")).limit(most).select("toxic", "text"), "labelled").repartition(8)
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen_ids = F.broadcast(sampled(known, most, "doc_id"))  # about ``most`` rows at any size
+    sample = stored(docs.where("text is not null").join(chosen_ids, "doc_id").select("toxic", "text"), "labelled").repartition(8)
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         """Labels, buckets, their sentences, and the sentences' texts, for some texts at a time."""
@@ -160,7 +162,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from labels outside a held-out fifth."""
     docs = table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labels = table(spark, folder, "labels").where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    found = scored(docs, fit(docs.join(labels, "doc_id")))
+    labels = table(spark, folder, "labels").where(~held_out)
+    found = scored(docs, fit(docs, labels))
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentence", "sentence_score")

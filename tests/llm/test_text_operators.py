@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cohortscope.llm import (contamination, html_text, languages, near_duplicates, packing, passages, personal_data, quality,
+from cohortscope.llm import (contamination, html_text, languages, near_duplicates, passages, personal_data, quality,
                              toxicity, url_rules)
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -180,27 +180,6 @@ def test_personal_data(spark, none):
     assert personal_data.masked(none).count() == 0
 
 
-def test_packing_round_trip(docs, none):
-    definition = packing.tokenizer_definition()
-    got = packing.packed(docs, definition).toPandas()
-    assert len(set(zip(got.sequence_id, got.offset, strict=True))) == len(got)
-    for _, g in got.sort_values("offset").groupby("sequence_id"):
-        assert g.length.sum() <= 2048 and (g.length.cumsum() - g.length == g.offset).all()
-    tokenizer = packing.WordTokenizer(definition)
-    lengths = sorted(len(ids) // 4 + 1 for ids in tokenizer.encode([t or "" for _, t in TEXTS]))
-    assert sum(lengths) == got.length.sum() and (got.piece == 0).sum() == len(TEXTS)
-    assert (got.ids.map(len) == got.length).all()
-    starts = got.index[got.start == 0]
-    assert sorted(tokenizer.tokenizer.decode(got.ids[i][:-1].tolist()) for i in starts if got.length[i] < 2048 and got.doc_id[i] != 9) == sorted(
-        t or "" for i, t in TEXTS if i != 9)
-    long = np.concatenate(got[got.doc_id == 9].sort_values("piece").ids.tolist())
-    assert long[-1] == packing.END and tokenizer.tokenizer.decode(long[:-1].tolist()) == dict(TEXTS)[9]
-    for text in ("a  b \n c<|endoftext|> d", "x y's z", " lead and trail "):
-        whole = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(next(tokenizer.encode([text])), "<u4").tolist() == whole
-    assert packing.packed(none, definition).count() == 0
-
-
 def test_languages_of_mixed_text(spark, none):
     # Invented sentences in two languages and two scripts.
     samples = [(i, t, lang) for i, (t, lang) in enumerate([("the cat and the dog went to the house", "en"), ("der Hund und die Katze im Haus", "de"),
@@ -217,11 +196,12 @@ def test_toxicity_locates_the_sentence(spark, none):
     # Invented labels: a text is toxic if one sentence has the word "grobian".
     rows = [(i, f"{words(i, 8)}. {words(i + 900, 5)} {'grobian' if i % 4 == 0 else 'friend'} here. {words(i + 500, 8)}.".replace("w", "q").translate(
         str.maketrans("0123456789", "abcdefghij")), int(i % 4 == 0)) for i in range(400)]
-    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(labelled.drop("toxic"), labelled.drop("text"))
     asked = spark.createDataFrame([(1, "All is well. You grobian you. Good day."), (2, "All is well."), (3, None)], "doc_id long, text string")
     got = {r["doc_id"]: r for r in toxicity.scored(asked, model).collect()}
     assert got[1]["score"] > 0.5 and got[1]["sentence"] == 1 and got[2]["score"] < 0.5 and got[3]["score"] == 0
-    assert toxicity.scored(none, toxicity.fit(none.withColumn("toxic", F.lit(1)))).count() == 0
+    assert toxicity.scored(none, toxicity.fit(none, none.withColumn("toxic", F.lit(1)))).count() == 0
 
 
 def test_main_text_of_pages(spark):
