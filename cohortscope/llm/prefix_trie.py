@@ -18,7 +18,7 @@ from itertools import groupby, islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -169,11 +169,10 @@ def grown(shard: int, rows: Iterator[tuple[int, str, list[int]]], cuts: Skeleton
         yield from close(True)
 
 
-def reduced(parts: pd.DataFrame, cuts: Skeleton) -> pd.DataFrame:
+def reduced(parts: list[Row], cuts: Skeleton) -> list[tuple]:
     """The skeleton's nodes from their summed parts, deepest first, each added to the one above it."""
-    columns = ["conv_id", "parent_conv_id", *COUNTS]
-    found = {(r.begins, r.depth): r for r in parts.itertuples(index=False)}
-    sums = {key: [int(r.n_children), int(r.n_leaves), int(r.saved_tokens)] for key, r in found.items()}
+    found = {(r.begins, r.depth): r for r in parts}
+    sums = {key: [r.n_children, r.n_leaves, r.saved_tokens] for key, r in found.items()}
     rows = []
     for key in sorted(found, key=lambda k: -k[1]):
         (begins, depth), r, (children, leaves, saved) = key, found[key], sums[key]
@@ -184,7 +183,7 @@ def reduced(parts: pd.DataFrame, cuts: Skeleton) -> pd.DataFrame:
             sums[above] = [a + b for a, b in zip(sums[above], (1, leaves, saved), strict=True)]
             parent = found[above].conv_id
         rows.append((begins, depth, r.conv_id, parent, r.n_convs, children, leaves, saved))
-    return pd.DataFrame(rows, columns=["begins", "depth", *columns])
+    return rows
 
 
 def trie(turns: DataFrame, conversations: DataFrame | None = None, shard: int = SHARD) -> DataFrame:
@@ -229,7 +228,7 @@ def trie(turns: DataFrame, conversations: DataFrame | None = None, shard: int =
     parts = made.where("size is not null").groupBy("begins", "depth").agg(
         F.min("conv_id").alias("conv_id"), F.max("size").alias("size"), *[F.sum(c).alias(c) for c in COUNTS])
     # At most one path for each cut between shards.
-    core = spark.createDataFrame(reduced(parts.toPandas(), cuts),
+    core = spark.createDataFrame(reduced(parts.collect(), cuts),
                                  f"begins int, depth long, conv_id long, parent_conv_id long, {', '.join(f'{c} long' for c in COUNTS)}")
     core = core.join(ends, ["begins", "depth"], "left").withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
     off = made.where("size is null and ids is null")
