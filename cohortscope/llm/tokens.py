@@ -82,6 +82,39 @@ class ByteTokens:
     def ids(self, text: str) -> np.ndarray:
         return self._encoding.encode_to_numpy(text, disallowed_special=())
 
+    def all_ids(self, texts: list[str]) -> list[list[int]]:
+        return list(map(self._encoding.encode_ordinary, texts))
+
+    @cached_property
+    def spelling(self) -> Spelling:
+        return Spelling([t for t, _ in sorted(self.bytes.items(), key=lambda x: x[1])])
+
+
+class Spelling:
+    """The tokens' bytes: id i has ``length[i]`` of them from ``first[i]`` on in ``bytes``."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.length = np.array(list(map(len, tokens)), dtype=np.int64)
+        self.first = np.cumsum(self.length) - self.length
+        self.bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+
+
+class PieceTokens:
+    """A sentence-piece model, which reads each text as if a space stood before it."""
+
+    def __init__(self, model: bytes):
+        import sentencepiece
+
+        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
+
+    def all_ids(self, texts: list[str]) -> list[list[int]]:
+        return self.model.encode(texts, num_threads=1)
+
+    @cached_property
+    def spelling(self) -> Spelling:
+        pieces = [(self.model.id_to_piece(i), self.model.is_byte(i)) for i in range(self.model.get_piece_size())]
+        return Spelling([bytes([int(p[3:5], 16)]) if is_byte else p.replace("\u2581", " ").encode() for p, is_byte in pieces])
+
 
 class WordTokens:
     """A tokenizer file whose tokens mark the ends of words; lower case, white space dropped.
@@ -162,16 +195,20 @@ def _token_bytes(token: str) -> bytes:
     return bytes(map(_BYTE_OF.__getitem__, token))
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The text of a tokenizer file in ``folder`` (by default the folder in TOKENIZER_DIR)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer file in ``folder`` (by default the folder in TOKENIZER_DIR)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    return tokenizer_bytes(name, folder).decode()
+
+
 _MADE: dict[tuple, object] = {}
 
 
-def once[T](make: Callable[[str], T], definition: str) -> T:
+def once[T, D: (str, bytes)](make: Callable[[D], T], definition: D) -> T:
     """``make(definition)``, made once for as long as the Python worker lasts."""
     key = (make, hash(definition))
     if key not in _MADE:
