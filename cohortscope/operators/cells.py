@@ -22,10 +22,11 @@ def melt_cells(rows: DataFrame, keep: Sequence[str], layout: MatrixLayout | None
 
     ``feature_id`` (the header name) is added when ``layout`` is given.  Without
     ``raw`` the cells are parsed inside the array first and only doubles are
-    exploded, which keeps the strings out of everything downstream.
+    exploded, which keeps the strings out of everything downstream; cells that are
+    numbers already stay as they are.
     """
     if not with_raw:
-        parsed = F.transform("cells", finite_decimal)
+        parsed = "cells" if dict(rows.dtypes)["cells"] == "array<double>" else F.transform("cells", finite_decimal)
         out = rows.select(*keep, F.posexplode(parsed).alias("_i", "value"))
     else:
         out = rows.select(*keep, F.posexplode("cells").alias("_i", "raw"))

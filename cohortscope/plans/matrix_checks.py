@@ -198,9 +198,13 @@ def feature_arm_summary(spark: SparkSession, folder: str) -> DataFrame:
 def reference_pool_batch_drift(spark: SparkSession, folder: str,
                                reference: str = REFERENCE_SUBJECT) -> DataFrame:
     """Mean measured value of the pooled reference sample per batch, and its drift
-    from the sample's overall mean.  Per-row sums use array functions, so the
-    reference rows are never melted."""
-    _, rows = _data(spark, folder)
+    from the sample's overall mean."""
+    return batch_drift(_data(spark, folder)[1], reference)
+
+
+def batch_drift(rows: DataFrame, reference: str = REFERENCE_SUBJECT) -> DataFrame:
+    """The reference sample's values in each batch of ``rows``.  Per-row sums use array
+    functions, so the reference rows are never melted."""
     values = F.transform("cells", finite_decimal)
     per_row = rows.where(F.col("subject_id") == reference).select(
         "batch_id", values.alias("v")).select(

@@ -545,3 +545,105 @@ CLUSTER_OVERLAP_PAIRS = _with(_GENE_SETS) + """
 SELECT set_a, set_b, shared, shared / (sa.size + sb.size - shared) AS jaccard
 FROM shared JOIN sizes sa ON sa.set_id = set_a JOIN sizes sb ON sb.set_id = set_b
 WHERE shared / (sa.size + sb.size - shared) >= 0.5"""
+
+BATCH_ADJUSTED_REPORT = _with(_DATA_ROWS, _MEMBERS, f"""
+pool AS (
+    SELECT batch_id, {_VALUE} AS value
+    FROM (SELECT batch_id, unnest(cells) AS raw FROM data_rows WHERE subject_id = 'REF_POOL')
+),
+drifts AS (
+    SELECT batch_id, avg(value) - (SELECT avg(value) FROM pool) AS drift FROM pool GROUP BY batch_id
+),
+obs AS (
+    SELECT set_id, subject_id, diagnosis, {_ALLOW_ARMS} AS arm, coalesce(sum((value - drift) * weight), 0) AS score
+    FROM (SELECT subject_id, diagnosis, position, {_VALUE} AS value, drift
+          FROM (SELECT subject_id, diagnosis, coalesce(drift, 0) AS drift, unnest(cells) AS raw,
+                       generate_subscripts(cells, 1) + 1 AS position
+                FROM data_rows LEFT JOIN drifts USING (batch_id) WHERE diagnosis IN ('1', '4', '5')))
+    JOIN members USING (position)
+    GROUP BY set_id, subject_id, diagnosis
+)""", _report()) + f"\nSELECT {_REPORT_COLUMNS} FROM report"
+
+SUBJECT_CLUSTER_ZSCORES = _with(_DATA_ROWS, _MEMBERS, _kept("'any'")) + """,
+controls AS (
+    SELECT set_id, avg(score) AS mean, stddev_pop(score) AS std FROM obs WHERE diagnosis = '1' GROUP BY set_id
+)
+SELECT subject_id, diagnosis, set_id, score,
+       CASE WHEN std > 1e-13 * abs(mean) THEN (score - mean) / std END AS z_score
+FROM obs LEFT JOIN controls USING (set_id)"""
+
+CLUSTER_PROGRESSION_CHANGES = _with(_DATA_ROWS, _MEMBERS, f"""
+staged AS (
+    SELECT *, CASE diagnosis WHEN '1' THEN 0 WHEN '2' THEN 1 WHEN '3' THEN 1 ELSE 2 END AS stage
+    FROM data_rows WHERE diagnosis IN ('1', '2', '3', '4', '5')
+),
+ends AS (
+    SELECT subject_id, min(run_at) AS first_run, max(run_at) AS last_run,
+           arg_min(stage, (run_at, loaded_at, batch_id)) AS before, arg_max(stage, (run_at, loaded_at, batch_id)) AS after,
+           arg_min(cells, (run_at, loaded_at, batch_id)) AS old, arg_max(cells, (run_at, loaded_at, batch_id)) AS new
+    FROM staged GROUP BY subject_id HAVING first_run <> last_run
+),
+courses AS (
+    SELECT *, CASE WHEN after > before THEN 'advanced' WHEN after < before THEN 'reverted' ELSE 'stable' END AS course FROM ends
+),
+changes AS (
+    SELECT o.subject_id, o.course, o.position, coalesce(n.value - o.value, 0) AS change
+    FROM (SELECT *, {_VALUE} AS value FROM (SELECT subject_id, course, unnest(old) AS raw, generate_subscripts(old, 1) + 1 AS position FROM courses)) o
+    JOIN (SELECT *, {_VALUE} AS value FROM (SELECT subject_id, unnest(new) AS raw, generate_subscripts(new, 1) + 1 AS position FROM courses)) n
+    USING (subject_id, position)
+),
+scores AS (
+    SELECT set_id, course, subject_id, sum(change * weight) AS score FROM changes JOIN members USING (position) GROUP BY ALL
+)""") + """
+SELECT set_id, course, count(*) AS n_subjects, avg(score) AS mean_change, stddev_pop(score) AS std_change,
+       CASE WHEN stddev_pop(score) > 1e-13 * abs(avg(score)) THEN avg(score) * sqrt(count(*)) / stddev_pop(score) END AS t_score
+FROM scores GROUP BY set_id, course"""
+
+PROFILE_OUTLIER_REPORT = _with(_DATA_ROWS, f"""
+numbered AS (SELECT *, row_number() OVER () AS row FROM data_rows),
+values_of AS (
+    SELECT row, position, {_VALUE} AS value
+    FROM (SELECT row, unnest(cells) AS raw, generate_subscripts(cells, 1) + 1 AS position FROM numbered)
+),
+averages AS (SELECT position, avg(value) AS average FROM values_of GROUP BY position),
+compared AS (
+    SELECT row, count(value) AS n_values,
+           CASE WHEN min(value) < max(value) AND min(average) FILTER (WHERE value IS NOT NULL) < max(average) FILTER (WHERE value IS NOT NULL)
+                THEN corr(value, average) END AS correlation
+    FROM values_of JOIN averages USING (position) GROUP BY row
+)""") + """
+SELECT subject_id, diagnosis, batch_id, run_at, n_values, correlation,
+       (correlation - avg(correlation) OVER ()) / nullif(stddev_pop(correlation) OVER (), 0) AS deviation
+FROM numbered JOIN compared USING (row)"""
+
+CLUSTER_ENRICHMENT_SCORES = f"""
+WITH gene_scores AS ({FEATURE_T_SCORES}),
+ranked AS (
+    SELECT position, feature_id, t_score, row_number() OVER (ORDER BY t_score DESC, position) AS rank
+    FROM gene_scores WHERE t_score IS NOT NULL
+),
+hits AS (
+    SELECT DISTINCT cluster_id AS set_id, rank, feature_id, abs(t_score) AS size
+    FROM (SELECT cluster_id, unnest(string_split(subunits, ';')) AS member FROM gene_clusters) JOIN ranked ON feature_id = member
+),
+sizes AS (SELECT set_id, count(*) AS n_hits, sum(size) AS total, (SELECT count(*) FROM ranked) - count(*) AS n_others FROM hits GROUP BY set_id),
+steps AS (  -- the running sum at every rank, for every cluster
+    SELECT s.set_id, r.rank, h.rank IS NOT NULL AS hit, r.feature_id,
+           sum(CASE WHEN h.rank IS NOT NULL THEN h.size / nullif(total, 0) ELSE -1 / nullif(n_others, 0) END)
+               OVER (PARTITION BY s.set_id ORDER BY r.rank) AS value
+    FROM sizes s CROSS JOIN ranked r LEFT JOIN hits h ON h.set_id = s.set_id AND h.rank = r.rank
+),
+peaks AS (
+    SELECT set_id, max(value) AS high, min(value) AS low FROM steps GROUP BY set_id
+),
+found AS (
+    SELECT set_id, CASE WHEN high >= -low - 1e-12 THEN high ELSE low END AS score FROM peaks
+),
+places AS (
+    SELECT set_id, score, min(rank) AS place FROM steps JOIN found USING (set_id) WHERE abs(value - score) <= 1e-12 GROUP BY set_id, score
+)
+SELECT set_id, n_hits, CASE WHEN total > 0 AND n_others > 0 THEN score END AS enrichment_score,
+       CASE WHEN total > 0 AND n_others > 0 THEN
+           (SELECT list(feature_id ORDER BY rank) FROM hits h
+            WHERE h.set_id = s.set_id AND CASE WHEN score > 0 THEN h.rank <= place ELSE h.rank > place END) END AS leading_edge
+FROM sizes s LEFT JOIN places USING (set_id)"""
