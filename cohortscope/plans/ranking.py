@@ -53,6 +53,11 @@ def top_cluster_reports(spark: SparkSession, folder: str, k: int = 10) -> DataFr
     return cluster_ranking(load_inputs(spark, folder)).top(k).select(*REPORT_COLUMNS, "rank")
 
 
+def rank_clusters_from_csv(spark: SparkSession, matrix_path: str, catalogue_path: str, k: int = 10) -> DataFrame:
+    """The k clusters most raised in cases with all seven statistics, from the two original files."""
+    return top_cluster_reports(spark, (matrix_path, catalogue_path), k).select("rank", *REPORT_COLUMNS)
+
+
 def rank_clusters_top_ks(spark: SparkSession, folder: str, ks: Sequence[int]) -> dict[int, DataFrame]:
     """Several top-k answers from one scoring pass."""
     ranking = cluster_ranking(load_inputs(spark, folder))

@@ -1,8 +1,9 @@
 """Reading the study's original comma-separated files.
 
-* The expression file is read as text and split on commas: it can be tens of
-  thousands of columns wide, past the CSV reader's column limit, and its gene IDs
-  may repeat, which the CSV reader would rename.  The file's first line is its
+* The expression file is read as text and split on commas outside quotes: it can
+  be tens of thousands of columns wide, past the CSV reader's column limit, and its
+  gene IDs may repeat, which the CSV reader would rename.  Quotes inside quoted fields
+  are doubled; a field can't hold a line break.  The file's first line is its
   header; every line equal to it (repeated header lines) is dropped.
 * The catalogue is read with the CSV reader, quotes honoured, and its ID and
   member list are taken by position (columns 0 and 4).
@@ -13,16 +14,29 @@ Both return the library's table layouts, so every job runs on them unchanged
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortscope.operators.rows import LEADING_LABELS
 from cohortscope.sources.tables import CATALOGUE_SCHEMA, Inputs, MATRIX_SCHEMA
 
 
+# One field with the comma after it.  Nothing is tried twice, however long the field.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+
+
 def _split_lines(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.text(path)
     # The last field keeps no trailing whitespace or carriage return.
-    return lines.select(F.split(F.regexp_replace("value", r"\s+$", ""), ",", -1).alias("fields"))
+    line = F.regexp_replace("value", r"\s+$", "")
+
+    def unquoted(field):
+        return F.when(field.startswith('"'), F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))).otherwise(field)
+
+    # Lines without quotes, nearly all, are just split.
+    quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), F.lit(1)), unquoted)
+    return spark.read.text(path).select(F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1)).alias("fields"))
 
 
 def read_matrix_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -33,11 +47,13 @@ def read_matrix_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     wherever it occurs.  Batch and time columns are null for such files.
     """
     fields = _split_lines(spark, path)
-    file = spark.read.text(path).select(F.input_file_name().alias("name")).agg(F.min("name")).first()[0]
-    first = _split_lines(spark, file).first() if file else None
+    files = sorted(spark.read.text(path).inputFiles())  # as URIs, in which spaces and others are escaped
+    first = _split_lines(spark, unquote(files[0])).first() if files else None
     if first is None:
         raise ValueError(f"no lines in {path}")
     names = list(first["fields"])
+    if tuple(names[:2]) != LEADING_LABELS:
+        raise ValueError(f"{path} must start with a header line with {', '.join(LEADING_LABELS)}; got {names[:2]}")
     header = spark.createDataFrame(list(enumerate(names)), "position int, name string")
     body = fields.where(~F.col("fields").eqNullSafe(F.lit(names)))
     matrix = body.select(
