@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +48,29 @@ def sampled(rows: DataFrame, most: int, *keys: str) -> DataFrame:
     return rows if n <= most else rows.where(F.pmod(F.xxhash64(*keys), F.lit(steps)) < most * steps // n)
 
 
+def rows_found(docs: DataFrame, found: DataFrame, how: str, **keys: Column) -> DataFrame:
+    """``docs`` with ("left_semi") or without ("left_anti") the rows whose ``keys`` are among ``found``'s columns of those names.
+
+    The columns get names that no table has, so ``docs`` may have any columns.
+    """
+    names = {c: f"{c}_{uuid.uuid4().hex}" for c in keys}
+    side = found.select(*[F.col(c).alias(names[c]) for c in keys]).distinct()
+    return docs.join(side, reduce(and_, [value.eqNullSafe(F.col(names[c])) for c, value in keys.items()]), how)
+
+
+@contextmanager
+def settings(spark: SparkSession, **values: str) -> Iterator[None]:
+    """Spark SQL settings, with ``__`` for dots, for the jobs that run inside."""
+    before = {k.replace("__", "."): spark.conf.get(k.replace("__", "."), None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k.replace("__", "."), v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often it is used."""
     return F.transform(F.array(value), body)[0]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.llm.common import let, table
+from cohortscope.llm.common import let, rows_found, table
 from cohortscope.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_bounded
 
 WINDOW = 10
@@ -88,17 +88,21 @@ def contamination(docs: DataFrame, items: DataFrame, most_broadcast: int = DEFAU
     split = keyed.select("doc_id", "row_key", plain_words(F.col("text")).alias("words"))
 
     spans = []
+    def around(f: Column) -> Column:
+        """A fingerprint with the words of all windows that hold its run, so that no row carries a whole text."""
+        first, last = F.greatest(f["p"] - REACH, F.lit(0)), F.least(f["p"], F.size("words") - WINDOW)
+        return F.struct(f["v"].alias("v"), first.alias("first"), F.slice("words", first + 1, last - first + WINDOW).alias("near"))
+
     for block in _blocks(prints, "v", most_broadcast):
-        near = (split.select("doc_id", "row_key", "words", F.explode(fingerprints(F.col("words"))).alias("f"))
-                .select("doc_id", "row_key", "words", F.col("f.v").alias("v"), F.col("f.p").alias("p")).join(block, "v"))
-        first, last = F.greatest(F.col("p") - REACH, F.lit(0)), F.least(F.col("p"), F.size("words") - WINDOW)
-        spans.append(near.select("doc_id", "row_key", "words", F.explode(F.sequence(first, last)).alias("s"))
-                     .select("doc_id", "row_key", "s", F.lit(WINDOW).alias("n"), _window(F.col("words"), F.col("s")).alias("window")))
+        near = split.select("doc_id", "row_key", F.explode(F.transform(fingerprints(F.col("words")), around)).alias("f")).select("doc_id", "row_key", "f.*")
+        spans.append(near.join(block, "v").withColumn("i", F.explode(F.sequence(F.lit(0), F.size("near") - WINDOW)))
+                     .select("doc_id", "row_key", (F.col("first") + F.col("i")).alias("s"), F.lit(WINDOW).alias("n"),
+                             _window(F.col("near"), F.col("i")).alias("window")))
     short = items.where(n.between(1, WINDOW - 1)).select(n.alias("n"), F.array_join("words", " ").alias("window")).distinct()
     for length in sorted(r["n"] for r in short.select("n").distinct().collect()):
-        starts = F.sequence(F.lit(0), F.size("words") - length)
-        runs = (split.where(F.size("words") >= length).select("doc_id", "row_key", "words", F.explode(starts).alias("s"))
-                .select("doc_id", "row_key", "s", F.lit(length).alias("n"), _window(F.col("words"), F.col("s"), length).alias("window")))
+        every = F.transform(F.sequence(F.lit(0), F.size("words") - length), lambda s: F.struct(
+            s.alias("s"), F.lit(length).alias("n"), _window(F.col("words"), s, length).alias("window")))
+        runs = split.where(F.size("words") >= length).select("doc_id", "row_key", F.explode(every).alias("run")).select("doc_id", "row_key", "run.*")
         spans.append(runs.join(broadcast_bounded(short.where(F.col("n") == length).select("window")), "window", "left_semi")
                      .select("doc_id", "row_key", "s", "n", "window"))
     found = spans[0]
@@ -123,7 +127,5 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that share no window with ``items``, unchanged."""
-    out = (contamination(docs, items).where("contaminated")
-           .select(F.col("doc_id").alias("id"), "row_key").distinct())
     key = F.xxhash64(docs["doc_id"], docs["text"])
-    return docs.join(out, (key == F.col("row_key")) & docs["doc_id"].eqNullSafe(F.col("id")), "left_anti")
+    return rows_found(docs, contamination(docs, items).where("contaminated"), "left_anti", row_key=key, doc_id=docs["doc_id"])

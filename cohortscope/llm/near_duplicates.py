@@ -17,6 +17,7 @@ connected already isn't compared again, so a group of copies takes about one com
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.llm.common import Words, mixed, slices, stored, table
+from cohortscope.llm.common import Words, mixed, rows_found, settings, slices, stored, table
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -316,6 +317,21 @@ def components(edges: DataFrame) -> DataFrame:
         roots = new.select("node", "root")
 
 
+def neighbourhoods(members: DataFrame) -> DataFrame:
+    """``node`` and ``root`` for all nodes of ``members`` (node, band) that share a band, directly or through others.
+
+    Nodes are first linked to one neighbour each.  Only what links the groups found so is looked at again.
+    """
+    shared = members.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
+    near = stored(members.join(shared, "band").where("node != a").groupBy("a", F.col("node").alias("b")).agg(F.lit(1)).select("a", "b"), "near")
+    groups = components(near.groupBy("b").agg(F.min("a").alias("a")))
+    a, b = (groups.select(F.col("node").alias(x), F.col("root").alias(f"of_{x}")) for x in "ab")
+    between = stored(near.join(b, "b").where("a != of_b").join(a, "a").where("of_a != of_b").select(
+        F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct(), "between")
+    above = components(between).select(F.col("node").alias("root"), F.col("root").alias("top"))
+    return stored(groups.join(above, "root", "left").select("node", F.coalesce("top", "root").alias("root")), "hoods")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (doc_id, text) its node and class.
 
@@ -326,12 +342,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", _node(F.col("text")).alias("node")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     frequent = frequencies(rows)
     signed = stored(signatures(rows, frequent).groupBy("node").agg(F.first("bands").alias("bands")), "signatures")
-    members = signed.select("node", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
-    hoods = components(members.join(shared, "band").where("node != a").select("a", F.col("node").alias("b")).distinct())
-    bands = hoods.join(signed, "node").withColumnRenamed("root", "hood")
-    texts = rows.join(hoods, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")).join(bands, "node")
-    roots = components(links(stored(texts, "texts"), frequent))
+    hoods = neighbourhoods(signed.select("node", F.explode("bands").alias("band")))
+    # Most texts have no neighbours.  A filter of those that have keeps the others from being moved.
+    with settings(docs.sparkSession, spark__sql__optimizer__runtime__bloomFilter__enabled="true",
+                  spark__sql__optimizer__runtime__bloomFilter__applicationSideScanSizeThreshold="0",
+                  spark__sql__optimizer__runtime__bloomFilter__creationSideThreshold="100GB"):
+        texts = (rows.join(hoods.where(F.col("node") > F.lit(b"")), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+                 .join(hoods.join(signed, "node").withColumnRenamed("root", "hood"), "node"))
+        texts = stored(texts, "texts")
+    roots = components(links(texts, frequent))
     of = (docs.select("doc_id", _node(F.col("text")).alias("node"), F.col("text").rlike(r"[^\x20\x09-\x0D]").alias("some"))
           .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     of = stored(of, "classes")
@@ -349,9 +368,10 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class, unchanged; null and blank texts all stay."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("id"), F.col("node").alias("of")).distinct()
-    keyed = docs.withColumn("node_of_text", _node(docs["text"]))
+    kept = near_duplicates(docs).where("kept")
+    node = f"node_{uuid.uuid4().hex}"
+    keyed = docs.withColumn(node, _node(docs["text"]))
     blank = docs.where(~F.coalesce(docs["text"].rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
-    some = keyed.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    found = some.join(kept, some["doc_id"].eqNullSafe(F.col("id")) & (some["node_of_text"] == F.col("of")), "left_semi")
-    return found.dropDuplicates(["doc_id", "node_of_text"]).drop("node_of_text").unionByName(blank)
+    some = keyed.where(docs["text"].rlike(r"[^\x20\x09-\x0D]"))
+    found = rows_found(some, kept, "left_semi", node=some[node], doc_id=some["doc_id"])
+    return found.dropDuplicates(["doc_id", node]).drop(node).unionByName(blank)

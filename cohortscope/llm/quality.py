@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortscope.llm.common import WORD, let, stored, table
+from cohortscope.llm.common import WORD, let, rows_found, stored, table
 
 WINDOW = 5
 #: The statistics of a text, each with the least standard deviation that a group is given:
@@ -197,6 +197,5 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_rejected(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, unchanged."""
-    out = judged(docs).where(~F.col("kept")).select(F.col("doc_id").alias("id"), "row_key").distinct()
     key = F.xxhash64(docs["doc_id"], docs["text"], docs["lang"], docs["source"])
-    return docs.join(out, (key == F.col("row_key")) & docs["doc_id"].eqNullSafe(F.col("id")), "left_anti")
+    return rows_found(docs, judged(docs).where(~F.col("kept")), "left_anti", row_key=key, doc_id=docs["doc_id"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -215,7 +216,24 @@ def test_main_text_of_pages(spark):
 
 def test_pipeline_stages_keep_the_columns(spark, docs, scratch):
     spark.createDataFrame([(1, words(8, 30))], "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    # Names that the operators use for columns of their own.
+    docs = docs.selectExpr("*", "1 as id", "'x' as row_key", "2 as of", "'y' as node_of_text", "3 as node", "4 as kept")
+    columns = docs.columns
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, scratch)
-        assert docs.columns == [c.split()[0] for c in DOCS.split(", ")]
+        assert docs.columns == columns
     assert {r["doc_id"] for r in docs.collect()} == {5, 9, 12, None}
+
+
+def test_contamination_takes_time_in_proportion_to_a_text(spark):
+    # Invented: the same passage at the end of texts of 40,000 and 640,000 words.
+    passage = " ".join(f"p{i}" for i in range(12))
+    items = spark.createDataFrame([("a", passage), ("b", "w1 w2 w3")], "item_id string, text string")
+    seconds = []
+    for n in (40_000, 640_000):
+        docs = spark.createDataFrame([(1, f"{words(n, n)} {passage}")], "doc_id long, text string")
+        start = time.perf_counter()
+        row = contamination.contamination(docs, items).first()
+        seconds.append(time.perf_counter() - start)
+        assert row["n_words"] == n + 12 and row["n_hit"] >= 12
+    assert seconds[1] < 40 * max(seconds[0], 1)
