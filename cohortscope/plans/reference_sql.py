@@ -647,3 +647,33 @@ SELECT set_id, n_hits, CASE WHEN total > 0 AND n_others > 0 THEN score END AS en
            (SELECT list(feature_id ORDER BY rank) FROM hits h
             WHERE h.set_id = s.set_id AND CASE WHEN score > 0 THEN h.rank <= place ELSE h.rank > place END) END AS leading_edge
 FROM sizes s LEFT JOIN places USING (set_id)"""
+
+# Every observation's score without every name, written out (a brute-force statement of the job).
+CLUSTER_DRIVER_GENES = _with(_DATA_ROWS, f"""
+listed AS (
+    SELECT cluster_id AS set_id, name AS feature_id, position, count(*) AS weight
+    FROM (SELECT cluster_id, unnest(string_split(subunits, ';')) AS member FROM gene_clusters)
+    JOIN matrix_header ON name = member AND position >= 2 GROUP BY ALL
+),
+parts AS (
+    SELECT set_id, feature_id, subject_id, diagnosis, {_ALLOW_ARMS} AS arm, sum(coalesce({_VALUE}, 0) * weight) AS part
+    FROM (SELECT subject_id, diagnosis, unnest(cells) AS raw, generate_subscripts(cells, 1) + 1 AS position
+          FROM data_rows WHERE diagnosis IN ('1', '4', '5'))
+    JOIN listed USING (position) GROUP BY ALL
+),
+obs AS (
+    SELECT *, sum(part) OVER one AS score, count(*) OVER one AS n_names FROM parts WINDOW one AS (PARTITION BY set_id, subject_id, diagnosis)
+),
+compared AS (
+    SELECT set_id, feature_id, min(n_names) AS n_names,
+           avg(score) FILTER (WHERE arm = 'case') AS a, avg(score) FILTER (WHERE arm = 'control') AS b,
+           sqrt(var_pop(score) FILTER (WHERE arm = 'case') / count(*) FILTER (WHERE arm = 'case')
+                + var_pop(score) FILTER (WHERE arm = 'control') / count(*) FILTER (WHERE arm = 'control')) AS root,
+           avg(score - part) FILTER (WHERE arm = 'case') AS c, avg(score - part) FILTER (WHERE arm = 'control') AS d,
+           sqrt(var_pop(score - part) FILTER (WHERE arm = 'case') / count(*) FILTER (WHERE arm = 'case')
+                + var_pop(score - part) FILTER (WHERE arm = 'control') / count(*) FILTER (WHERE arm = 'control')) AS rest
+    FROM obs GROUP BY set_id, feature_id
+)""") + """
+SELECT set_id, feature_id, CASE WHEN root > 1e-13 * (abs(a) + abs(b)) THEN (a - b) / root END AS t_score,
+       CASE WHEN n_names > 1 AND rest > 1e-13 * (abs(c) + abs(d)) THEN (c - d) / rest END AS t_without
+FROM compared"""
