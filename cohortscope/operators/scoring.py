@@ -27,12 +27,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortscope.operators.cells import melt_cells
 from cohortscope.operators.sizing import DEFAULT_BROADCAST_ROWS, spread
-from cohortscope.sources.sinks import written
 
 OBSERVATION_KEYS = ("subject_id", "diagnosis")
 
@@ -77,18 +76,21 @@ def _sum_scores(rows: DataFrame, side: DataFrame, keys: Sequence[str],
         "strict_score", F.when(F.col("missing_cells") == 0, F.col("score")))
 
 
-def hot_observations(keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Observations holding more than 1 / (HOT_SHARE * cores) of the rows.
+def hot_observations(keyed: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Observations holding more than 1 / (HOT_SHARE * cores) of the rows, or None without any.
 
-    ``keyed`` only needs the key columns, so this reads two narrow columns.  At
-    most HOT_SHARE * cores observations can pass the threshold, which bounds the
-    (stored) result and makes it safe to broadcast.
+    ``keyed`` only needs the key columns, so this reads two narrow columns, once.  At
+    most HOT_SHARE * cores observations can pass the threshold, so only as many of the
+    largest come to the driver, and the result is safe to broadcast.
     """
-    cores = keyed.sparkSession.sparkContext.defaultParallelism
-    total = keyed.count()
-    threshold = max(1, total // (HOT_SHARE * cores))
-    hot = keyed.groupBy(*keys).count().where(F.col("count") > F.lit(threshold)).select(*keys)
-    return written(keyed.sparkSession, hot, "hot_observations")
+    spark = keyed.sparkSession
+    most = HOT_SHARE * spark.sparkContext.defaultParallelism
+    rows = Observation()
+    largest = (keyed.observe(rows, F.count(F.lit(1)).alias("total")).groupBy(*keys).count()
+               .orderBy(F.col("count").desc()).limit(most).collect())
+    threshold = max(1, rows.get["total"] // most) if largest else 0
+    hot = [tuple(r[k] for k in keys) for r in largest if r["count"] > threshold]
+    return spark.createDataFrame(hot, keyed.select(*keys).schema) if hot else None
 
 
 def colocation_pays(width: int, n_sets: int) -> bool:
@@ -126,7 +128,7 @@ def split_by_observation(rows: DataFrame, keys: Sequence[str],
     bounded by ``HOT_SHARE`` times the cores.
     """
     hot = hot_observations(key_source.select(*keys), keys)
-    if hot.count() == 0:
+    if hot is None:
         return rows.repartition(*keys), None
     cold = rows.join(F.broadcast(hot), list(keys), "left_anti").repartition(*keys)
     return cold, spread(rows.join(F.broadcast(hot), list(keys), "left_semi"))
