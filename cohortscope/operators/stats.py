@@ -73,8 +73,27 @@ def with_t_score(stats: DataFrame) -> DataFrame:
 def t_report(scores: DataFrame, group_keys: Sequence[str] = ("set_id",),
              score: str = "score") -> DataFrame:
     """t with both arms' means, counts and population standard deviations."""
-    stats = with_t_score(arm_statistics(scores, group_keys, score))
-    return stats.select(
+    return report_of(arm_statistics(scores, group_keys, score), group_keys)
+
+
+def merged_report(parts: DataFrame, group_keys: Sequence[str] = ("set_id",)) -> DataFrame:
+    """The t report from :func:`arm_statistics` of parts of the observations.
+
+    An arm's variance is the parts' variances and the spread of their means around the arm's mean,
+    so nothing cancels.
+    """
+    group, arms = Window.partitionBy(*group_keys), (CASE, CONTROL)
+    means = {f"_mean_{a}": F.try_divide(F.sum(F.col(f"n_{a}") * F.col(f"mean_{a}")).over(group), F.sum(f"n_{a}").over(group)) for a in arms}
+    stats = parts.withColumns(means).groupBy(*group_keys).agg(*[column for a in arms for column in (
+        F.sum(f"n_{a}").alias(f"n_{a}"), F.first(f"_mean_{a}").alias(f"mean_{a}"),
+        F.try_divide(F.sum(F.col(f"n_{a}") * (F.col(f"var_{a}") + F.pow(F.col(f"mean_{a}") - F.col(f"_mean_{a}"), 2))),
+                     F.sum(f"n_{a}")).alias(f"var_{a}"))])
+    return report_of(stats, group_keys)
+
+
+def report_of(statistics: DataFrame, group_keys: Sequence[str]) -> DataFrame:
+    """t with means, counts and deviations from whole arms' :func:`arm_statistics`."""
+    return with_t_score(statistics).select(
         *group_keys, "t_score", "mean_case", "mean_control",
         F.col("n_case").cast("bigint").alias("n_case"),
         F.col("n_control").cast("bigint").alias("n_control"),

@@ -5,7 +5,8 @@ has consumed (its mark) tells the next run where to start.  Rows loaded exactly
 the mark, or without a load time, may arrive after it; each run therefore stores how
 often it has seen each of those, and the next one takes only further copies.  State
 lives in a :class:`~cohortscope.sources.store.VersionedTable`, so a rerun with no new
-rows commits nothing and a failed run leaves the previous version current.
+rows commits nothing and a failed run leaves the previous version current.  Scores and
+profiles are split by subject, and a run rewrites only the buckets of the subjects it meets.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.cohorts import CASE, CONTROL
 from cohortscope.operators.rows import data_rows, latest_rows
-from cohortscope.operators.stats import MOMENT_COLUMNS, REPORT_COLUMNS, t_report
-from cohortscope.plans.common import scored_observations
+from cohortscope.operators.stats import MOMENT_COLUMNS, REPORT_COLUMNS, arm_statistics, merged_report, t_report
+from cohortscope.plans.common import allow_list_arms, rows_in_arms, scored_observations
 from cohortscope.session import run_folder
-from cohortscope.sources.store import Version, VersionedTable
+from cohortscope.sources.store import Version, VersionedTable, bucket_of, buckets_in
 from cohortscope.sources.tables import MATRIX_COLUMNS, Inputs, load_inputs
 
 OBS_KEYS = ("set_id", "subject_id", "diagnosis")
@@ -66,22 +67,23 @@ def next_mark(rows: DataFrame, current: Version | None) -> tuple[bool, int | Non
 
 
 def fold_partial_scores(store: VersionedTable, base: Version | None, version: int,
-                        partial: DataFrame, mark: int | None,
+                        partial: DataFrame, touched: list[int], mark: int | None,
                         group_keys: tuple[str, ...] = ("set_id",),
                         with_report: bool = False, seen: DataFrame | None = None) -> Version:
     """Fold new rows' partial observation scores into the stored scores and moments.
 
-    One full outer join of the stored scores with the partial sums gives every
-    observation's new score next to its old one; it is written once as the new
-    score table.  The moments then change only by the touched observations: with
+    ``touched``: the buckets that the new rows' subjects fall into.  Only the stored
+    scores of those are joined with the partial sums, which gives every
+    observation's new score next to its old one, and written as the buckets' new
+    scores.  The moments then change only by the touched observations: with
     old score s (absent for a new observation) and new score x, each arm gains
     n + [s absent], sum + (x - s) and sumsq + (x^2 - s^2).  With ``with_report``
-    the version also carries the t report of its scores, and with ``seen`` the rows
-    counted by :func:`seen_at`.
+    the version also carries each bucket's arm statistics and the t report merged from them,
+    and with ``seen`` the rows counted by :func:`seen_at`.
     """
     keys = [*group_keys, "subject_id", "diagnosis"]
     add = partial.select(*keys, F.col("arm").alias("_arm_add"), F.col("score").alias("_add"))
-    stored = store.read(base, "scores")
+    stored = store.read(base, "scores", touched)
     if stored is None:
         joined = add.select(*keys, F.col("_arm_add").alias("arm"),
                             F.lit(None).cast("double").alias("_old"), "_add")
@@ -91,10 +93,10 @@ def fold_partial_scores(store: VersionedTable, base: Version | None, version: in
             *keys, F.coalesce("_arm_add", "_arm_old").alias("arm"), "_old", "_add")
     joined = joined.withColumn(
         "score", F.coalesce("_old", F.lit(0.0)) + F.coalesce("_add", F.lit(0.0)))
-    scores_path = store.part_path(version, "scores")
-    joined.select(*keys, "arm", "score", "_old", "_add").write.mode("overwrite").parquet(scores_path)
+    scores = store.write_split(version, "scores", joined.select(*keys, "arm", "score", "_old", "_add"), base)
+    current = Version(version, mark, {"scores": scores})
+    rewritten = store.read(current, "scores", [b for b, v in scores.versions.items() if v == version])
 
-    touched = store.spark.read.parquet(scores_path).where(F.col("_add").isNotNull())
     s0 = F.coalesce(F.col("_old"), F.lit(0.0))
     deltas = []
     for arm in (CONTROL, CASE):
@@ -104,25 +106,29 @@ def fold_partial_scores(store: VersionedTable, base: Version | None, version: in
             F.sum(F.when(in_arm, F.col("_add")).otherwise(0.0)).alias(f"sum_{arm}"),
             F.sum(F.when(in_arm, F.col("score") * F.col("score") - s0 * s0).otherwise(0.0))
             .alias(f"sumsq_{arm}")]
-    delta = touched.groupBy(*group_keys).agg(*deltas)
+    delta = rewritten.where(F.col("_add").isNotNull()).groupBy(*group_keys).agg(*deltas)
     stored_moments = store.read(base, "moments")
     moments = delta if stored_moments is None else (
         stored_moments.unionByName(delta).groupBy(*group_keys)
         .agg(*[F.sum(c).alias(c) for c in MOMENT_COLUMNS]))
     parts = {"moments": moments.select(*group_keys, *MOMENT_COLUMNS)}
     if with_report:
-        parts["report"] = t_report(store.spark.read.parquet(scores_path), group_keys)
+        fresh = arm_statistics(rewritten.withColumn("bucket", bucket_of()), ("bucket", *group_keys))
+        kept = store.read(base, "statistics")
+        statistics = fresh if kept is None else fresh.unionByName(kept.where(~F.col("bucket").isin(touched)))
+        statistics.write.mode("overwrite").parquet(store.part_path(version, "statistics"))
+        parts["report"] = merged_report(store.read(current, "statistics"), group_keys)
     if seen is not None:
         parts["seen"] = seen
-    return store.commit(version, parts, mark)
+    return store.commit(version, parts, mark, current.split)
 
 
 def refresh_cluster_report(inputs: Inputs, state_path: str, until: int | None = None) -> DataFrame:
     """Score rows loaded since the stored mark, merge them into the stored
     observation scores and moments, and return the refreshed t report.
 
-    Only the new rows are melted and joined to the catalogue.  The report reads
-    the maintained score table with ``var_pop``, which stays exact for arms whose
+    Only the new rows are melted and joined to the catalogue.  The report merges
+    the arms' means and variances per bucket of subjects, which stays exact for arms whose
     scores are nearly equal, where differences of raw sums would cancel.
     """
     store = VersionedTable(inputs.spark, state_path)
@@ -130,13 +136,12 @@ def refresh_cluster_report(inputs: Inputs, state_path: str, until: int | None =
     data = data_rows(inputs.matrix, inputs.layout)
     rows = arrived_rows(data, store, current, until)
     some, mark = next_mark(rows, current)
-    if not some:
-        scores = store.read(current, "scores") if current else _empty_scores(inputs.spark)
-        return t_report(scores).select(*REPORT_COLUMNS)
-    partial = scored_observations(replace(inputs, matrix=rows), rows=rows).select(*OBS_KEYS, "arm", "score")
-    version = fold_partial_scores(store, current, (current.number + 1) if current else 1,
-                                  partial, mark, seen=seen_at(data, mark))
-    return t_report(store.read(version, "scores")).select(*REPORT_COLUMNS)
+    if some:
+        partial = scored_observations(replace(inputs, matrix=rows), rows=rows).select(*OBS_KEYS, "arm", "score")
+        current = fold_partial_scores(store, current, (current.number + 1) if current else 1, partial,
+                                      buckets_in(rows_in_arms(rows, allow_list_arms())), mark, with_report=True, seen=seen_at(data, mark))
+    report = store.read(current, "report") if current else t_report(_empty_scores(inputs.spark))
+    return report.select(*REPORT_COLUMNS)
 
 
 def stored_moments(spark: SparkSession, state_path: str) -> DataFrame | None:
@@ -181,9 +186,10 @@ def refresh_subject_profiles(inputs: Inputs, state_path: str, until: int | None
     some, mark = next_mark(rows, current)
     if not some:
         return store.read(current, "profiles") if current else upsert_profiles(None, rows)
-    merged = upsert_profiles(store.read(current, "profiles"), rows)
-    version = store.commit((current.number + 1) if current else 1,
-                           {"profiles": merged, "seen": seen_at(data, mark)}, mark)
+    number = (current.number + 1) if current else 1
+    merged = upsert_profiles(store.read(current, "profiles", buckets_in(rows)), rows)
+    version = store.commit(number, {"seen": seen_at(data, mark)}, mark,
+                           {"profiles": store.write_split(number, "profiles", merged, current)})
     return store.read(version, "profiles")
 
 

@@ -27,7 +27,7 @@ from cohortscope.operators.stats import MOMENT_COLUMNS, REPORT_COLUMNS, t_report
 from cohortscope.plans.common import allow_list_arms, rows_in_arms
 from cohortscope.plans.incremental import fold_partial_scores
 from cohortscope.session import run_folder
-from cohortscope.sources.store import VersionedTable
+from cohortscope.sources.store import VersionedTable, buckets_in
 from cohortscope.sources.tables import MATRIX_SCHEMA, load_inputs
 
 MATRIX_FILES = "expression_matrix*.parquet"
@@ -91,11 +91,11 @@ def run_cluster_moments(spark: SparkSession, stream: DataFrame, layout: MatrixLa
     def publish(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         base = store.current(before=version)
-        rows = spread(rows_in_arms(data_rows(batch, layout), arm).select(*keys, "cells"))
-        partial = (observation_scores(rows, side, keys=keys)
+        rows = rows_in_arms(data_rows(batch, layout), arm).select(*keys, "cells")
+        partial = (observation_scores(spread(rows), side, keys=keys)
                    .withColumn("arm", arm(F.col("diagnosis")))
                    .select(*group_keys, "subject_id", "diagnosis", "arm", "score"))
-        fold_partial_scores(store, base, version, partial, None, group_keys, with_report)
+        fold_partial_scores(store, base, version, partial, buckets_in(rows), None, group_keys, with_report)
 
     _run(stream.writeStream.foreachBatch(publish), checkpoint)
     return store

@@ -144,3 +144,21 @@ def test_jobs_run_on_the_original_files(spark, scratch):
     batch = {r["set_id"]: r["mean_case"] for r in ranking.cluster_t_report(spark, files).collect()}
     kept = {r["set_id"]: r["mean_case"] for r in incremental.incremental_cluster_report(spark, files).collect()}
     assert batch == kept == {7: 6.5, 8: 0.5}
+
+
+def test_a_refresh_with_few_subjects_leaves_other_buckets_alone(spark, scratch):
+    inputs = load_inputs(spark, data_folder("odd"))
+    later = inputs.matrix.where("diagnosis = '4'").orderBy("subject_id").limit(1).withColumn(
+        "loaded_at", F.timestamp_seconds(F.lit(1_900_000_000)))
+    both = replace(inputs, matrix=inputs.matrix.unionByName(later))
+    for part, refresh in (("scores", incremental.refresh_cluster_report), ("profiles", incremental.refresh_subject_profiles)):
+        state = f"{scratch}/{part}"
+        refresh(inputs, state)
+        first = VersionedTable(spark, state).current().split[part].versions
+        got = refresh(both, state)
+        second = VersionedTable(spark, state).current().split[part].versions
+        assert len(second) > 30 and sorted(second) == sorted(first)
+        assert sorted(second.values()) == [1] * (len(second) - 1) + [2]
+        assert len([f for f in os.listdir(f"{state}/v=00000002/{part}") if f.startswith("bucket=")]) == 1
+        whole = refresh(both, f"{state}_at_once")
+        assert_same_rows(got.toPandas(), whole.toPandas(), [got.columns[0]])
