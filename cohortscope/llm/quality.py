@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from cohortscope.llm.common import WORD, let, rows_found, stored, table
 
 WINDOW = 5
-#: The statistics of a text, each with the least standard deviation that a group is given:
-#: what a short clean text may differ by.
-STATISTICS = {"z_length": 0.12, "z_symbols": 0.08, "z_repeats": 0.12, "z_lines": 0.12}
+#: The statistics of a text.
+STATISTICS = ("z_length", "z_symbols", "z_repeats", "z_lines")
 #: Words that a text of the usual kind is lengthened by before its shares are taken, so that
 #: a few words can't make an outlier, and the word length of those.
 PRIOR_WORDS, PRIOR_LENGTH = 30, 5.5
@@ -97,6 +96,16 @@ def _vector() -> dict[str, Column]:
     }
 
 
+def _chance() -> dict[str, Column]:
+    """The variance that chance alone gives each statistic of a text of this length.
+
+    The root of a count varies by a quarter, whatever the count; repeated words come at least two windows at a time.
+    Word lengths differ by about half their mean.
+    """
+    words = F.col("n_words") + PRIOR_WORDS
+    return {"c_length": 0.25 / words, "c_symbols": 0.25 / words, "c_repeats": 2 * WINDOW * 0.25 / words, "c_lines": 0.25 / (F.col("n_lines") + 5)}
+
+
 def _grouped(counted: DataFrame, least: int) -> DataFrame:
     """Adds ``group``: language and source; the language's other sources together where a
     source has fewer than ``least`` texts; and all such rests together where those are few.
@@ -105,18 +114,21 @@ def _grouped(counted: DataFrame, least: int) -> DataFrame:
     kinds = (counted.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
              .withColumn("rest", F.sum(F.when(F.col("n") < least, F.col("n"))).over(by_lang))
              .select(F.col("lang").alias("l"), F.col("source").alias("s"),
-                     F.when(F.col("n") >= least, F.to_json(F.struct("lang", "source")))
-                     .when(F.col("rest") >= least, F.to_json(F.struct("lang")))
+                     F.when(F.col("n") >= least, F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"}))
+                     .when(F.col("rest") >= least, F.to_json(F.struct("lang"), {"ignoreNullFields": "false"}))
                      .otherwise("rest").alias("group")))
     return (counted.join(kinds, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left")
             .drop("l", "s"))
 
 
 def _distance(names: list[str]) -> Column:
-    """Squared Mahalanobis distance from the group's centre ``m_*`` by its Cholesky factor ``f_*``."""
+    """Squared Mahalanobis distance from the group's centre ``m_*`` by its Cholesky factor ``f_*``.
+
+    Chance makes short texts differ more, so their deviations count for less: ``k_*`` is its usual variance in the group.
+    """
     total, solved = F.lit(0.0), []
-    for i, name in enumerate(names):
-        rest = F.col(name) - F.col(f"m_{i}")
+    for i, (name, chance) in enumerate(zip(names, _chance(), strict=True)):
+        rest = (F.col(name) - F.col(f"m_{i}")) * F.least(F.lit(1.0), F.sqrt(F.col(f"k_{i}") / F.col(chance)))
         for j, y in enumerate(solved):
             rest = rest - F.col(f"f_{i}{j}") * y
         solved.append(rest / F.col(f"f_{i}{i}"))
@@ -125,15 +137,19 @@ def _distance(names: list[str]) -> Column:
 
 
 def _estimates(sums: DataFrame, names: list[str], widen: float) -> DataFrame:
-    """Centre and Cholesky factor per group from summed statistics and products."""
+    """Centre and Cholesky factor per group from summed statistics and products.
+
+    Where most texts of a group share one value, such as no symbols at all, its spread is what chance gives
+    texts of their length.
+    """
     p = range(len(names))
     out = sums.select("group", "n", *[(F.col(f"s_{i}") / F.col("n")).alias(f"m_{i}") for i in p],
-                      *[F.col(f"q_{i}{j}") for i in p for j in range(i + 1)])
+                      *[F.col(f"q_{i}{j}") for i in p for j in range(i + 1)], *[(F.col(f"k_{i}") / F.col("n")).alias(f"k_{i}") for i in p])
     for i in p:
         for j in range(i + 1):
             value = widen * (F.col(f"q_{i}{j}") / F.col("n") - F.col(f"m_{i}") * F.col(f"m_{j}"))
             if i == j:
-                value = F.greatest(value, F.lit(0.0)) + STATISTICS[names[i]] ** 2
+                value = F.greatest(value, F.col(f"k_{i}"))
             for k in range(j):
                 value = value - F.col(f"f_{i}{k}") * F.col(f"f_{j}{k}")
             out = out.withColumn(f"f_{i}{j}", F.sqrt(F.greatest(value, F.lit(1e-9))) if i == j
@@ -148,10 +164,11 @@ def group_estimates(texts: DataFrame, steps: int = 4, share: float = SHARE) -> D
     inner = _even_chi2_point(share, len(names))
     widen = share / _even_chi2_below(inner, len(names) + 2)
     sums = ([F.sum(names[i]).alias(f"s_{i}") for i in p]
-            + [F.sum(F.col(names[i]) * F.col(names[j])).alias(f"q_{i}{j}") for i in p for j in range(i + 1)])
-    columns = ["n", *[f"s_{i}" for i in p], *[f"q_{i}{j}" for i in p for j in range(i + 1)]]
+            + [F.sum(F.col(names[i]) * F.col(names[j])).alias(f"q_{i}{j}") for i in p for j in range(i + 1)]
+            + [F.sum(c).alias(f"k_{i}") for i, c in enumerate(_chance())])
+    columns = ["n", *[f"s_{i}" for i in p], *[f"q_{i}{j}" for i in p for j in range(i + 1)], *[f"k_{i}" for i in p]]
     # The first step takes the texts with the fewest symbols and repetitions as nearest.
-    plain = sum((F.pow(F.col(c) / s, 2) for c, s in STATISTICS.items() if c != "z_length"), F.lit(0.0))
+    plain = sum((F.pow(F.col(z), 2) / F.col(c) for z, c in zip(STATISTICS, _chance(), strict=True) if z != "z_length"), F.lit(0.0))
     measured = texts.withColumn("far", plain)
     found = None
     for _ in range(steps + 1):
@@ -178,7 +195,7 @@ def judged(docs: DataFrame, least: int = 50, tail: float = 1e-7) -> DataFrame:
     counted = stored(docs.select(
         "doc_id", "lang", "source", F.xxhash64("doc_id", "text", "lang", "source").alias("row_key"),
         text_counts(F.col("text")).alias("c")).select("doc_id", "lang", "source", "row_key", "c.*")
-        .withColumns(_vector()), "quality-counts")
+        .withColumns({**_vector(), **_chance()}), "quality-counts")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     texts = _grouped(counted.withColumn("base_failed", failed), least)
     found = group_estimates(texts.where(~F.col("base_failed")))

@@ -53,6 +53,23 @@ def test_quality_rejects_outliers_of_a_group(spark):
     assert not got.pop(500) and all(got.values())
 
 
+def test_quality_measures_a_group_by_its_own_spread(spark):
+    # Made up: texts of one source are free of symbols, those of another have 0 to 29 of them; both get the same text.
+    words = " ".join(f"word{chr(97 + i % 26)}{i}" for i in range(60))
+    rows = [(100 * s + i, words + " #" * (i % 30) * s, "en", f"source{s}", 0) for s in (0, 1) for i in range(90)]
+    rows += [(1000 + s, words + " #" * 25, "en", f"source{s}", 0) for s in (0, 1)]
+    got = {r["doc_id"]: r["kept"] for r in quality.judged(spark.createDataFrame(rows, DOCS)).collect()}
+    assert not got.pop(1000) and got[1001]
+
+
+def test_quality_keeps_texts_without_a_source_apart(spark):
+    # Made up: 60 texts without a source, 60 of a large source, and 60 from sources with one text each.
+    text = " ".join(f"word{i}" for i in range(30))
+    rows = [(i, text, "en", None if i < 60 else "large" if i < 120 else f"small{i}", 0) for i in range(180)]
+    groups = {r["doc_id"]: r["group"] for r in quality.judged(spark.createDataFrame(rows, DOCS)).collect()}
+    assert len({groups[0], groups[60], groups[120]}) == 3 and groups[120] == groups[179]
+
+
 def test_quality_judges_the_few_good_texts_of_a_poor_source(spark):
     # Invented: most texts of one source are too short; its others and those of a small source are judged together.
     rows = [(i, "too short", "en", "poor", 0) for i in range(60)] + [(100 + i, words(i, 200), "en", "poor" if i < 30 else "small", 0) for i in range(70)]
