@@ -55,9 +55,11 @@ def test_quality_rejects_outliers_of_a_group(spark):
 
 def test_quality_measures_a_group_by_its_own_spread(spark):
     # Made up: texts of one source are free of symbols, those of another have 0 to 29 of them; both get the same text.
-    words = " ".join(f"word{chr(97 + i % 26)}{i}" for i in range(60))
-    rows = [(100 * s + i, words + " #" * (i % 30) * s, "en", f"source{s}", 0) for s in (0, 1) for i in range(90)]
-    rows += [(1000 + s, words + " #" * 25, "en", f"source{s}", 0) for s in (0, 1)]
+    def text(symbols: int) -> str:
+        return " ".join(f"word{i}" + "#" * (i < symbols) for i in range(60))
+
+    rows = [(100 * s + i, text((i % 30) * s), "en", f"source{s}", 0) for s in (0, 1) for i in range(90)]
+    rows += [(1000 + s, text(25), "en", f"source{s}", 0) for s in (0, 1)]
     got = {r["doc_id"]: r["kept"] for r in quality.judged(spark.createDataFrame(rows, DOCS)).collect()}
     assert not got.pop(1000) and got[1001]
 
