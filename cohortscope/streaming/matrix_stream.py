@@ -22,7 +22,6 @@ from cohortscope.functions.cohorts import cohort_of
 from cohortscope.operators.members import resolved_members
 from cohortscope.operators.rows import MatrixLayout, data_rows
 from cohortscope.operators.scoring import observation_scores
-from cohortscope.operators.sizing import broadcast_bounded, spread
 from cohortscope.operators.stats import MOMENT_COLUMNS, REPORT_COLUMNS, t_report
 from cohortscope.plans.common import allow_list_arms, rows_in_arms
 from cohortscope.plans.incremental import fold_partial_scores
@@ -34,14 +33,17 @@ MATRIX_FILES = "expression_matrix*.parquet"
 
 
 def read_matrix_stream(spark: SparkSession, folder: str, pattern: str = MATRIX_FILES,
-                       files_per_trigger: int = 1) -> DataFrame:
+                       files_per_trigger: int | None = None) -> DataFrame:
     """Matrix tables in ``folder`` whose names match ``pattern``, as a stream.
 
-    A table may be one file or a folder of part files.
+    A table may be one file or a folder of part files.  All files that wait are taken in one
+    batch, unless ``files_per_trigger`` limits them: every batch rewrites the stored scores of the
+    subjects it meets, so a batch per file would rewrite them all once for each file.
     """
-    return (spark.readStream.schema(MATRIX_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(f"{folder.rstrip('/')}/{pattern}"))
+    stream = spark.readStream.schema(MATRIX_SCHEMA)
+    if files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -76,8 +78,7 @@ def run_cluster_moments(spark: SparkSession, stream: DataFrame, layout: MatrixLa
                         ) -> VersionedTable:
     """Fold each batch of arriving rows into the stored scores and moments.
 
-    Each micro-batch is scored like a batch job (melt, broadcast join to the
-    membership, partial aggregation) and folded into version ``batch_id + 1`` of
+    Each micro-batch is scored like a batch job and folded into version ``batch_id + 1`` of
     the store, built on the newest version before it; a batch replayed after a
     failure therefore rewrites the same version from the same base.  With
     ``with_report`` every version also holds the t report as of that batch.
@@ -85,14 +86,13 @@ def run_cluster_moments(spark: SparkSession, stream: DataFrame, layout: MatrixLa
     store = VersionedTable(spark, state)
     group_keys = (*extra_keys, "set_id")
     keys = (*extra_keys, "subject_id", "diagnosis")
-    side = broadcast_bounded(members.select("set_id", "position", "weight"))
     arm = allow_list_arms()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         base = store.current(before=version)
         rows = rows_in_arms(data_rows(batch, layout), arm).select(*keys, "cells")
-        partial = (observation_scores(spread(rows), side, keys=keys)
+        partial = (observation_scores(rows, members, keys=keys, width=layout.width)
                    .withColumn("arm", arm(F.col("diagnosis")))
                    .select(*group_keys, "subject_id", "diagnosis", "arm", "score"))
         fold_partial_scores(store, base, version, partial, buckets_in(rows), None, group_keys, with_report)

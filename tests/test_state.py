@@ -70,6 +70,17 @@ def test_stream_resumes_without_losing_or_double_counting(spark, arriving, scrat
     assert_same_rows(actual, expected, ["set_id"])
 
 
+def test_waiting_files_are_taken_in_one_batch(spark, arriving, scratch):
+    folder, staged = arriving
+    for path in staged:
+        _land(path, folder)
+    batches = []
+    query = (matrix_stream.read_matrix_stream(spark, folder).writeStream.foreachBatch(lambda rows, i: batches.append(rows.count()))
+             .option("checkpointLocation", f"{scratch}/waiting").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert batches == [load_inputs(spark, data_folder("odd")).matrix.count()]
+
+
 def test_incremental_refresh_equals_batch_and_rerun_changes_nothing(spark, scratch):
     inputs = load_inputs(spark, data_folder("odd"))
     state = f"{scratch}/report_state"
