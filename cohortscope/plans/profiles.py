@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.cohorts import CASE_CODES, CONTROL, CONTROL_CODES
 from cohortscope.functions.values import finite_decimal
+from cohortscope.operators.arrays import row_blocks
 from cohortscope.operators.members import resolved_members
 from cohortscope.operators.rows import data_rows
 from cohortscope.operators.scoring import observation_scores
@@ -38,7 +39,7 @@ def average_profile(rows: DataFrame, width: int) -> np.ndarray:
     """The mean present value at each place of ``rows`` (cells, numbers); each task sends one row of sums."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(width), np.zeros(width, dtype=np.int64)
-        for batch in batches:
+        for batch in row_blocks(batches, width):
             values = _values(batch, width)
             total += np.nansum(values, axis=0)
             n += (~np.isnan(values)).sum(axis=0)
@@ -76,7 +77,7 @@ def profile_outlier_report(spark: SparkSession, folder: str) -> DataFrame:
     about = ("subject_id", "diagnosis", "batch_id", "run_at")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_blocks(batches, width):
             values = _values(batch, width)
             yield pa.RecordBatch.from_arrays(
                 [*map(batch.column, about), pa.array((~np.isnan(values)).sum(axis=1)),
