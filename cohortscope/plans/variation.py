@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.functions.values import finite_decimal
-from cohortscope.operators.arrays import as_arrays, as_matrix, elementwise_sums
+from cohortscope.operators.arrays import as_arrays, as_matrix, elementwise_sums, row_blocks
 from cohortscope.operators.cells import melt_cells
 from cohortscope.operators.members import MEMBER_SEPARATOR
 from cohortscope.operators.overlap import connected_families
@@ -57,7 +57,7 @@ def common_curve(profiles: DataFrame, width: int) -> np.ndarray | None:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(width), 0
-        for batch in batches:
+        for batch in row_blocks(batches, width):
             for _, ordered, _ in curves(as_matrix(batch.column("cells"), width)):
                 total += np.interp(grid, np.linspace(0, 1, len(ordered)), ordered)
                 n += 1
@@ -81,7 +81,7 @@ def quantile_normalised_matrix(spark: SparkSession, folder: str, output: str | N
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         curve, grid = shared.value, np.linspace(0, 1, width)
-        for batch in batches:
+        for batch in row_blocks(batches, width):
             values = as_matrix(batch.column("cells"), width)
             out = np.full(values.shape, np.nan)
             for i, ordered, present in curves(values):
@@ -119,7 +119,7 @@ def pair_sums(profiles: DataFrame, mean: np.ndarray, std: np.ndarray, complete:
             mean, std = shared.value
             places = slice(low, min(low + STRIPE, width))
             total = None
-            for batch in batches:
+            for batch in row_blocks(batches, width):
                 z = (as_matrix(batch.column("cells"), width) - mean) / std
                 here = (~np.isnan(z)).astype(float)
                 z = np.nan_to_num(z)
@@ -156,7 +156,7 @@ def profile_principal_components(spark: SparkSession, folder: str, k: int = 2) -
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mean, std, weights = shared.value
-        for batch in batches:
+        for batch in row_blocks(batches, width):
             z = np.nan_to_num((as_matrix(batch.column("cells"), width) - mean) / std)
             yield pa.RecordBatch.from_arrays([*map(batch.column, ABOUT), as_arrays(z @ weights)], [*ABOUT, "scores"])
 
@@ -169,7 +169,7 @@ def profile_principal_components(spark: SparkSession, folder: str, k: int = 2) -
 def correlated_places(sums: DataFrame, places: np.ndarray, width: int, threshold: float) -> DataFrame:
     """Pairs (place, other) among ``places`` whose correlation, from complete :func:`pair_sums`, reaches ``threshold``."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_blocks(batches, 6 * width):
             place = batch.column("place").to_numpy()
             xy, n, x, y, xx, yy = np.split(as_matrix(batch.column("sums"), 6 * width), 6, axis=1)
             spread_x, spread_y = n * xx - x * x, n * yy - y * y
