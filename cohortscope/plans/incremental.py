@@ -13,19 +13,18 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.functions.cohorts import CASE, CONTROL
+from cohortscope.operators.arrays import grouped_statistics
 from cohortscope.operators.rows import data_rows, latest_rows
-from cohortscope.operators.stats import MOMENT_COLUMNS, REPORT_COLUMNS, arm_statistics, merged_report, t_report
-from cohortscope.plans.common import allow_list_arms, rows_in_arms, scored_observations
+from cohortscope.operators.scoring import ScoreArrays
+from cohortscope.operators.stats import REPORT_COLUMNS, moments_of, report_of, statistics_by_set, t_report
+from cohortscope.plans.common import allow_list_arms, rows_in_arms, scored_profiles
 from cohortscope.session import run_folder
 from cohortscope.sources.store import Version, VersionedTable, bucket_of, buckets_in
 from cohortscope.sources.tables import MATRIX_COLUMNS, Inputs, load_inputs
 
-OBS_KEYS = ("set_id", "subject_id", "diagnosis")
-
 
 def _at_mark(rows: DataFrame, mark: int | None) -> DataFrame:
     """Rows without a load time or loaded exactly at ``mark``, with a digest of all columns."""
@@ -66,58 +65,61 @@ def next_mark(rows: DataFrame, current: Version | None) -> tuple[bool, int | Non
     return n > 0, max(marks, default=None)
 
 
-def fold_partial_scores(store: VersionedTable, base: Version | None, version: int,
-                        partial: DataFrame, touched: list[int], mark: int | None,
-                        group_keys: tuple[str, ...] = ("set_id",),
-                        with_report: bool = False, seen: DataFrame | None = None) -> Version:
-    """Fold new rows' partial observation scores into the stored scores and moments.
+def placed_scores(store: VersionedTable, base: Version | None, found: ScoreArrays) -> tuple[Column, DataFrame, int]:
+    """The scores of ``found`` in the order of the stored sets, with these sets and their number.
+
+    Sets that the store hasn't met take the places after its own, so stored arrays stay as they are.
+    """
+    new = {r["set_id"]: r["place"] for r in found.sets.collect()}
+    known = {} if base is None else {r["set_id"]: r["place"] for r in store.read(base, "sets").collect()}
+    ids = [*sorted(known, key=known.get), *(i for i in new if i not in known)]
+    sets = store.spark.createDataFrame(list(enumerate(ids)), "place int, set_id long")
+    if ids == list(new):
+        return found.scores(), sets, len(ids)
+    places = F.lit([new.get(i, -1) for i in ids]).cast("array<int>")
+    return F.transform(places, lambda p: F.when(p >= 0, F.get("sums", p))), sets, len(ids)
+
+
+def _added(old: Column, new: Column, n_sets: int) -> Column:
+    """Both observations' scores added up, set by set; a set that only one has keeps its score."""
+    both = F.zip_with(old, new, lambda a, b: F.coalesce(a + b, a, b))
+    filled = F.concat(old, F.array_repeat(F.lit(None).cast("double"), F.lit(n_sets) - F.size(old)))
+    return F.when(old.isNull(), new).when(new.isNull(), filled).otherwise(both)
+
+
+def fold_partial_scores(store: VersionedTable, base: Version | None, version: int, found: ScoreArrays, touched: list[int], mark: int | None,
+                        extra_keys: tuple[str, ...] = (), seen: DataFrame | None = None) -> Version:
+    """Fold new rows' partial observation scores into the stored scores, moments and t report.
 
     ``touched``: the buckets that the new rows' subjects fall into.  Only the stored
-    scores of those are joined with the partial sums, which gives every
-    observation's new score next to its old one, and written as the buckets' new
-    scores.  The moments then change only by the touched observations: with
-    old score s (absent for a new observation) and new score x, each arm gains
-    n + [s absent], sum + (x - s) and sumsq + (x^2 - s^2).  With ``with_report``
-    the version also carries each bucket's arm statistics and the t report merged from them,
-    and with ``seen`` the rows counted by :func:`seen_at`.
+    scores of those are joined with the partial sums and written as the buckets' new
+    scores.  Both arms' statistics are stored for each bucket, so those of the other buckets are
+    merged with the new ones as they are.  With ``seen`` the version also holds the rows
+    counted by :func:`seen_at`.
     """
-    keys = [*group_keys, "subject_id", "diagnosis"]
-    add = partial.select(*keys, F.col("arm").alias("_arm_add"), F.col("score").alias("_add"))
+    keys, group_keys = [*extra_keys, "subject_id", "diagnosis"], (*extra_keys, "set_id")
+    scores, sets, n_sets = placed_scores(store, base, found)
+    joined = found.rows.select(*keys, scores.alias("scores"))
     stored = store.read(base, "scores", touched)
-    if stored is None:
-        joined = add.select(*keys, F.col("_arm_add").alias("arm"),
-                            F.lit(None).cast("double").alias("_old"), "_add")
-    else:
-        old = stored.select(*keys, F.col("arm").alias("_arm_old"), F.col("score").alias("_old"))
-        joined = old.join(add, keys, "full_outer").select(
-            *keys, F.coalesce("_arm_add", "_arm_old").alias("arm"), "_old", "_add")
-    joined = joined.withColumn(
-        "score", F.coalesce("_old", F.lit(0.0)) + F.coalesce("_add", F.lit(0.0)))
-    scores = store.write_split(version, "scores", joined.select(*keys, "arm", "score", "_old", "_add"), base)
-    current = Version(version, mark, {"scores": scores})
-    rewritten = store.read(current, "scores", [b for b, v in scores.versions.items() if v == version])
-
-    s0 = F.coalesce(F.col("_old"), F.lit(0.0))
-    deltas = []
-    for arm in (CONTROL, CASE):
-        in_arm = F.col("arm") == arm
-        deltas += [
-            F.sum(F.when(in_arm & F.col("_old").isNull(), 1).otherwise(0)).cast("bigint").alias(f"n_{arm}"),
-            F.sum(F.when(in_arm, F.col("_add")).otherwise(0.0)).alias(f"sum_{arm}"),
-            F.sum(F.when(in_arm, F.col("score") * F.col("score") - s0 * s0).otherwise(0.0))
-            .alias(f"sumsq_{arm}")]
-    delta = rewritten.where(F.col("_add").isNotNull()).groupBy(*group_keys).agg(*deltas)
-    stored_moments = store.read(base, "moments")
-    moments = delta if stored_moments is None else (
-        stored_moments.unionByName(delta).groupBy(*group_keys)
-        .agg(*[F.sum(c).alias(c) for c in MOMENT_COLUMNS]))
-    parts = {"moments": moments.select(*group_keys, *MOMENT_COLUMNS)}
-    if with_report:
-        fresh = arm_statistics(rewritten.withColumn("bucket", bucket_of()), ("bucket", *group_keys))
-        kept = store.read(base, "statistics")
-        statistics = fresh if kept is None else fresh.unionByName(kept.where(~F.col("bucket").isin(touched)))
-        statistics.write.mode("overwrite").parquet(store.part_path(version, "statistics"))
-        parts["report"] = merged_report(store.read(current, "statistics"), group_keys)
+    if stored is not None:
+        new = joined.withColumnRenamed("scores", "_new")
+        joined = stored.withColumnRenamed("scores", "_old").join(new, keys, "full_outer").select(
+            *keys, _added(F.col("_old"), F.col("_new"), n_sets).alias("scores"))
+    split = store.write_split(version, "scores", joined, base)
+    current = Version(version, mark, {"scores": split})
+    rewritten = store.read(current, "scores", [b for b, v in split.versions.items() if v == version])
+
+    by = ("bucket", *extra_keys, "arm")
+    in_arms = rewritten.select("bucket" if "bucket" in rewritten.columns else bucket_of().alias("bucket"), *extra_keys,
+                               allow_list_arms()(F.col("diagnosis")).alias("arm"), "scores")
+    fresh = grouped_statistics(in_arms, by, "scores", n_sets)
+    kept = store.read(base, "statistics")
+    statistics = fresh if kept is None else fresh.unionByName(kept.where(~F.col("bucket").isin(touched)))
+    statistics.write.mode("overwrite").parquet(store.part_path(version, "statistics"))
+    whole = statistics_by_set(store.read(current, "statistics").drop("bucket"), sets, group_keys)
+    whole.write.mode("overwrite").parquet(store.part_path(version, "arms"))
+    whole = store.read(current, "arms")
+    parts = {"sets": sets, "moments": moments_of(whole, group_keys), "report": report_of(whole, group_keys)}
     if seen is not None:
         parts["seen"] = seen
     return store.commit(version, parts, mark, current.split)
@@ -137,9 +139,8 @@ def refresh_cluster_report(inputs: Inputs, state_path: str, until: int | None =
     rows = arrived_rows(data, store, current, until)
     some, mark = next_mark(rows, current)
     if some:
-        partial = scored_observations(replace(inputs, matrix=rows), rows=rows).select(*OBS_KEYS, "arm", "score")
-        current = fold_partial_scores(store, current, (current.number + 1) if current else 1, partial,
-                                      buckets_in(rows_in_arms(rows, allow_list_arms())), mark, with_report=True, seen=seen_at(data, mark))
+        current = fold_partial_scores(store, current, (current.number + 1) if current else 1, scored_profiles(replace(inputs, matrix=rows), rows=rows),
+                                      buckets_in(rows_in_arms(rows, allow_list_arms())), mark, seen=seen_at(data, mark))
     report = store.read(current, "report") if current else t_report(_empty_scores(inputs.spark))
     return report.select(*REPORT_COLUMNS)
 

@@ -20,8 +20,8 @@ from cohortscope.operators.members import resolved_members
 from cohortscope.operators.rows import data_rows
 from cohortscope.operators.scoring import observation_scores
 from cohortscope.operators.sizing import broadcast_bounded, spread
-from cohortscope.operators.stats import REPORT_COLUMNS, ZERO_ROOT_RELATIVE, t_report
-from cohortscope.plans.common import scored_observations
+from cohortscope.operators.stats import REPORT_COLUMNS, ZERO_ROOT_RELATIVE
+from cohortscope.plans.common import scored_observations, scored_report
 from cohortscope.plans.matrix_checks import REFERENCE_SUBJECT, batch_drift
 from cohortscope.sources.sinks import written
 from cohortscope.sources.tables import load_inputs
@@ -103,7 +103,7 @@ def batch_adjusted_cluster_report(spark: SparkSession, folder: str, reference: s
     scored = rows.where(F.col("diagnosis").isin(*CASE_CODES, *CONTROL_CODES)).join(drifts, "batch_id", "left")
     drift = F.coalesce("drift", F.lit(0.0))
     adjusted = scored.withColumn("cells", F.transform("cells", lambda c: finite_decimal(c) - drift))
-    return t_report(scored_observations(inputs, rows=adjusted)).select(*REPORT_COLUMNS)
+    return scored_report(inputs, rows=adjusted).select(*REPORT_COLUMNS)
 
 
 def subject_cluster_zscores(spark: SparkSession, folder: str) -> DataFrame:

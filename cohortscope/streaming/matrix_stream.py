@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from cohortscope.functions.cohorts import cohort_of
 from cohortscope.operators.members import resolved_members
 from cohortscope.operators.rows import MatrixLayout, data_rows
-from cohortscope.operators.scoring import observation_scores
-from cohortscope.operators.stats import MOMENT_COLUMNS, REPORT_COLUMNS, t_report
+from cohortscope.operators.scoring import score_arrays
+from cohortscope.operators.stats import MOMENT_COLUMNS, REPORT_COLUMNS, arm_moments, t_report
 from cohortscope.plans.common import allow_list_arms, rows_in_arms
 from cohortscope.plans.incremental import fold_partial_scores
 from cohortscope.session import run_folder
@@ -74,17 +74,14 @@ def run_cohort_counts(spark: SparkSession, stream: DataFrame, layout: MatrixLayo
 
 def run_cluster_moments(spark: SparkSession, stream: DataFrame, layout: MatrixLayout,
                         members: DataFrame, state: str, checkpoint: str,
-                        extra_keys: Sequence[str] = (), with_report: bool = False
-                        ) -> VersionedTable:
-    """Fold each batch of arriving rows into the stored scores and moments.
+                        extra_keys: Sequence[str] = ()) -> VersionedTable:
+    """Fold each batch of arriving rows into the stored scores, moments and t report.
 
     Each micro-batch is scored like a batch job and folded into version ``batch_id + 1`` of
     the store, built on the newest version before it; a batch replayed after a
-    failure therefore rewrites the same version from the same base.  With
-    ``with_report`` every version also holds the t report as of that batch.
+    failure therefore rewrites the same version from the same base.
     """
     store = VersionedTable(spark, state)
-    group_keys = (*extra_keys, "set_id")
     keys = (*extra_keys, "subject_id", "diagnosis")
     arm = allow_list_arms()
 
@@ -92,27 +89,21 @@ def run_cluster_moments(spark: SparkSession, stream: DataFrame, layout: MatrixLa
         version = batch_id + 1
         base = store.current(before=version)
         rows = rows_in_arms(data_rows(batch, layout), arm).select(*keys, "cells")
-        partial = (observation_scores(rows, members, keys=keys, width=layout.width)
-                   .withColumn("arm", arm(F.col("diagnosis")))
-                   .select(*group_keys, "subject_id", "diagnosis", "arm", "score"))
-        fold_partial_scores(store, base, version, partial, buckets_in(rows), None, group_keys, with_report)
+        found = score_arrays(rows, members, keys=keys, width=layout.width)
+        fold_partial_scores(store, base, version, found, buckets_in(rows), None, tuple(extra_keys))
 
     _run(stream.writeStream.foreachBatch(publish), checkpoint)
     return store
 
 
-def _latest(store: VersionedTable, spark: SparkSession, part: str, group_keys) -> DataFrame:
-    """The newest committed ``part`` (moments or scores), empty before any batch."""
+def _latest(store: VersionedTable, spark: SparkSession, part: str, *extra_keys: str) -> DataFrame:
+    """The newest committed ``part`` (moments or report), empty before any batch."""
     current = store.current()
     if current is not None:
         return store.read(current, part)
-    keys = ", ".join(f"{k} bigint" if k == "set_id" else f"{k} timestamp" for k in group_keys)
-    if part == "moments":
-        return spark.createDataFrame([], f"{keys}, n_control bigint, sum_control double, "
-                                     "sumsq_control double, n_case bigint, sum_case double, "
-                                     "sumsq_case double")
-    return spark.createDataFrame(
-        [], f"{keys}, subject_id string, diagnosis string, arm string, score double")
+    keys = "".join(f"{k} timestamp, " for k in extra_keys)
+    none = spark.createDataFrame([], f"{keys}set_id bigint, arm string, score double")
+    return (arm_moments if part == "moments" else t_report)(none, (*extra_keys, "set_id"))
 
 
 _DAY_MICROS = 86_400_000_000
@@ -148,18 +139,15 @@ def streaming_arm_moments(spark: SparkSession, folder: str) -> DataFrame:
     inputs, members, base = _stream_setup(spark, folder, "streaming_arm_moments")
     store = run_cluster_moments(spark, read_matrix_stream(spark, folder), inputs.layout, members,
                                 f"{base}/state", f"{base}/checkpoint")
-    return _latest(store, spark, "moments", ("set_id",)).select("set_id", *MOMENT_COLUMNS)
+    return _latest(store, spark, "moments").select("set_id", *MOMENT_COLUMNS)
 
 
 def streaming_cluster_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster t report, kept current from the matrix stream."""
     inputs, members, base = _stream_setup(spark, folder, "streaming_cluster_ranking")
     store = run_cluster_moments(spark, read_matrix_stream(spark, folder), inputs.layout, members,
-                                f"{base}/state", f"{base}/checkpoint", with_report=True)
-    current = store.current()
-    if current is None:
-        return t_report(_latest(store, spark, "scores", ("set_id",))).select(*REPORT_COLUMNS)
-    return store.read(current, "report").select(*REPORT_COLUMNS)
+                                f"{base}/state", f"{base}/checkpoint")
+    return _latest(store, spark, "report").select(*REPORT_COLUMNS)
 
 
 def weekly_cluster_t_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,6 +157,4 @@ def weekly_cluster_t_scores(spark: SparkSession, folder: str) -> DataFrame:
     stream = read_matrix_stream(spark, folder).withColumn("week_start", utc_week_start(F.col("run_at")))
     store = run_cluster_moments(spark, stream, inputs.layout, members, f"{base}/state",
                                 f"{base}/checkpoint", extra_keys=("week_start",))
-    scores = _latest(store, spark, "scores", ("week_start", "set_id"))
-    report = t_report(scores, group_keys=("week_start", "set_id"))
-    return report.select("week_start", "set_id", "t_score", "n_case", "n_control")
+    return _latest(store, spark, "report", "week_start").select("week_start", "set_id", "t_score", "n_case", "n_control")

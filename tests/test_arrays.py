@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cohortscope.functions.values import finite_decimal
-from cohortscope.operators.arrays import cell_numbers, equal_keys_added, row_blocks
+from cohortscope.operators.arrays import cell_numbers, equal_keys_added, grouped_statistics, row_blocks
 
 # Made up to hold every kind of cell.
 TEXTS = ["1.5", " 2 ", "-3e2", "+.5", "7.", "NA", "", None, "nan", "inf", "1d", "0x1p3", "1e999", "\t1", "1\n", "1_0", "٣"]
@@ -35,3 +35,9 @@ def test_equal_keys_are_added_across_batches():
     batches = [batch(["a", "b", "b"], [[1, 2], [3, 4], [5, 6]]), batch(["b", "c"], [[7, 8], [9, 0]])]
     found = [r for b in equal_keys_added(iter(batches), ["k"], "v", 2) for r in b.to_pylist()]
     assert found == [{"k": "a", "v": [1, 2]}, {"k": "b", "v": [15, 18]}, {"k": "c", "v": [9, 0]}]
+
+
+def test_statistics_of_groups_leave_out_missing_numbers(spark):
+    rows = spark.createDataFrame([("a", [1.0, None]), ("a", [3.0, 5.0]), ("b", [None, 7.0])], "k string, v array<double>")
+    found = {r["k"]: (r["n"], r["mean"], r["variance"]) for r in grouped_statistics(rows.coalesce(1), ("k",), "v", 2).collect()}
+    assert found == {"a": ([2, 1], [2, 5], [1, 0]), "b": ([0, 1], [None, 7], [None, 0])}

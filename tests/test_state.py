@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cohortscope.operators.rows import data_rows
 from cohortscope.operators.stats import REPORT_COLUMNS
 from cohortscope.plans import incremental, ranking
+from cohortscope.plans.common import allow_list_arms, rows_in_arms
 from cohortscope.sources.store import VersionedTable
 from cohortscope.sources.tables import MATRIX_SCHEMA, load_inputs
 from cohortscope.streaming import matrix_stream
@@ -173,3 +175,23 @@ def test_a_refresh_with_few_subjects_leaves_other_buckets_alone(spark, scratch):
         assert len([f for f in os.listdir(f"{state}/v=00000002/{part}") if f.startswith("bucket=")]) == 1
         whole = refresh(both, f"{state}_at_once")
         assert_same_rows(got.toPandas(), whole.toPandas(), [got.columns[0]])
+
+
+def test_stored_scores_take_one_row_for_each_observation(spark, scratch):
+    inputs = load_inputs(spark, data_folder("odd"))
+    incremental.refresh_cluster_report(inputs, f"{scratch}/report")
+    store = VersionedTable(spark, f"{scratch}/report")
+    observed = rows_in_arms(data_rows(inputs.matrix, inputs.layout), allow_list_arms()).select("subject_id", "diagnosis").distinct()
+    assert store.read(store.current(), "scores").count() == observed.count()
+
+
+def test_clusters_added_later_count_from_then_on(spark, scratch):
+    inputs = load_inputs(spark, data_folder("odd"))
+    first = ranking.cluster_report(inputs).agg(F.min("set_id")).first()[0]
+    micros = F.unix_micros("loaded_at")
+    cut = inputs.matrix.select(F.percentile_approx(micros, 0.5)).first()[0]
+    incremental.refresh_cluster_report(replace(inputs, catalogue=inputs.catalogue.where(F.col("cluster_id") != first)), f"{scratch}/report", until=cut)
+    report = incremental.refresh_cluster_report(inputs, f"{scratch}/report")
+    later = replace(inputs, matrix=inputs.matrix.where(micros > cut))
+    expected = ranking.cluster_report(inputs).where(F.col("set_id") != first).unionByName(ranking.cluster_report(later).where(F.col("set_id") == first))
+    assert_same_rows(report.toPandas(), expected.toPandas(), ["set_id"])
