@@ -13,15 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.functions.cohorts import CASE_CODES, CONTROL, CONTROL_CODES
+from cohortscope.functions.cohorts import CASE, CASE_CODES, CONTROL, CONTROL_CODES
 from cohortscope.functions.values import finite_decimal
-from cohortscope.operators.arrays import row_blocks
+from cohortscope.operators.arrays import grouped_statistics, row_blocks
 from cohortscope.operators.members import resolved_members
 from cohortscope.operators.rows import data_rows
-from cohortscope.operators.scoring import observation_scores
+from cohortscope.operators.scoring import score_arrays
 from cohortscope.operators.sizing import broadcast_bounded, spread
-from cohortscope.operators.stats import REPORT_COLUMNS, ZERO_ROOT_RELATIVE
-from cohortscope.plans.common import scored_observations, scored_report
+from cohortscope.operators.stats import REPORT_COLUMNS, ZERO_ROOT_RELATIVE, statistics_by_set
+from cohortscope.plans.common import scored_profiles, scored_report
 from cohortscope.plans.matrix_checks import REFERENCE_SUBJECT, batch_drift
 from cohortscope.sources.sinks import written
 from cohortscope.sources.tables import load_inputs
@@ -113,10 +113,13 @@ def subject_cluster_zscores(spark: SparkSession, folder: str) -> DataFrame:
     def all_in(diagnosis: Column) -> Column:
         return F.when(diagnosis.isin(*CONTROL_CODES), F.lit(CONTROL)).otherwise(F.lit("other"))
 
-    scores = written(spark, scored_observations(inputs, all_in).select("subject_id", "diagnosis", "set_id", "score", "arm"), "all_scores")
-    controls = scores.where(F.col("arm") == CONTROL).groupBy("set_id").agg(F.avg("score").alias("mean"), F.stddev_pop("score").alias("std"))
+    found = scored_profiles(inputs, all_in)
+    stored = written(spark, found.rows.select("subject_id", "diagnosis", "arm", found.scores().alias("scores")), "all_scores")
+    parts = grouped_statistics(stored.where(F.col("arm") == CONTROL), ("arm",), "scores", found.n_sets)
+    controls = statistics_by_set(parts, found.sets, ("place", "set_id")).select("place", F.col("mean_control").alias("mean"), F.sqrt("var_control").alias("std"))
+    scales = found.sets.join(controls, "place", "left")  # one row for each cluster
     spread_out = F.col("std") > ZERO_ROOT_RELATIVE * F.abs("mean")
-    return scores.join(broadcast_bounded(controls), "set_id", "left").select(
+    return stored.select("subject_id", "diagnosis", F.posexplode("scores").alias("place", "score")).join(F.broadcast(scales), "place").select(
         "subject_id", "diagnosis", "set_id", "score", F.when(spread_out, (F.col("score") - F.col("mean")) / F.col("std")).alias("z_score"))
 
 
@@ -129,7 +132,10 @@ def stage_changes(rows: DataFrame) -> DataFrame:
     stage = F.create_map(*(F.lit(x) for pair in STAGES.items() for x in pair))[F.col("diagnosis")]
     staged = rows.where(F.col("diagnosis").isin(*STAGES)).select(
         "subject_id", F.struct("run_at", "loaded_at", "batch_id", stage.alias("stage"), "cells").alias("profile"))
-    ends = staged.groupBy("subject_id").agg(F.min("profile").alias("first"), F.max("profile").alias("last")).where("first.run_at != last.run_at")
+    # Most subjects are profiled once; two narrow columns tell which ones are worth moving.
+    again = staged.groupBy("subject_id").agg(F.min("profile.run_at").alias("first"), F.max("profile.run_at").alias("last")).where("first != last")
+    ends = staged.join(broadcast_bounded(again.select("subject_id")), "subject_id", "left_semi").groupBy("subject_id").agg(
+        F.min("profile").alias("first"), F.max("profile").alias("last")).where("first.run_at != last.run_at")
     before, after = F.col("first.stage"), F.col("last.stage")
     change = F.zip_with("first.cells", "last.cells", lambda a, b: F.coalesce(finite_decimal(b) - finite_decimal(a), F.lit(0.0)))
     return ends.select("subject_id", F.when(after > before, "advanced").when(after < before, "reverted").otherwise("stable").alias("course"),
@@ -141,8 +147,10 @@ def cluster_progression_changes(spark: SparkSession, folder: str) -> DataFrame:
     inputs = load_inputs(spark, folder)
     changes = stage_changes(data_rows(inputs.matrix, inputs.layout))
     members = resolved_members(inputs.catalogue, inputs.header, header_rows=len(inputs.layout.names))
-    scores = observation_scores(changes, members, keys=("subject_id", "course"))
-    stats = scores.groupBy("set_id", "course").agg(F.count(F.lit(1)).alias("n_subjects"), F.avg("score").alias("mean_change"),
-                                                   F.stddev_pop("score").alias("std_change"))
+    found = score_arrays(changes, members, keys=("subject_id", "course"), one_row_each=True)
+    parts = grouped_statistics(found.rows.select("course", found.scores().alias("scores")), ("course",), "scores", found.n_sets)
+    # Each course is summarised as an arm of its own.
+    whole = statistics_by_set(parts.withColumn("arm", F.lit(CASE)), found.sets, ("set_id", "course"))
+    stats = whole.select("set_id", "course", F.col("n_case").alias("n_subjects"), F.col("mean_case").alias("mean_change"), F.sqrt("var_case").alias("std_change"))
     differ = F.col("std_change") > ZERO_ROOT_RELATIVE * F.abs("mean_change")
     return stats.withColumn("t_score", F.when(differ, F.col("mean_change") * F.sqrt("n_subjects") / F.col("std_change")))
