@@ -7,8 +7,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cohortscope.plans import enrichment, profiles, resampling
+from cohortscope.operators.rows import data_rows
+from cohortscope.plans import enrichment, profiles, ranking, resampling
+from cohortscope.sources.tables import load_inputs
 from tests.fixture_tables import CLUSTERS, SUBJECTS, matrix_rows, write_study
 
 
@@ -101,3 +104,9 @@ def test_batches_without_reference_sample_stay_as_they_are(spark, scratch):
     folder = write_study(spark, scratch, rows=first + second + third, clusters=CLUSTERS[:1])
     report = profiles.batch_adjusted_cluster_report(spark, folder).first()
     assert (report["mean_control"], report["mean_case"]) == (pytest.approx((2 + 6 + 4) / 3), pytest.approx((6 + 10 + 0) / 3))
+
+
+def test_permutations_read_one_stored_row_for_each_observation(spark, scratch):
+    stored = resampling.stored_scores(spark, write_study(spark, scratch))
+    assert stored.rows.count() == len({(s, code) for s, code, _ in SUBJECTS if code in "145"})
+    assert {len(r["scores"]) for r in stored.rows.collect()} == {stored.n_sets}
