@@ -110,3 +110,16 @@ def test_permutations_read_one_stored_row_for_each_observation(spark, scratch):
     stored = resampling.stored_scores(spark, write_study(spark, scratch))
     assert stored.rows.count() == len({(s, code) for s, code, _ in SUBJECTS if code in "145"})
     assert {len(r["scores"]) for r in stored.rows.collect()} == {stored.n_sets}
+
+
+def test_resampled_sums_equal_plain_loops(spark, scratch):
+    stored = resampling.stored_scores(spark, write_study(spark, scratch))
+    weight = resampling.poisson_one(resampling.uniform(F.lit(2), F.col("subject_id"), F.col("diagnosis")))
+    rows = stored.rows.select("arm", "scores", weight.alias("w")).collect()
+    centre = np.arange(stored.n_sets, dtype=float)
+    for r in resampling.resampled_sums(stored, centre, 3, resampling.SEED).where("draw = 2").collect():
+        for arm in ("case", "control"):
+            own = [(o["w"], o["scores"][r["place"]] - r["place"]) for o in rows if o["arm"] == arm]
+            assert r[f"n_{arm}"] == sum(w for w, _ in own)
+            assert r[f"s_{arm}"] == pytest.approx(sum(w * x for w, x in own))
+            assert r[f"q_{arm}"] == pytest.approx(sum(w * x * x for w, x in own))
