@@ -123,3 +123,16 @@ def test_resampled_sums_equal_plain_loops(spark, scratch):
             assert r[f"n_{arm}"] == sum(w for w, _ in own)
             assert r[f"s_{arm}"] == pytest.approx(sum(w * x for w, x in own))
             assert r[f"q_{arm}"] == pytest.approx(sum(w * x * x for w, x in own))
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_standardised_scores_are_read_from_whole_profiles(spark, scratch):
+    assert "scores:array<double>" in plan_of(profiles.subject_cluster_zscores(spark, write_study(spark, scratch)))
+
+
+def test_only_subjects_profiled_again_are_moved(spark, scratch):
+    inputs = load_inputs(spark, write_study(spark, scratch))
+    assert "LeftSemi" in plan_of(profiles.stage_changes(data_rows(inputs.matrix, inputs.layout)))
