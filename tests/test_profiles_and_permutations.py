@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortscope.operators.rows import data_rows
-from cohortscope.plans import enrichment, profiles, resampling
+from cohortscope.plans import enrichment, profiles, ranking, resampling
 from cohortscope.sources.tables import load_inputs
 from tests.fixture_tables import CLUSTERS, SUBJECTS, matrix_rows, write_study
 
@@ -138,7 +138,7 @@ def test_only_subjects_profiled_again_are_moved(spark, scratch):
     assert "LeftSemi" in plan_of(profiles.stage_changes(data_rows(inputs.matrix, inputs.layout)))
 
 
-@pytest.mark.parametrize("job", [profiles.batch_adjusted_cluster_report])
+@pytest.mark.parametrize("job", [profiles.batch_adjusted_cluster_report, ranking.feature_t_scores])
 def test_tasks_send_statistics_instead_of_scores(spark, scratch, job):
     plan = plan_of(job(spark, write_study(spark, scratch)))
     assert any("MapInArrow" in line and "variance" in line for line in plan.splitlines())
