@@ -88,11 +88,14 @@ def run_cluster_moments(spark: SparkSession, stream: DataFrame, layout: MatrixLa
     def publish(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         base = store.current(before=version)
-        rows = rows_in_arms(data_rows(batch, layout), arm).select(*keys, "cells")
-        found = score_arrays(rows, members, keys=keys, width=layout.width)
-        fold_partial_scores(store, base, version, found, buckets_in(rows), None, tuple(extra_keys))
-
-    _run(stream.writeStream.foreachBatch(publish), checkpoint)
+        found = score_arrays(batch, members, keys=keys, width=layout.width)
+        # Every pass over a batch reads its files again; without stored scores there is nothing to look up.
+        touched = [] if base is None else buckets_in(batch)
+        fold_partial_scores(store, base, version, found, touched, None, tuple(extra_keys))
+
+    # A batch is read as the stream asks for it, so other rows and columns are left out here.
+    rows = rows_in_arms(data_rows(stream, layout), arm).select(*keys, "cells")
+    _run(rows.writeStream.foreachBatch(publish), checkpoint)
     return store
 
 

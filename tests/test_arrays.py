@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.values import finite_decimal
 from cohortscope.operators.arrays import cell_numbers, equal_keys_added, grouped_statistics, row_blocks
+from cohortscope.operators.scoring import score_arrays
 
 # Made up to hold every kind of cell.
 TEXTS = ["1.5", " 2 ", "-3e2", "+.5", "7.", "NA", "", None, "nan", "inf", "1d", "0x1p3", "1e999", "\t1", "1\n", "1_0", "٣"]
@@ -41,3 +42,12 @@ def test_statistics_of_groups_leave_out_missing_numbers(spark):
     rows = spark.createDataFrame([("a", [1.0, None]), ("a", [3.0, 5.0]), ("b", [None, 7.0])], "k string, v array<double>")
     found = {r["k"]: (r["n"], r["mean"], r["variance"]) for r in grouped_statistics(rows.coalesce(1), ("k",), "v", 2).collect()}
     assert found == {"a": ([2, 1], [2, 5], [1, 0]), "b": ([0, 1], [None, 7], [None, 0])}
+
+
+def test_rows_are_scored_before_they_move(spark):
+    rows = spark.createDataFrame([("a", ["1", "2", "NA", "4"]), ("b", ["5", "", "7", "8"]), ("a", ["1", "1", "1", "1"])], "subject_id string, cells array<string>")
+    members = spark.createDataFrame([(7, 2, 1), (7, 4, 2), (8, 3, 1), (9, 5, 1)], "set_id long, position int, weight long")
+    found = score_arrays(rows, members, keys=("subject_id",), width=4, with_missing=True)
+    plan = found.rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("MapInArrow") > plan.rindex("RepartitionByExpression [subject_id")  # the plan's last line runs first
+    assert {r["subject_id"]: r["sums"] for r in found.rows.collect()} == {"a": [4, 3, 5, 2, 0, 0], "b": [19, 0, 8, 0, 1, 0]}
