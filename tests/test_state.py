@@ -195,3 +195,11 @@ def test_clusters_added_later_count_from_then_on(spark, scratch):
     later = replace(inputs, matrix=inputs.matrix.where(micros > cut))
     expected = ranking.cluster_report(inputs).where(F.col("set_id") != first).unionByName(ranking.cluster_report(later).where(F.col("set_id") == first))
     assert_same_rows(report.toPandas(), expected.toPandas(), ["set_id"])
+
+
+def test_first_batch_is_not_searched_for_stored_subjects(spark, monkeypatch):
+    def search(rows):
+        raise AssertionError("the batch was read once more")
+
+    monkeypatch.setattr(matrix_stream, "buckets_in", search)
+    assert matrix_stream.weekly_cluster_t_scores(spark, data_folder("sf0.001")).count() > 0
