@@ -26,13 +26,18 @@ from cohortscope.sources.store import Version, VersionedTable, bucket_of, bucket
 from cohortscope.sources.tables import MATRIX_COLUMNS, Inputs, load_inputs
 
 
+def _moment(mark: int) -> Column:
+    """A mark as a time.  Compared with the stored column as it is, it lets Parquet skip what was loaded at other times."""
+    return F.timestamp_micros(F.lit(mark))
+
+
 def _at_mark(rows: DataFrame, mark: int | None) -> DataFrame:
     """Rows without a load time or loaded exactly at ``mark``, with a digest of all columns."""
     times = [F.unix_micros(c).alias(c) for c in ("run_at", "loaded_at")]
     digest = F.md5(F.to_json(F.struct("subject_id", "diagnosis", "cells", "batch_id", *times)))
     at = F.col("loaded_at").isNull()
     if mark is not None:
-        at |= F.unix_micros("loaded_at") == F.lit(mark)
+        at |= F.col("loaded_at") == _moment(mark)
     return rows.where(at).withColumn("digest", digest)
 
 
@@ -44,12 +49,12 @@ def seen_at(rows: DataFrame, mark: int | None) -> DataFrame:
 def arrived_rows(rows: DataFrame, store: VersionedTable, current: Version | None,
                  until: int | None = None) -> DataFrame:
     """Rows that ``current`` hasn't consumed, loaded no later than ``until`` (micros) if given."""
-    micros = F.unix_micros("loaded_at")
+    loaded = F.col("loaded_at")
     if until is not None:
-        rows = rows.where(micros.isNull() | (micros <= F.lit(until)))
+        rows = rows.where(loaded.isNull() | (loaded <= _moment(until)))
     if current is None:
         return rows
-    later = rows.where(micros.isNotNull() if current.mark is None else micros > F.lit(current.mark))
+    later = rows.where(loaded.isNotNull() if current.mark is None else loaded > _moment(current.mark))
     further = F.col("n") - F.coalesce("n_seen", F.lit(0))
     copies = (_at_mark(rows, current.mark).groupBy("digest")
               .agg(F.first(F.struct(*rows.columns)).alias("row"), F.count(F.lit(1)).alias("n"))
@@ -139,8 +144,9 @@ def refresh_cluster_report(inputs: Inputs, state_path: str, until: int | None =
     rows = arrived_rows(data, store, current, until)
     some, mark = next_mark(rows, current)
     if some:
+        touched = buckets_in(rows_in_arms(rows, allow_list_arms())) if current else []  # nothing is stored before the first run
         current = fold_partial_scores(store, current, (current.number + 1) if current else 1, scored_profiles(replace(inputs, matrix=rows), rows=rows),
-                                      buckets_in(rows_in_arms(rows, allow_list_arms())), mark, seen=seen_at(data, mark))
+                                      touched, mark, seen=seen_at(data, mark))
     report = store.read(current, "report") if current else t_report(_empty_scores(inputs.spark))
     return report.select(*REPORT_COLUMNS)
 

@@ -203,3 +203,11 @@ def test_first_batch_is_not_searched_for_stored_subjects(spark, monkeypatch):
 
     monkeypatch.setattr(matrix_stream, "buckets_in", search)
     assert matrix_stream.weekly_cluster_t_scores(spark, data_folder("sf0.001")).count() > 0
+
+
+def test_rows_loaded_at_other_times_are_skipped_by_parquet(spark):
+    matrix = load_inputs(spark, data_folder("sf0.001")).matrix
+    mark = matrix.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    seen = incremental.seen_at(matrix, mark)
+    assert "EqualTo(loaded_at" in seen._jdf.queryExecution().executedPlan().toString()
+    assert seen.agg(F.sum("n_seen")).first()[0] == matrix.where(F.unix_micros("loaded_at") == mark).count()
