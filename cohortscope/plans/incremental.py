@@ -16,7 +16,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.operators.arrays import grouped_statistics
+from cohortscope.operators.arrays import grouped_statistics, merged_groups
 from cohortscope.operators.rows import data_rows, latest_rows
 from cohortscope.operators.scoring import ScoreArrays
 from cohortscope.operators.stats import REPORT_COLUMNS, moments_of, report_of, statistics_by_set, t_report
@@ -121,7 +121,8 @@ def fold_partial_scores(store: VersionedTable, base: Version | None, version: in
     kept = store.read(base, "statistics")
     statistics = fresh if kept is None else fresh.unionByName(kept.where(~F.col("bucket").isin(touched)))
     statistics.write.mode("overwrite").parquet(store.part_path(version, "statistics"))
-    whole = statistics_by_set(store.read(current, "statistics").drop("bucket"), sets, group_keys)
+    merged = merged_groups(store.read(current, "statistics").drop("bucket"), by[1:], n_sets)
+    whole = statistics_by_set(merged, sets, group_keys)
     whole.write.mode("overwrite").parquet(store.part_path(version, "arms"))
     whole = store.read(current, "arms")
     parts = {"sets": sets, "moments": moments_of(whole, group_keys), "report": report_of(whole, group_keys)}

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cohortscope.functions.values import finite_decimal
-from cohortscope.operators.arrays import cell_numbers, equal_keys_added, grouped_statistics, row_blocks
+from cohortscope.operators.arrays import cell_numbers, equal_keys_added, grouped_statistics, merged_groups, row_blocks
 from cohortscope.operators.scoring import score_arrays
 
 # Made up to hold every kind of cell.
@@ -51,3 +51,19 @@ def test_rows_are_scored_before_they_move(spark):
     plan = found.rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.rindex("MapInArrow") > plan.rindex("RepartitionByExpression [subject_id")  # the plan's last line runs first
     assert {r["subject_id"]: r["sums"] for r in found.rows.collect()} == {"a": [4, 3, 5, 2, 0, 0], "b": [19, 0, 8, 0, 1, 0]}
+
+
+def test_statistics_of_a_group_come_to_one_row(spark):
+    parts = [("a", [2.0, 0.0], [1.0, None], [4.0, None]), ("a", [2.0], [5.0], [0.0]), ("b", [0.0, 1.0], [None, 3.0], [None, 0.0])]
+    rows = spark.createDataFrame(parts, "k string, n array<double>, mean array<double>, variance array<double>")
+    found = merged_groups(rows.repartition(3), ("k",), 2).collect()
+    assert sorted((r["k"], r["n"], r["mean"], r["variance"]) for r in found) == [
+        ("a", [4, 0], [3, None], [6, None]), ("b", [0, 1], [None, 3], [None, 0])]
+
+
+def test_rows_go_through_python_once_before_they_move(spark):
+    rows = spark.createDataFrame([("a", ["1", "2"]), ("a", ["3", "NA"])], "subject_id string, cells array<string>")
+    members = spark.createDataFrame([(7, 2, 1)], "set_id long, position int, weight long")
+    found = score_arrays(rows, members, keys=("subject_id",), width=2)
+    assert found.rows._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 2  # once before moving, once after
+    assert [r["sums"] for r in found.rows.collect()] == [[4]]
