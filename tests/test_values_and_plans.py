@@ -95,3 +95,10 @@ def test_colocated_scoring_shuffles_rows_not_partial_scores(spark):
     exchanges = [line for line in _plan(report).splitlines() if "Exchange hashpartitioning(" in line]
     assert any("subject_id" in line and "set_id" not in line for line in exchanges)
     assert not any("subject_id" in line and "set_id" in line for line in exchanges)
+
+
+def test_long_numbers_are_missing_only_where_they_overflow(spark):
+    texts = {"1" * 309: float("1" * 309), "1" * 310: None, "-" + "9" * 400 + ".5": None, "1e308": 1e308, "1e309": None, "." + "0" * 400 + "1": 0.0}
+    df = spark.createDataFrame([(k,) for k in texts], "raw string")
+    got = {r["raw"]: r["v"] for r in df.select("raw", finite_decimal(F.col("raw")).alias("v")).collect()}
+    assert got == texts
