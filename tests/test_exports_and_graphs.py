@@ -165,3 +165,9 @@ def test_matrix_ingest_writes_quarantine_and_checks_the_header(spark, scratch):
     bad = write_study(spark, f"{scratch}/bad", header=["ID", "DIAGNOSIS", "101", "102", "103", "104", "105"])
     with pytest.raises(ValueError):
         exports.matrix_ingest_long(spark, bad, f"{scratch}/bad_out")
+
+
+def test_exports_put_rows_in_order_before_their_texts_are_made(spark):
+    inputs = load_inputs(spark, data_folder("odd"))
+    plan = exports.tagged_matrix(inputs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Sort [") > plan.rindex("concat((")  # the plan's last line runs first
